@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkroster.functions.employee import is_clean
 from sparkroster.sources.schemas import EMPLOYEES, TABLE_SCHEMAS
-from sparkroster.sources.storage import child_path
+from sparkroster.sources.storage import child_path, matching_paths
 
 FILES_PER_BATCH = 1000
 
@@ -35,6 +35,8 @@ def stream_table(
     """A table as a stream of arriving files; a backlog is worked off in bounded batches."""
     # A stream source must be a folder or a glob. This one-choice glob also admits a single file.
     pattern = child_path(data_dir, f"{{{name}.parquet}}")
+    if not matching_paths(spark, pattern):
+        raise FileNotFoundError(f"no table to stream at {table_path(data_dir, name)}")
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
