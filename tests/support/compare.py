@@ -44,7 +44,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     actual_schema = result.schema.simpleString()
     expected_schema = from_arrow_schema(expected.schema).simpleString()
     assert actual_schema == expected_schema, f"got {actual_schema}, expected {expected_schema}"
-    assert_rows(result, expected)
+    try:
+        assert_rows(result, expected)
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def _leaves(value: Any) -> list[Any]:
