@@ -39,7 +39,7 @@ def cluster_records(records: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
         predictionCol="cluster_id",
         initSteps=clusters - 1,
         maxIter=50,
-        tol=0.01,
+        tol=0.03,
     )
     model = learner.fit(points.withColumn("features", features))
     return model.transform(records.withColumn("features", features)).drop("features")

@@ -1,44 +1,49 @@
 """The risk that an employee is no longer active."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
-from sparkroster.models.traits import fit_on_traits, is_holdout, stepped_trait, trait
-from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import child_path
+from sparkroster.models.traits import fit_weights, is_holdout, stepped_trait, trait, with_score
+from sparkroster.sources.outputs import publish
+from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_clean_employees
 
 
-def _traits() -> Column:
+def _traits() -> list[Column]:
     """What may explain inactivity. The last sign-in is left out: it is a consequence."""
-    return F.array(
+    return [
         trait("joined", F.year(employee.join_date())),
         trait("level", employee.level()),
         stepped_trait("satisfaction", "satisfaction_score", 1),
-        stepped_trait("rating", "rating", 0.5),
+        stepped_trait("rating_tenths", F.col("rating").cast("double") * 10, 5),
         stepped_trait("projects", "projects_completed", 10),
         stepped_trait("age", "age", 5),
-        stepped_trait("salary", F.log2("salary"), 0.5),
-    )
+        stepped_trait("salary", "salary", 25_000),
+    ]
+
 
+def train_inactivity_model(records: DataFrame) -> DataFrame:
+    """The weights of a logistic regression on the records whose activity is known.
 
-def train_inactivity_model(records: DataFrame, path: str) -> PipelineModel:
-    """Fit and store a logistic regression to the records whose activity is known."""
-    examples = records.where(F.isnotnull("is_active")).select(
-        _traits().alias("traits"), (~F.col("is_active")).cast("double").alias("label")
+    Records that look alike are counted first, so that the solver's many passes run over the
+    different combinations of traits, whose number levels off as the table grows.
+    """
+    label = (~F.col("is_active")).cast("double")
+    examples = (
+        records.where(F.isnotnull("is_active"))
+        .groupBy(F.array(*_traits()).alias("traits"), label.alias("label"))
+        .agg(F.count("*").alias("records"))
     )
     learner = LogisticRegression(regParam=2e-3, maxIter=30, tol=1e-4)
-    return fit_on_traits(examples, learner, prior_labels=[0.0, 1.0], path=path)
+    return fit_weights(materialize(examples, "examples"), learner, prior_labels=[0.0, 1.0])
 
 
-def predict_inactivity(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `risk`, the probability of being inactive, from a trained or loaded model."""
-    scored = model.transform(records.withColumn("traits", _traits()))
-    return scored.select(*records.columns, vector_to_array("probability")[1].alias("risk"))
+def predict_inactivity(records: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add `risk`, the probability of being inactive, from a trained or stored model's weights."""
+    risk = 1 / (1 + F.exp(-F.col("score")))
+    return with_score(records, _traits(), weights).select(*records.columns, risk.alias("risk"))
 
 
 def inactivity_model(
@@ -46,6 +51,6 @@ def inactivity_model(
 ) -> DataFrame:
     """Learn and store the inactivity model, leaving out a fifth of the ids, and score everyone."""
     records = read_clean_employees(spark, data_dir).withColumn("is_holdout", is_holdout())
-    path = child_path(OutputFolder.at(spark, output_dir).path, "inactivity_model")
-    model = train_inactivity_model(records.where("NOT is_holdout"), path)
-    return predict_inactivity(records, model).select("id", "is_active", "is_holdout", "risk")
+    weights = train_inactivity_model(records.where("NOT is_holdout"))
+    scored = predict_inactivity(records, publish(weights, "inactivity_model", output_dir))
+    return scored.select("id", "is_active", "is_holdout", "risk")

@@ -4,14 +4,14 @@ A skill's score for a person is the highest confidence of any rule that leads to
 they hold. Everyone also "holds" the null skill, whose rules are plain popularity.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkroster.functions.employee import skill_set
 from sparkroster.models.traits import is_holdout
-from sparkroster.operators.itemsets import count_items, count_pairs
+from sparkroster.operators.graph import both_ways
+from sparkroster.operators.itemsets import as_baskets, count_items, count_pairs
 from sparkroster.operators.joins import join_on, join_summary
-from sparkroster.sources.storage import materialize_measured
+from sparkroster.sources.storage import materialize, materialize_measured
 from sparkroster.sources.tables import read_clean_employees
 
 # Added to a skill's number of holders, so that one chance pairing is not taken for a sure rule.
@@ -22,8 +22,8 @@ MIN_SKILLS_TO_HIDE_ONE = 3
 def collect_skills(records: DataFrame) -> DataFrame:
     """One row per id that has skills, with the sorted `items` of all its records together."""
     return (
-        records.select("id", skill_set().alias("items"))
-        .select("id", F.explode("items").alias("skill"))
+        records.select("id", F.explode("skills").alias("skill"))
+        .where(F.isnotnull("skill"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("skill")).alias("items"))
     )
@@ -40,44 +40,51 @@ def recommend_skills(people: DataFrame, places: int = 5) -> DataFrame:
     """Each person's best `places` new skills, learned from everyone's `items`.
 
     The result is the same as scoring every skill for everyone. As a score is a maximum over rules,
-    a person's best new skills are among the first `places` new ones of each skill they hold.
+    a person's best new skills are among the first `places` new ones of each skill they hold. They
+    are worked out once per different set of skills.
     """
-    people, measured = materialize_measured(people, "people", most_skills=F.max(F.size("items")))
-    baskets = people.withColumn("items", F.array_prepend("items", F.lit(None).cast("string")))
-    rules = _learn_rules(baskets, per_skill=(measured["most_skills"] or 0) + places)
+    people = materialize(people, "people")
+    baskets, measured = materialize_measured(
+        as_baskets(people, _with_null_skill()), "baskets", longest=F.max(F.size("items"))
+    )
+    rules = _learn_rules(baskets, per_skill=(measured["longest"] or 0) + places)
 
-    held = baskets.select("id", "items", F.explode("items").alias("held"))
-    new_skills = F.slice(
-        F.array_except(F.slice("skills", 1, F.size("items") + places), "items"), 1, places
+    new_rules = F.filter(
+        F.slice("rules", 1, F.size("items") + places),
+        lambda rule: F.array_position("items", rule["skill"]) == 0,
+    )
+    candidates = F.sort_array(F.flatten(F.collect_list("best_rules")))["skill"]
+    suggestions = (
+        join_summary(baskets.withColumn("held", F.explode("items")), rules, ["held"])
+        .select("items", F.slice(new_rules, 1, places).alias("best_rules"))
+        .groupBy("items")
+        .agg(F.slice(F.array_distinct(candidates), 1, places).alias("suggested"))
     )
-    candidates = (
-        join_summary(held, rules, ["held"])
-        .withColumn("skill", F.explode(new_skills))
-        .groupBy("id", "skill")
-        .agg(F.max(F.col("scores")[F.array_position("skills", F.col("skill")) - 1]).alias("score"))
+    return (
+        join_on(people.withColumn("items", _with_null_skill()), suggestions, ["items"])
+        .select("id", F.posexplode("suggested").alias("index", "skill"))
+        .select("id", (F.col("index") + 1).alias("place"), "skill")
     )
-    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "skill")
-    ranked = candidates.select("id", F.row_number().over(best_first).alias("place"), "skill")
-    return ranked.where(F.col("place") <= places)
+
+
+def _with_null_skill() -> Column:
+    return F.array_prepend("items", F.lit(None).cast("string"))
 
 
 def _learn_rules(baskets: DataFrame, per_skill: int) -> DataFrame:
-    """For each `held` skill, the `skills` of its strongest rules and their `scores`, best first."""
-    both_ways = F.array(
-        F.struct(F.col("first").alias("held"), F.col("second").alias("skill")),
-        F.struct(F.col("second").alias("held"), F.col("first").alias("skill")),
-    )
-    pairs = count_pairs(baskets).select(F.inline(both_ways), "baskets").dropna(subset="skill")
+    """For each `held` skill its strongest `rules`, best first: a negated score and a `skill`."""
+    directed = F.inline(both_ways("first", "second")).alias("held", "skill")
+    pairs = count_pairs(baskets).select(directed, "baskets").dropna(subset="skill")
     strongest_first = Window.partitionBy("held").orderBy(F.desc("baskets"), "skill")
     strongest = pairs.withColumn("place", F.row_number().over(strongest_first)).where(
         F.col("place") <= per_skill
     )
-    score = (F.col("baskets") / (F.col("holders") + CONFIDENCE_DAMPING)).alias("score")
+    score = F.col("baskets") / (F.col("holders") + CONFIDENCE_DAMPING)
+    rule = F.struct((-score).alias("negated_score"), "skill")
     return (
         join_on(strongest, count_items(baskets).toDF("held", "holders"), ["held"])
         .groupBy("held")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "skill", score))).alias("rules"))
-        .select("held", F.col("rules.skill").alias("skills"), F.col("rules.score").alias("scores"))
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
     )
 
 

@@ -2,51 +2,51 @@
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
-from sparkroster.models.traits import fit_on_traits, is_holdout, stepped_trait, trait
+from sparkroster.models.traits import fit_weights, is_holdout, stepped_trait, trait, with_score
 from sparkroster.rules import EXPECTED_RANGES
-from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import child_path
+from sparkroster.sources.outputs import publish
 from sparkroster.sources.tables import read_clean_employees
 
 
-def _traits() -> Column:
-    return F.array(
-        trait("department", F.lower(F.trim(employee.department()))),
-        trait("location", F.lower(F.trim(employee.location()))),
+def _traits() -> list[Column]:
+    return [
+        trait("department", F.trim(employee.department())),
+        trait("location", F.trim(employee.location())),
         trait("level", employee.level()),
         trait("joined", F.year(employee.join_date())),
         stepped_trait("age", "age", 5),
         stepped_trait("projects", "projects_completed", 5),
-    )
+    ]
+
 
+def train_salary_model(records: DataFrame) -> DataFrame:
+    """The weights of a ridge regression on the log of plausible salaries: traits act as factors.
 
-def train_salary_model(records: DataFrame, path: str) -> PipelineModel:
-    """Fit and store a ridge regression on the log of plausible salaries: traits act as factors."""
+    The normal equations are summed in one pass, so the records are neither shuffled nor cached.
+    """
     examples = records.where(employee.is_in_range("salary")).select(
-        _traits().alias("traits"), F.log("salary").alias("label")
-    )
-    learner = LinearRegression(
-        solver="l-bfgs", regParam=1e-5, standardization=False, maxIter=30, tol=1e-4
+        F.array(*_traits()).alias("traits"),
+        F.log("salary").alias("label"),
+        F.lit(1).alias("records"),
     )
-    prior_labels = [math.log(end) for end in EXPECTED_RANGES["salary"]]
-    return fit_on_traits(examples, learner, prior_labels, path)
+    learner = GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1e-3)
+    return fit_weights(examples, learner, [math.log(end) for end in EXPECTED_RANGES["salary"]])
 
 
-def predict_salaries(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `predicted_salary` from a trained or loaded model."""
-    scored = model.transform(records.withColumn("traits", _traits()))
-    return scored.select(*records.columns, F.exp("prediction").alias("predicted_salary"))
+def predict_salaries(records: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add `predicted_salary` from the weights of a trained or stored model."""
+    scored = with_score(records, _traits(), weights)
+    return scored.select(*records.columns, F.exp("score").alias("predicted_salary"))
 
 
 def salary_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the salary model, leaving out a fifth of the ids, and score every record."""
     records = read_clean_employees(spark, data_dir).withColumn("is_holdout", is_holdout())
-    path = child_path(OutputFolder.at(spark, output_dir).path, "salary_model")
-    model = train_salary_model(records.where("NOT is_holdout"), path)
-    return predict_salaries(records, model).select("id", "salary", "is_holdout", "predicted_salary")
+    weights = train_salary_model(records.where("NOT is_holdout"))
+    scored = predict_salaries(records, publish(weights, "salary_model", output_dir))
+    return scored.select("id", "salary", "is_holdout", "predicted_salary")

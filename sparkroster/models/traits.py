@@ -2,21 +2,25 @@
 
 Treating every input as a trait makes the models indifferent to dirty data. A missing value is a
 trait of its own, and an absurd or unseen one is too rare to have a weight, so it has no effect.
+A trained model is a small table of each `trait` and its `weight`, which anyone can read and audit.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkroster.sources.storage import materialize, small_frame
+from sparkroster.sources.storage import small_frame
 
 HOLDOUT_MODULUS = 5
-# A trait needs this many records to get a weight; the limit on traits bounds the model's size.
-MIN_TRAIT_RECORDS = 2
-MAX_TRAITS = 100_000
+# A trait needs this many examples to get a weight; the limit on traits bounds the model's size.
+MIN_TRAIT_EXAMPLES = 4
+MAX_TRAITS = 2000
+# The weight that every record starts from.
+BASELINE = "baseline"
+_PRIOR = "prior"
 
 
 def is_holdout() -> Column:
@@ -29,33 +33,41 @@ def trait(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def stepped_trait(name: str, value: Column | str, step: float) -> Column:
+def stepped_trait(name: str, value: Column | str, step: int) -> Column:
     """The trait of a number, which is first brought to the nearest multiple of `step`."""
-    return trait(name, F.rint(F.try_divide(value, F.lit(float(step)))) * step)
+    multiple = F.rint(F.try_divide(value, F.lit(float(step)))) * step
+    return trait(name, multiple.try_cast("int"))
 
 
-def fit_on_traits(
-    examples: DataFrame, learner: Estimator, prior_labels: Sequence[float], path: str
-) -> PipelineModel:
-    """Fit `learner` to rows of `traits` and a `label`, store the model at `path` and return it.
+def fit_weights(examples: DataFrame, learner: Estimator, prior_labels: Sequence[float]) -> DataFrame:
+    """Fit a linear `learner` to rows of `traits`, a `label` and the number of such `records`.
 
-    One featureless example is added per prior label. Next to real data they weigh nothing, and
-    without any they give a model that predicts the prior instead of failing.
+    A few examples with a trait of their own are added per prior label. Next to real data they weigh
+    nothing, and without any they give a model that predicts the prior instead of failing.
     """
-    prior = small_frame(
-        examples.sparkSession,
-        [(["prior"], label) for label in prior_labels],
-        "traits array<string>, label double",
+    spark = examples.sparkSession
+    prior = [([_PRIOR], label, 1) for label in prior_labels] * MIN_TRAIT_EXAMPLES
+    training = examples.unionByName(
+        small_frame(spark, prior, "traits array<string>, label double, records bigint")
     )
-    training = materialize(examples.select("traits", "label"), "examples").unionByName(prior)
     encoder = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        minDF=MIN_TRAIT_RECORDS,
-        vocabSize=MAX_TRAITS,
-        binary=True,
-    )
-    Pipeline(stages=[encoder, learner]).fit(training).write().overwrite().save(path)
-    # Unlike the fitted object, the stored copy has no training summary. That summary holds the
-    # session, which cannot be sent to executors once it has run an observed query.
-    return PipelineModel.load(path)
+        inputCol="traits", outputCol="features", minDF=MIN_TRAIT_EXAMPLES, vocabSize=MAX_TRAITS
+    ).fit(training)
+    model = learner.fit(encoder.transform(training), {learner.getParam("weightCol"): "records"})
+    weights = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist(), strict=True))
+    weights.pop(_PRIOR, None)
+    rows = [(BASELINE, model.intercept), *sorted(weights.items())]
+    return small_frame(spark, rows, "trait string, weight double")
+
+
+def with_score(records: DataFrame, traits: Sequence[Column], weights: DataFrame) -> DataFrame:
+    """Add `score`: the baseline plus the weight of each of the record's traits that has one."""
+    baseline = weights.where(F.col("trait") == BASELINE).select("weight").scalar()
+    # A model has at most MAX_TRAITS weights beside the baseline.
+    lookup = F.broadcast(weights.select("trait", "weight").toDF("_trait", "_weight"))
+    scored = records.withColumn("score", baseline)
+    for value in traits:
+        scored = scored.join(lookup, value == F.col("_trait"), "left").select(
+            *records.columns, (F.col("score") + F.nvl("_weight", F.lit(0.0))).alias("score")
+        )
+    return scored

@@ -12,8 +12,8 @@ def join_as_of(
 ) -> DataFrame:
     """Add to each event the other columns of its key's last version at or before its `time`.
 
-    Versions of one instant are ordered by `tie_break`, and one with a null time has always held.
-    The columns are null where no version applies, and for events without a key.
+    Versions of one instant are ordered by `tie_break`. The columns are null where no version
+    applies, and for events without a key.
 
     A join on the key with a range condition would compare each of a key's events with each of its
     versions. Here both are sorted into one sequence, along which the last version is carried.

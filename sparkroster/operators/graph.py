@@ -5,7 +5,7 @@ Every pass is written to shared storage, so a lost executor costs at most the pa
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
@@ -16,6 +16,16 @@ from sparkroster.sources.storage import materialize, materialize_measured
 HOPS_PER_PASS = 3
 
 
+def both_ways(first: str, second: str) -> Column:
+    """An array of the two directed (`source`, `target`) edges between two columns' nodes."""
+    return F.array(
+        *(
+            F.struct(F.col(source).alias("source"), F.col(target).alias("target"))
+            for source, target in ((first, second), (second, first))
+        )
+    )
+
+
 def follow_to_root(parents: DataFrame) -> DataFrame:
     """Follow (`node`, `parent`) pointers, one per node, up to a node that has no parent.
 
@@ -68,9 +78,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of the undirected (`a`, `b`) edges, with its `component` and that
     component's `size`. A component is named by its least node.
 
-    The graph is contracted at random (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): nodes merge into a neighbour, edges within a merged node disappear, and so
-    each pass works on a fraction of the one before, however long the chains are.
+    The graph is contracted at random (after Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020): nodes merge into a neighbour, edges within a merged node disappear,
+    and so each pass works on a fraction of the one before, however long the chains are.
     """
     mergers = []
     for seed in count():
@@ -91,18 +101,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a `leader`, found by stepping a few times to the neighbour of least hash."""
-    favourite = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
-    ends = edges.select(
-        favourite.otherwise(F.col("b")).alias("leader"), F.explode(F.array("a", "b")).alias("node")
-    )
-    nearest = ends.groupBy("node").agg(
-        F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    """Give each node a `leader`, found by stepping a few times to the neighbour of least hash.
+
+    A node may not stay put, so a hub swallows all its leaves at once. Such walks end up swinging
+    between two nodes, and taking the lesser of a walk's last two brings both halves together.
+    """
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    favourites = (
+        edges.select(F.inline(both_ways("a", "b")).alias("node", "leader"))
+        .groupBy("node")
+        .agg(F.min_by("leader", lot("leader")).alias("leader"))
     )
-    leaders = nearest
+    walks = favourites
     for _ in range(HOPS_PER_PASS):
-        leaders = _relabel(leaders, "leader", nearest)
-    return materialize(leaders, "leaders")
+        walks = _relabel(walks.withColumn("previous", F.col("leader")), "leader", favourites)
+    leader = F.when(lot("previous") < lot("leader"), F.col("previous")).otherwise(F.col("leader"))
+    return materialize(walks.select("node", leader.alias("leader")), "leaders")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

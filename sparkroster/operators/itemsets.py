@@ -1,4 +1,7 @@
-"""Co-occurrence counts over baskets. A basket is a sorted array of different `items`."""
+"""Co-occurrence counts over baskets.
+
+A basket is a sorted array of different `items`, with the number of `copies` that it stands for.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +10,14 @@ from sparkroster.operators.grouping import union_all
 from sparkroster.sources.storage import materialize
 
 
+def as_baskets(rows: DataFrame, items: Column) -> DataFrame:
+    """One basket per different value of `items`, so that a flood of copies is combined once."""
+    return rows.groupBy(items.alias("items")).agg(F.count("*").alias("copies"))
+
+
 def count_items(baskets: DataFrame) -> DataFrame:
     """How many `baskets` hold each `item`."""
-    items = baskets.select(F.explode("items").alias("item"))
-    return items.groupBy("item").agg(F.count("*").alias("baskets"))
+    return _count_by(baskets.select(F.explode("items").alias("item"), "copies"), "item")
 
 
 def count_pairs(baskets: DataFrame) -> DataFrame:
@@ -19,12 +26,9 @@ def count_pairs(baskets: DataFrame) -> DataFrame:
     Pairs are drawn from within one row and stream straight into a partial count; baskets are
     never joined with each other.
     """
-    return (
-        baskets.select("items", F.posexplode("items").alias("index", "first"))
-        .select("first", F.explode(_after("items", "index")).alias("second"))
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("baskets"))
-    )
+    firsts = baskets.select("*", F.posexplode("items").alias("index", "first"))
+    pairs = firsts.select("first", F.explode(_after("items", "index")).alias("second"), "copies")
+    return _count_by(pairs, "first", "second")
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -35,26 +39,33 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     item, so a long basket never spells out all of its combinations. Spark ML's FP-growth has no
     size limit, and would enumerate every subset of a long basket that occurs often enough.
     """
+    if max_size < 2:
+        raise ValueError("an itemset has at least two items")
     is_frequent = F.col("baskets") >= min_baskets
     pairs = count_pairs(baskets).select(F.array("first", "second").alias("itemset"), "baskets")
     levels = [materialize(pairs.where(is_frequent), "itemsets")]
-    held = _extend(baskets.select(F.array().cast("array<string>").alias("itemset"), "items"))
-    while len(levels) + 1 < max_size:
+    held = _extend(baskets.withColumn("itemset", F.slice("items", 1, 0)))
+    for _ in range(max_size - 2):
         held = _extend(_keep_frequent_extensions(held, levels[-1]))
-        counts = _extend(held).groupBy("itemset").agg(F.count("*").alias("baskets"))
+        counts = _count_by(_extend(held), "itemset")
         levels.append(materialize(counts.where(is_frequent), "itemsets"))
     return union_all(levels)
 
 
+def _count_by(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("copies").alias("baskets"))
+
+
 def _after(items: str, index: str) -> Column:
     return F.slice(items, F.col(index) + 2, F.size(items))
 
 
 def _extend(held: DataFrame) -> DataFrame:
     """Grow each `itemset` by each of its `items`; the later items remain for further growth."""
-    return held.select("itemset", "items", F.posexplode("items").alias("index", "item")).select(
+    return held.select("*", F.posexplode("items").alias("index", "item")).select(
         F.concat("itemset", F.array("item")).alias("itemset"),
         _after("items", "index").alias("items"),
+        "copies",
     )
 
 
@@ -65,6 +76,6 @@ def _keep_frequent_extensions(held: DataFrame, frequent: DataFrame) -> DataFrame
     ).agg(F.collect_list(F.element_at("itemset", -1)).alias("allowed"))
     return (
         held.where(F.size("items") > 1)
-        .join(materialize(extensions, "extensions"), "itemset")
-        .select("itemset", F.array_intersect("items", "allowed").alias("items"))
+        .join(extensions, "itemset")
+        .select("itemset", F.array_intersect("items", "allowed").alias("items"), "copies")
     )

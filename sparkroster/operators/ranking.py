@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkroster.functions.numbers import magnitude_band
+from sparkroster.functions.numbers import magnitude_band, sum_or_zero
 from sparkroster.operators.joins import join_on, join_summary
 from sparkroster.operators.sequences import number_rows
 from sparkroster.sources.storage import materialize, materialize_measured
 
-# The most rows that one window partition may hold before equal values are ranked only once.
-MAX_BAND_ROWS = 100_000
+# A window partition of up to this many rows is harmless, whatever its share of the table.
+HARMLESS_ROWS = 50_000
 _BAND = "_band"
 
 
@@ -21,7 +21,7 @@ def with_standing(
     group: Sequence[str],
     value: str,
     tie_break: Sequence[str] = (),
-    max_band_rows: int = MAX_BAND_ROWS,
+    harmless_rows: int = HARMLESS_ROWS,
 ) -> DataFrame:
     """Add each row's standing by a non-null numeric `value` within its `group`, which may be empty.
 
@@ -31,16 +31,19 @@ def with_standing(
 
     Groups are cut into narrow bands of value. A small table of band totals says what lies above
     each band, so rows need only be ranked within their band: one shuffle and one sort. If a band
-    is too full for one task, its different values are ranked instead and joined back.
+    holds more than a task's share of the rows, the different values are ranked and joined back.
     """
     cell = [*group, _BAND]
     banded = rows.withColumn(_BAND, magnitude_band(value))
     bands, measured = materialize_measured(
         _band_totals(banded, group, value, count_values=bool(tie_break)),
         "bands",
-        fullest=F.max("_band_rows"),
+        fullest=F.nvl(F.max("_band_rows"), F.lit(0)),
+        rows=sum_or_zero("_band_rows"),
     )
-    rank_in_band = _rank_rows if (measured["fullest"] or 0) <= max_band_rows else _rank_values
+    task_share = measured["rows"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_balanced = measured["fullest"] <= max(harmless_rows, task_share)
+    rank_in_band = _rank_rows if is_balanced else _rank_values
     standing = {
         "rank": F.col("_rows_above") + F.col("_rank"),
         "rows_through": F.col("_rows_above") + F.col("_rows_through"),

@@ -3,6 +3,7 @@
 `Window.partitionBy(group)` sorts each group in a single task. Here all rows are sorted once by a
 range shuffle and cut into equal blocks, whatever their groups. A window runs inside each block,
 and what it needs from other blocks is handed over: a few neighbouring rows, or one running total.
+What is broadcast has one row per block, so the number of shuffle partitions bounds it.
 """
 
 import math
@@ -124,12 +125,12 @@ class BlockedWindow:
 
     def _carry(self, per_block: Column, accumulate: Callable[[str], Column]) -> DataFrame:
         """What each block inherits: one row, for the group that the block before it ends with."""
+        cell = [_BLOCK, *self._group]
+        last_rows = self._source.where(self._block_at(1) > F.col(_BLOCK)).select(*cell)
         closing = (
-            self._source.groupBy(_BLOCK, *self._group)
-            .agg(per_block.alias("_carried"), F.max(_POSITION).alias(_POSITION))
-            .groupBy(_BLOCK)
-            .agg(F.max_by(F.struct(*self._group, "_carried"), _POSITION).alias("_closing"))
-            .select(_BLOCK, "_closing.*")
+            join_on(self._source, F.broadcast(last_rows), cell, "left_semi")
+            .groupBy(*cell)
+            .agg(per_block.alias("_carried"))
         )
         earlier_blocks = Window.partitionBy(*self._group).orderBy(_BLOCK)
         return closing.select(
@@ -145,7 +146,6 @@ class BlockedWindow:
         carried: DataFrame,
         combine: Callable[[Column, Column], Column],
     ) -> "BlockedWindow":
-        # One row per block: the broadcast is bounded by the number of shuffle partitions.
         rows = join_on(
             self._rows.withColumn(name, so_far),
             F.broadcast(carried),

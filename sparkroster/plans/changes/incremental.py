@@ -1,6 +1,5 @@
 """Department statistics that follow the change feed batch by batch."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,17 +9,17 @@ from pyspark.sql import functions as F
 from sparkroster.functions.employee import department
 from sparkroster.operators.grouping import union_all
 from sparkroster.operators.joins import join_on
-from sparkroster.plans.changes.feed import CHANGE_ORDER, last_changes, valid_changes
-from sparkroster.plans.changes.merge import as_unchanged, current_records, resolve_changes
+from sparkroster.plans.changes.feed import CHANGE_ORDER, is_delete, last_changes, valid_changes
+from sparkroster.plans.changes.merge import as_unchanged
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import materialize
+from sparkroster.sources.storage import materialize, materialize_measured
 from sparkroster.sources.tables import read_clean_employees, read_table
 from sparkroster.sources.versioned import VersionedTable
 
 MAX_LEDGER_DELTAS = 20
 _LEDGER = (
-    "id bigint, changed_at timestamp, change_id bigint, change_type string, "
-    "department string, salary float"
+    "id bigint, changed_at timestamp, change_id bigint, department string, salary float, "
+    "heads bigint"
 )
 _TOTALS = (
     "department string, employee_count bigint, total_salary double, "
@@ -32,9 +31,10 @@ _TOTALS = (
 class DepartmentStatistics:
     """Stored salary statistics per department, with a narrow ledger of who earns what where.
 
-    A batch looks up only its own ids in the ledger, and adds to each department's count and sum
-    what came and subtracts what went. A highest or lowest salary cannot be subtracted, so a
-    department that loses one is computed afresh from the ledger.
+    A batch books each new record with one head and takes back the records that it replaces with
+    negative `heads`; a delete is booked without a salary. Those bookings alone correct the counts
+    and sums. A highest or lowest salary cannot be subtracted, so a department that loses one is
+    computed afresh from the ledger.
     """
 
     ledger: VersionedTable
@@ -44,14 +44,14 @@ class DepartmentStatistics:
     def at(cls, folder: OutputFolder) -> "DepartmentStatistics":
         """The statistics kept in an output folder."""
         return cls(
-            folder.table("salary_ledger", _LEDGER, resolve_changes, MAX_LEDGER_DELTAS),
+            folder.table("salary_ledger", _LEDGER, _net_heads, MAX_LEDGER_DELTAS),
             folder.table("department_totals", _TOTALS),
         )
 
     def start(self, records: DataFrame) -> None:
         """Store the statistics of the clean `records` as batch 0, unless that has been done."""
         if self.totals.latest_version() is None:
-            self.ledger.replace(0, _ledger_rows(as_unchanged(records)))
+            self.ledger.replace(0, _as_bookings(as_unchanged(records)))
             self.totals.replace(0, _totals_of(self.ledger.read()))
 
     def apply(self, changes: DataFrame) -> None:
@@ -63,17 +63,19 @@ class DepartmentStatistics:
         batch_no = self.totals.next_version()
         if batch_no == 0:
             raise RuntimeError("call start before applying changes")
-        batch = materialize(last_changes(_ledger_rows(valid_changes(changes))), "batch")
-        stored = self.ledger.read_unfolded(before=batch_no)
-        touched = materialize(join_on(stored, batch.select("id"), ["id"], "left_semi"), "touched")
-        self.ledger.merge(batch_no, batch)
-
-        moves = _net_moves(resolve_changes(touched), resolve_changes(touched.unionByName(batch)))
-        adjusted = materialize(_adjust(self.totals.read(), moves), "totals")
-        stale = adjusted.where("lost_extreme").select("department")
-        members = join_on(current_records(self.ledger.read()), stale, ["department"], "left_semi")
-        sound = adjusted.where("NOT lost_extreme").drop("lost_extreme")
-        self.totals.replace(batch_no, sound.unionByName(_totals_of(members)))
+        booked = self.ledger.read_unfolded(before=batch_no)
+        bookings = materialize(_new_bookings(changes, booked), "bookings")
+        self.ledger.merge(batch_no, bookings)
+
+        adjusted, tally = materialize_measured(
+            _adjust(self.totals.read(), bookings), "totals", stale=F.count_if("lost_extreme")
+        )
+        totals = adjusted.where("NOT lost_extreme").drop("lost_extreme")
+        if tally["stale"]:
+            stale = adjusted.where("lost_extreme").select("department")
+            members = join_on(self.ledger.read_unfolded(), stale, ["department"], "left_semi")
+            totals = totals.unionByName(_totals_of(_heads_per_salary(members)))
+        self.totals.replace(batch_no, totals)
 
     def read(self) -> DataFrame:
         """The current statistics: one row per department that has records."""
@@ -83,33 +85,47 @@ class DepartmentStatistics:
         )
 
 
-def _ledger_rows(rows: DataFrame) -> DataFrame:
-    return rows.select("id", *CHANGE_ORDER, "change_type", department(), "salary")
+def _as_bookings(rows: DataFrame) -> DataFrame:
+    salary = F.when(~is_delete(), F.col("salary")).alias("salary")
+    heads = F.lit(1).cast("bigint").alias("heads")
+    return rows.select("id", *CHANGE_ORDER, department(), salary, heads)
+
+
+def _new_bookings(changes: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each id's last change, if it is newer than all that are booked, less what it replaces."""
+    order = F.struct(*CHANGE_ORDER)
+    known = booked.where(F.isnotnull("change_id")).select(
+        F.col("id").alias("known_id"), order.alias("known_order")
+    )
+    is_outdated = (F.col("id") == F.col("known_id")) & (order <= F.col("known_order"))
+    fresh = last_changes(_as_bookings(valid_changes(changes))).join(known, is_outdated, "left_anti")
+    replaced = join_on(booked, fresh.select("id"), ["id"], "left_semi")
+    return fresh.unionByName(replaced.withColumn("heads", -F.col("heads")))
+
+
+def _net_heads(bookings: DataFrame) -> DataFrame:
+    """Add up the `heads` of otherwise equal rows, and drop the rows that cancel out."""
+    keys = [column for column in bookings.columns if column != "heads"]
+    return bookings.groupBy(*keys).agg(F.sum("heads").alias("heads")).where(F.col("heads") != 0)
+
+
+def _heads_per_salary(bookings: DataFrame) -> DataFrame:
+    return _net_heads(bookings.where(F.isnotnull("salary")).select("department", "salary", "heads"))
 
 
 def _totals_of(members: DataFrame) -> DataFrame:
     return members.groupBy("department").agg(
-        F.count("*").alias("employee_count"),
-        F.sum("salary").alias("total_salary"),
+        F.sum("heads").alias("employee_count"),
+        F.sum(F.col("heads") * F.col("salary").cast("double")).alias("total_salary"),
         F.max("salary").alias("max_salary"),
         F.min("salary").alias("min_salary"),
     )
 
 
-def _net_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """By how many `heads` each department's holders of each salary grew or shrank."""
-    signed = union_all(
-        current_records(rows).select("department", "salary", F.lit(sign).alias("heads"))
-        for rows, sign in ((before, -1), (after, 1))
-    )
-    net = signed.groupBy("department", "salary").agg(F.sum("heads").alias("heads"))
-    return net.where(F.col("heads") != 0)
-
-
-def _adjust(totals: DataFrame, moves: DataFrame) -> DataFrame:
-    """The totals after the moves; `lost_extreme` marks those that cannot be trusted."""
+def _adjust(totals: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The totals after the bookings; `lost_extreme` marks those that cannot be trusted."""
     heads, salary = F.col("heads"), F.col("salary")
-    corrections = moves.select(
+    corrections = _heads_per_salary(bookings).select(
         "department",
         heads.alias("employee_count"),
         (heads * salary.cast("double")).alias("total_salary"),
@@ -134,10 +150,12 @@ def _adjust(totals: DataFrame, moves: DataFrame) -> DataFrame:
 
 def in_arrival_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut a backlog of changes into at most `batches` consecutive ranges of `change_id`."""
+    if batches < 1:
+        raise ValueError("a backlog needs at least one batch")
     first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
     if first is None:
         return
-    width = math.ceil((last - first + 1) / batches)
+    width = (last - first) // batches + 1
     for start in range(first, last + 1, width):
         yield changes.where(F.col("change_id").between(start, min(start + width - 1, last)))
 

@@ -1,64 +1,76 @@
 """Where the flat export and the nested records disagree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkroster.operators.grouping import union_all
 from sparkroster.operators.joins import join_on
 from sparkroster.operators.records import with_department
+from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_table
 
 COMPARED_COLUMNS = ("name", "age", "salary", "is_active", "department")
-_SIDES = ("employees_rows", "extract_rows")
+_ROW_COUNTS = ("employees_rows", "extract_rows")
 
 
 def reconcile(employees: DataFrame, extract: DataFrame) -> DataFrame:
     """One row per id that only one table has, or for which a column's set of values differs.
 
-    No set is ever collected: two sets differ if some value was counted on one side only. Ids whose
-    every version occurs on both sides are dismissed before their columns are looked at one by one.
+    No set is ever collected: two sets differ if some value occurs on one side only. Ids whose every
+    version occurs on both sides are dismissed before their columns are looked at one by one.
     """
-    row_totals = [F.sum(side).alias(side) for side in _SIDES]
-    is_one_sided = F.least(*_SIDES) == 0
-    versions = (
-        _counted(employees, "employees_rows")
-        .unionByName(_counted(extract, "extract_rows"))
-        .groupBy("id", *COMPARED_COLUMNS)
-        .agg(*row_totals)
-    )
-    suspects = versions.where(is_one_sided).select("id").distinct()
-    compared = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in COMPARED_COLUMNS))
-    values = (
-        join_on(versions, suspects, ["id"], "left_semi")
-        .groupingSets([["id", name] for name in COMPARED_COLUMNS], "id", *COMPARED_COLUMNS)
-        .agg(compared.alias("compared"), *row_totals)
-    )
-
-    # Each compared column's values account for all of the id's rows; the first one counts them.
-    counts_rows = F.col("compared") == COMPARED_COLUMNS[0]
-    differing = [
-        F.when(F.bool_or((F.col("compared") == name) & is_one_sided), name)
-        for name in COMPARED_COLUMNS
-    ]
-    findings = values.groupBy("id").agg(
-        *(F.sum(F.when(counts_rows, F.col(side))).alias(side) for side in _SIDES),
-        F.concat_ws(",", *differing).alias("differing_columns"),
+    rows = union_all(
+        with_department(table)
+        .where(F.isnotnull("id"))
+        .select("id", *COMPARED_COLUMNS, F.lit(in_extract).alias("in_extract"))
+        for table, in_extract in ((employees, False), (extract, True))
     )
+    suspects = materialize(_ids_with_unmatched_versions(rows), "suspects")
+    is_in_both = F.least(*_ROW_COUNTS) > 0
+    different = _name_differing_columns(join_on(rows, suspects.where(is_in_both), ["id"]))
     status = (
         F.when(F.col("extract_rows") == 0, "only_employees")
         .when(F.col("employees_rows") == 0, "only_extract")
         .otherwise("different")
     )
-    return findings.where(F.col("differing_columns") != "").select(
-        "id",
-        status.alias("status"),
-        *_SIDES,
-        F.when(~is_one_sided, F.col("differing_columns")).alias("differing_columns"),
+    return union_all([suspects.where(~is_in_both), different]).select(
+        "id", status.alias("status"), *_ROW_COUNTS, "differing_columns"
+    )
+
+
+def _ids_with_unmatched_versions(rows: DataFrame) -> DataFrame:
+    """The ids of which some whole version is on one side only, with their rows on each side."""
+    versions = rows.groupBy("id", *COMPARED_COLUMNS).agg(
+        F.count_if(~F.col("in_extract")).alias("employees_rows"),
+        F.count_if("in_extract").alias("extract_rows"),
+    )
+    return (
+        versions.groupBy("id")
+        .agg(
+            *(F.sum(side).alias(side) for side in _ROW_COUNTS),
+            F.bool_or(F.least(*_ROW_COUNTS) == 0).alias("is_suspect"),
+        )
+        .where("is_suspect")
+        .drop("is_suspect")
     )
 
 
-def _counted(records: DataFrame, own_side: str) -> DataFrame:
-    ones = [F.lit(int(side == own_side)).alias(side) for side in _SIDES]
-    return with_department(records).where(F.isnotnull("id")).select("id", *COMPARED_COLUMNS, *ones)
+def _name_differing_columns(rows: DataFrame) -> DataFrame:
+    """One row per id that has a value on one side only, naming the columns of such values."""
+
+    def label_if_differing(name: str) -> Column:
+        return F.when(F.bool_or(F.col("compared") == name), name)
+
+    key = ["id", *_ROW_COUNTS]
+    compared = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in COMPARED_COLUMNS))
+    is_one_sided = F.min("in_extract") == F.max("in_extract")
+    return (
+        rows.groupingSets([[*key, name] for name in COMPARED_COLUMNS], *key, *COMPARED_COLUMNS)
+        .agg(compared.alias("compared"), is_one_sided.alias("is_one_sided"))
+        .where("is_one_sided")
+        .groupBy(*key)
+        .agg(F.concat_ws(",", *map(label_if_differing, COMPARED_COLUMNS)).alias("differing_columns"))
+    )
 
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.json_values import json_integer, json_string, parse_document
 from sparkroster.functions.text import parse_utc_time
-from sparkroster.operators.grouping import union_all
 from sparkroster.sources.journal import SUCCESS
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.tables import read_table
@@ -27,14 +26,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     is_entry = F.isnotnull("logged_at") & F.isnotnull("operation") & F.isnotnull("status")
     # Filters are not pushed through a generator, so later conditions do not parse the text again.
-    parsed_once = F.explode(F.array("_parsed"))
+    parsed_once = F.inline(F.array(F.struct(*fields)))
     return (
-        lines.withColumn("_parsed", parse_document(F.col("line_text")))
-        .withColumn("_document", parsed_once)
+        lines.withColumn("_document", parse_document(F.col("line_text")))
         .withColumns(fields)
+        .select(*lines.columns, parsed_once)
         .withColumn("is_entry", is_entry)
         .withColumns({name: F.when(F.col("is_entry"), F.col(name)) for name in fields})
-        .drop("_parsed", "_document")
     )
 
 
@@ -48,10 +46,9 @@ def is_success_of(operation: str) -> Column:
     return (F.col("operation") == operation) & (F.col("status") == SUCCESS)
 
 
-def split_journal(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each line once: the typed entries, and the unreadable lines with their raw text."""
-    parsed = parse_lines(lines)
-    entries = parsed.where("is_entry").select(
+def type_journal(lines: DataFrame) -> DataFrame:
+    """Each line once: an entry as typed columns, any other line with only its raw text."""
+    typed = parse_lines(lines).select(
         *LINE_KEY,
         "feed",
         "logged_at",
@@ -60,23 +57,20 @@ def split_journal(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         detail_count("records"),
         json_string("details", "$.error").alias("error_text"),
         F.to_json("details").alias("details"),
+        F.when(~F.col("is_entry"), F.col("line_text")).alias("line_text"),
+        "is_entry",
     )
-    unreadable = parsed.where("NOT is_entry").select(*lines.columns)
-    return entries.distinct(), unreadable.distinct()
+    return typed.distinct()
 
 
 def journal_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the raw journals as a typed table and set unreadable lines aside."""
-    entries, unreadable = split_journal(read_table(spark, data_dir, "journal_lines"))
-    stored = OutputFolder.at(spark, output_dir).write_all(
-        {"journal_entries": entries, "unreadable_journal_lines": unreadable}
-    )
-    return union_all(stored.values()).select(
-        *LINE_KEY,
-        F.isnotnull("logged_at").alias("is_entry"),
-        "logged_at",
-        "operation",
-        "status",
-        "records",
-        "error_text",
+    """Store the raw journals as a typed table and set unreadable lines aside.
+
+    One pass writes both: the entries to `journal.parquet/is_entry=true`, and the quarantine beside
+    them to `is_entry=false`.
+    """
+    typed = type_journal(read_table(spark, data_dir, "journal_lines"))
+    stored = OutputFolder.at(spark, output_dir).write("journal", typed, partition_by=["is_entry"])
+    return stored.select(
+        *LINE_KEY, "is_entry", "logged_at", "operation", "status", "records", "error_text"
     )

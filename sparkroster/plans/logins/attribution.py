@@ -7,43 +7,66 @@ from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.as_of import join_as_of
 from sparkroster.operators.grouping import union_all
+from sparkroster.operators.joins import join_on
 from sparkroster.plans.changes.feed import is_upsert, valid_changes
 from sparkroster.plans.logins.traffic import unique_logins
+from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_table
 
 
-def department_timeline(employees: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every id's `department` from each `changed_at` on; a delete leaves it null.
+def count_logins_by_department(
+    events: DataFrame, employees: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Sign-ins per UTC date and the department that the employee was in at that moment.
 
-    The stored department has no `changed_at` and holds until the first change. Where an id's raw
-    records disagree about it, the least name is taken.
+    The stored department holds until an id's first change, and a delete leaves it null. Most
+    sign-ins precede any change, so a plain join settles them and they shrink to counts at once.
+    Only the others keep their id and time, and are sorted in among the changes.
     """
-    stored = (
-        employees.select("id", department())
-        .dropna()
-        .groupBy("id")
-        .agg(F.min("department").alias("department"))
-    )
     moves = valid_changes(changes).select(
-        "id", "changed_at", "change_id", F.when(is_upsert(), department()).alias("department")
+        "id",
+        F.col("changed_at").alias("at"),
+        "change_id",
+        F.when(is_upsert(), department()).alias("department"),
+    )
+    logins = unique_logins(events, "employee_id").toDF("at", "id")
+    follows_change = F.col("at") >= F.col("first_change_at")
+    counts = materialize(
+        join_on(logins, _starting_points(employees, moves), ["id"], "left")
+        .groupBy(
+            utc_date("at").alias("login_date"),
+            "department",
+            *(F.when(follows_change, F.col(name)).alias(name) for name in ("id", "at")),
+        )
+        .agg(F.count("*").alias("login_count")),
+        "logins",
+    )
+    later = counts.where(F.isnotnull("id")).drop("department")
+    attributed = [
+        counts.where(F.isnull("id")),
+        join_as_of(later, moves, key="id", time="at", tie_break="change_id"),
+    ]
+    return (
+        union_all(attributed)
+        .groupBy("login_date", "department")
+        .agg(F.sum("login_count").alias("login_count"))
     )
-    return union_all([stored, moves])
 
 
-def count_logins_by_department(events: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Sign-ins per UTC date and the department that the timeline gives for that moment."""
-    logins = unique_logins(events, "employee_id").toDF("at", "id")
-    versions = timeline.withColumnRenamed("changed_at", "at")
+def _starting_points(employees: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each id's `first_change_at` and stored `department`: the least, if its records disagree."""
     return (
-        join_as_of(logins, versions, key="id", time="at", tie_break="change_id")
-        .groupBy(utc_date("at").alias("login_date"), "department")
-        .agg(F.count("*").alias("login_count"))
+        union_all([employees.select("id", department()), moves.select("id", "at")])
+        .where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(F.min("department").alias("department"), F.min("at").alias("first_change_at"))
     )
 
 
 def logins_by_department_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count daily sign-ins by the department that each employee belonged to at the time."""
-    timeline = department_timeline(
-        read_table(spark, data_dir, "employees"), read_table(spark, data_dir, "employee_changes")
+    return count_logins_by_department(
+        read_table(spark, data_dir, "login_events"),
+        read_table(spark, data_dir, "employees"),
+        read_table(spark, data_dir, "employee_changes"),
     )
-    return count_logins_by_department(read_table(spark, data_dir, "login_events"), timeline)

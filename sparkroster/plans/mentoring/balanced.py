@@ -1,46 +1,30 @@
 """One mentor per underperformer, chosen for what they share, with a limit per mentor.
 
-Scoring every mentee against every mentor would be quadratic. Instead people meet in circles: one
-for each combination of their department, their location and one of their skills. In each pass a
-waiting mentee is introduced to one mentor with a free seat from each of their circles and applies
-to the one who fits best; mentors accept their best applicants. Passes go on until nobody applies,
-so a mentee goes without a mentor only if everyone they share anything with is full.
+Every mentor offers a fixed number of seats. Mentees are paired with seats in their own department
+first, then across the company by skill, and last at their own location. A mentee therefore goes
+without a mentor only if neither their department nor their location has a seat left.
 """
 
-from dataclasses import dataclass
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
 from sparkroster.operators.grouping import last_per_key, union_all
-from sparkroster.operators.joins import join_on
-from sparkroster.operators.sequences import number_rows
+from sparkroster.operators.pairing import Pool, pair_off
 from sparkroster.plans.quality.duplicates import RECENCY_ORDER
 from sparkroster.rules import DEFAULT_RULES, Rules
 from sparkroster.sources.outputs import publish
-from sparkroster.sources.storage import materialize, materialize_measured
+from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_clean_employees
 
 DEFAULT_CAPACITY = 4
 _PLACES = ("department", "location")
-
-
-@dataclass(frozen=True)
-class FitWeights:
-    """What each shared skill, a shared department and a shared location add to a pair's score."""
-
-    skill: int = 2
-    department: int = 3
-    location: int = 1
+# Every mentor's first seat is taken before anyone's second, which evens out the load.
+_SERVING_ORDER = ("seat", "luck", "id")
 
 
 def match_mentors(
-    records: DataFrame,
-    capacity: int = DEFAULT_CAPACITY,
-    weights: FitWeights = FitWeights(),
-    rules: Rules = DEFAULT_RULES,
+    records: DataFrame, capacity: int = DEFAULT_CAPACITY, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per underperformer: their mentor, what the two share, and that mentor's load.
 
@@ -49,118 +33,66 @@ def match_mentors(
     """
     if capacity < 1:
         raise ValueError("a mentor needs room for at least one mentee")
-    people = materialize(_people(records, rules), "people")
-    mentees = people.where("is_mentee").select(F.col("id").alias("mentee_id"), "profile")
-    mentors = people.where("NOT is_mentee").select(
-        F.col("id").alias("mentor_id"), "profile", F.lit(capacity).alias("seats")
-    )
-
-    waiting, available, accepted = mentees, mentors, []
-    for attempt in count():
-        decided, tally = materialize_measured(
-            _decide(_applications(waiting, available, weights, attempt)),
-            "applications",
-            refused=F.count_if(~F.col("is_accepted")),
-        )
-        accepted.append(decided.where("is_accepted").select("mentee_id", "mentor_id", "fit.*"))
-        pairs = union_all(accepted)
-        loads = pairs.groupBy("mentor_id").agg(F.count("*").cast("int").alias("mentor_load"))
-        if not tally["refused"]:
-            break
-        waiting = decided.where("NOT is_accepted").select("mentee_id", "profile")
-        available = (
-            mentors.join(loads, "mentor_id", "left")
-            .withColumn("seats", F.col("seats") - F.coalesce("mentor_load", F.lit(0)))
-            .where(F.col("seats") > 0)
-            .drop("mentor_load")
-        )
-
-    return mentees.select("mentee_id", *(f"profile.{place}" for place in _PLACES)).join(
-        pairs.join(loads, "mentor_id"), "mentee_id", "left"
+    seats = F.sequence(F.lit(1), F.when(F.col("is_offer"), capacity).otherwise(1))
+    waiting = materialize(_people(records, rules), "people").withColumn("seat", F.explode(seats))
+    placed = []
+    for pool in _pools():
+        pairs, waiting = pair_off(waiting, pool, _SERVING_ORDER)
+        placed.append(pairs)
+
+    mentee = [F.col("id").alias("mentee_id"), *_PLACES]
+    matches = union_all(placed).select(
+        *mentee,
+        F.col("offer.id").alias("mentor_id"),
+        F.array_intersect("skills", "offer.skills").alias("shared_skills"),
+        *(
+            F.nvl(F.col(place) == F.col(f"offer.{place}"), F.lit(False)).alias(f"same_{place}")
+            for place in _PLACES
+        ),
     )
+    load = F.count("*").over(Window.partitionBy("mentor_id")).cast("int")
+    unplaced = waiting.where("NOT is_offer").select(*mentee)
+    return union_all([matches.withColumn("mentor_load", load), unplaced])
 
 
 def _people(records: DataFrame, rules: Rules) -> DataFrame:
-    """One row per mentee or mentor, with the `profile` that they are matched on."""
+    """One row per mentor (`is_offer`) or mentee, with what they are matched on."""
+    is_offer = F.when(employee.is_underperformer(rules), False).when(
+        employee.is_high_performer(rules), True
+    )
     profile = F.struct(
         employee.department(), employee.location(), employee.skill_set().alias("skills")
     )
-    is_mentee = F.when(employee.is_underperformer(rules), True).when(
-        employee.is_high_performer(rules), False
-    )
     described = records.select(
         "id",
         *RECENCY_ORDER,
-        is_mentee.alias("is_mentee"),
-        F.when(is_mentee.isNotNull(), profile).alias("profile"),
-    )
-    latest = last_per_key(described, ["id"], [*RECENCY_ORDER, "is_mentee"])
-    return latest.where(F.isnotnull("is_mentee")).select("id", "is_mentee", "profile")
-
-
-def _circles() -> Column:
-    """A hash for each non-empty combination of a profile's department, location and one skill."""
-    anything = F.array(F.lit(None).cast("string"))
-    departments, locations = (
-        F.array_union(F.array(f"profile.{place}"), anything) for place in _PLACES
+        is_offer.alias("is_offer"),
+        F.when(is_offer.isNotNull(), profile).alias("profile"),
     )
-    skills = F.concat("profile.skills", anything)
-
-    def circle(*traits: Column) -> Column:
-        return F.when(F.coalesce(*traits).isNotNull(), F.xxhash64(*traits, *map(F.isnull, traits)))
-
-    nested = F.transform(
-        departments,
-        lambda d: F.transform(locations, lambda at: F.transform(skills, lambda s: circle(d, at, s))),
+    return (
+        last_per_key(described, ["id"], [*RECENCY_ORDER, "is_offer"])
+        .where(F.isnotnull("is_offer"))
+        .select("id", "is_offer", "profile.*", F.hash("id").cast("bigint").alias("luck"))
     )
-    return F.array_compact(F.flatten(F.flatten(nested)))
 
 
-def _applications(
-    mentees: DataFrame, mentors: DataFrame, weights: FitWeights, attempt: int
-) -> DataFrame:
-    """Each mentee's best mentor among one drawn from each circle that has any."""
-    members = number_rows(
-        mentors.withColumn("circle", F.explode(_circles())).withColumnRenamed("profile", "offer"),
-        ["circle", "mentor_id"],
-        "slot",
-    ).rows
-    circles = members.groupBy("circle").agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("slots")
-    )
-    draw = F.pmod(F.xxhash64("mentee_id", "circle", F.lit(attempt)), F.col("slots"))
-    introductions = (
-        join_on(mentees.withColumn("circle", F.explode(_circles())), circles, ["circle"])
-        .select("mentee_id", "profile", (F.col("first_slot") + draw).alias("slot"))
-        .join(members, "slot")
-        .select("mentee_id", "profile", "mentor_id", "seats", _fit(weights).alias("fit"))
-        .withColumn("luck", F.xxhash64("mentee_id", "mentor_id"))
-    )
-    return last_per_key(introductions, ["mentee_id"], ["fit.match_score", "seats", "luck"])
-
-
-def _fit(weights: FitWeights) -> Column:
-    shared = F.array_intersect("profile.skills", "offer.skills")
-    same_department, same_location = (
-        F.coalesce(F.col(f"profile.{place}") == F.col(f"offer.{place}"), F.lit(False))
-        for place in _PLACES
-    )
-    score = (
-        F.size(shared) * weights.skill
-        + same_department.cast("int") * weights.department
-        + same_location.cast("int") * weights.location
-    )
-    return F.struct(
-        shared.alias("shared_skills"),
-        same_department.alias("same_department"),
-        same_location.alias("same_location"),
-        score.alias("match_score"),
-    )
+def _pools() -> list[Pool]:
+    """Where partners are sought, from the closest match to the loosest."""
+    department, location = map(F.col, _PLACES)
+    skills = [_skill_on_turn(turn) for turn in range(3)]
+    nearby_with_skill = [[location, skill] for skill in skills[:2]]
+    with_skill = [[skill] for skill in skills]
+    return [
+        Pool(department, [*nearby_with_skill, *with_skill, [location]]),
+        Pool(skills[0], [[location]]),
+        Pool(location, [[skills[1]]]),
+    ]
 
 
-def _decide(applications: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("mentor_id").orderBy(F.desc("fit.match_score"), "luck")
-    return applications.withColumn("is_accepted", F.row_number().over(best_first) <= F.col("seats"))
+def _skill_on_turn(turn: int) -> Column:
+    """One of a person's skills; successive turns, and a mentor's seats, rotate through them."""
+    index = F.pmod(F.col("luck") + F.col("seat") + turn, F.greatest(F.size("skills"), F.lit(1)))
+    return F.get("skills", index.cast("int"))
 
 
 def balanced_mentor_matching(

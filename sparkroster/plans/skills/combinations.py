@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import skill_set
-from sparkroster.operators.itemsets import count_items, count_pairs, frequent_itemsets
+from sparkroster.functions.numbers import sum_or_zero
+from sparkroster.operators.itemsets import as_baskets, count_items, count_pairs, frequent_itemsets
+from sparkroster.operators.joins import join_on
+from sparkroster.sources.storage import materialize_measured
 from sparkroster.sources.tables import read_clean_employees
 
 
+def _store_skill_sets(records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The different skill sets as baskets, and the numbers of all `records` and `skilled` ones."""
+    return materialize_measured(
+        as_baskets(records, skill_set()),
+        "baskets",
+        records=sum_or_zero("copies"),
+        skilled=sum_or_zero(F.when(F.size("items") > 0, F.col("copies"))),
+    )
+
+
 def measure_skill_pairs(records: DataFrame) -> DataFrame:
     """How many records hold each pair of skills, and the `lift` of that over chance."""
-    baskets = records.select(skill_set().alias("items"))
-    skilled = baskets.agg(F.count_if(F.size("items") > 0).cast("double")).scalar()
+    baskets, counted = _store_skill_sets(records)
     holders = count_items(baskets)
-    expected = F.col("holders_a").cast("double") * F.col("holders_b")
-    return (
-        count_pairs(baskets)
-        .toDF("skill_a", "skill_b", "pair_count")
-        .join(holders.toDF("skill_a", "holders_a"), "skill_a")
-        .join(holders.toDF("skill_b", "holders_b"), "skill_b")
-        .withColumn("lift", F.col("pair_count") * skilled / expected)
-        .select("skill_a", "skill_b", "pair_count", "lift")
-    )
+    by_chance = F.col("holders_a").cast("double") * F.col("holders_b")
+    pairs = count_pairs(baskets).toDF("skill_a", "skill_b", "pair_count")
+    pairs = join_on(pairs, holders.toDF("skill_a", "holders_a"), ["skill_a"])
+    pairs = join_on(pairs, holders.toDF("skill_b", "holders_b"), ["skill_b"])
+    lift = F.col("pair_count") * float(counted["skilled"]) / by_chance
+    return pairs.select("skill_a", "skill_b", "pair_count", lift.alias("lift"))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +41,22 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_frequent_skill_sets(
-    records: DataFrame, min_holders: int = 5, one_in: int = 1000, max_size: int = 4
+    records: DataFrame, min_holders: int, one_in: int, max_size: int
 ) -> DataFrame:
     """The sets of 2 to `max_size` skills held by `min_holders` records and by one in `one_in`."""
-    size = records.count()
-    needed = max(min_holders, math.ceil(size / one_in))
-    return frequent_itemsets(records.select(skill_set().alias("items")), needed, max_size).select(
+    baskets, counted = _store_skill_sets(records)
+    needed = max(min_holders, math.ceil(counted["records"] / one_in))
+    return frequent_itemsets(baskets, needed, max_size).select(
         F.col("itemset").alias("skill_set"),
         F.size("itemset").alias("set_size"),
         F.col("baskets").alias("holder_count"),
-        F.try_divide("baskets", F.lit(size)).alias("support"),
+        F.try_divide("baskets", F.lit(counted["records"])).alias("support"),
     )
 
 
-def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of two to four skills that many employees hold together."""
-    return find_frequent_skill_sets(read_clean_employees(spark, data_dir))
+def frequent_skill_sets(
+    spark: SparkSession, data_dir: str, min_holders: int = 5, one_in: int = 1000, max_size: int = 4
+) -> DataFrame:
+    """Find the combinations of a few skills that many employees hold together."""
+    records = read_clean_employees(spark, data_dir)
+    return find_frequent_skill_sets(records, min_holders, one_in, max_size)

@@ -93,7 +93,7 @@ class RunJournal:
 
     def _store(self) -> None:
         lines = [(json.dumps(entry),) for entry in self.entries]
-        journal = small_frame(self.spark, lines, "value string").coalesce(1)
+        journal = small_frame(self.spark, lines, "value string")
         journal.write.mode("append").text(child_path(self.folder, JOURNAL_NAME))
 
 

@@ -86,10 +86,10 @@ class OutputFolder:
         options = FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(self.path_of(name), self.file_format, schema, **options)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Store `rows` as the named dataset and return the stored copy."""
         options = FORMAT_OPTIONS[self.file_format]
-        rows.write.save(self.path_of(name), self.file_format, "overwrite", **options)
+        rows.write.save(self.path_of(name), self.file_format, "overwrite", partition_by, **options)
         return self.read(name, rows.schema)
 
     def write_all(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -29,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    master = spark.conf.get("spark.master")
-    if master != "local" and not master.startswith("local["):
+    if not spark.conf.get("spark.master").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _local_folder()
 
@@ -59,7 +58,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
+    rows: DataFrame, label: str, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates that were taken while writing."""
     observation = Observation()
@@ -76,8 +75,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few given rows. Going through Arrow saves starting Python workers."""
+    """A few given rows in one partition. Going through Arrow saves starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)

@@ -1,7 +1,9 @@
 """Streams over the login log.
 
 Sign-ins arrive days late and may be delivered again at any time, and none may be lost or counted
-twice. These queries therefore use no watermark: they remember every `login_id`, on disk.
+twice. By default these queries therefore remember every `login_id`, on disk. Where the collector
+delivers in order of `received_at`, give or take a `horizon` such as '7 days', pass that: older ids
+are then forgotten and the state stops growing. How late `login_at` is never matters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,10 @@ _SESSIONS = "employee_id bigint, session_start timestamp, session_end timestamp,
 _ALERTS = "login_id bigint, employee_id bigint, login_at timestamp, office_code string, reason string"
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["login_id"])
+def _first_deliveries(events: DataFrame, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return events.dropDuplicates(["login_id"])
+    return events.withWatermark("received_at", horizon).dropDuplicates(["login_id", "received_at"])
 
 
 def hourly_logins(folder: OutputFolder) -> VersionedTable:
@@ -40,10 +44,12 @@ def hourly_logins(folder: OutputFolder) -> VersionedTable:
     return folder.table("hourly_logins", _HOURLY, add_up, MAX_DELTAS)
 
 
-def start_hourly_logins(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_hourly_logins(
+    events: DataFrame, output: StreamOutput, horizon: str | None = None
+) -> list[StreamingQuery]:
     """Start counting sign-ins, and those received late, in the UTC hour in which they happened."""
     is_late = F.col("received_at") > times.plus_seconds("login_at", LATE_AFTER_SECONDS)
-    counts = _first_deliveries(events.where(F.isnotnull("login_at"))).select(
+    counts = _first_deliveries(events.where(F.isnotnull("login_at")), horizon).select(
         times.utc_hour_start("login_at").alias("window_start"),
         "office_code",
         F.lit(1).alias("login_count"),
@@ -58,11 +64,12 @@ def stream_hourly_logins(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Count sign-ins per hour and office from a live log with late and repeated events."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    await_all(start_hourly_logins(events, output))
+    await_all(start_hourly_logins(events, output, horizon))
     return hourly_logins(output.folder).read()
 
 
@@ -75,9 +82,11 @@ def login_sessions(folder: OutputFolder) -> VersionedTable:
     return folder.table("login_sessions", _SESSIONS, join_up, MAX_DELTAS)
 
 
-def start_login_sessions(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_login_sessions(
+    events: DataFrame, output: StreamOutput, horizon: str | None = None
+) -> list[StreamingQuery]:
     """Start merging each employee's timed sign-ins into `login_sessions`."""
-    logins = _first_deliveries(events.dropna(subset=["employee_id", "login_at"]))
+    logins = _first_deliveries(events.dropna(subset=["employee_id", "login_at"]), horizon)
     sessions = as_sessions(logins, "employee_id", "login_at", "login_count")
     with state_on_disk(events.sparkSession):
         return [output.merge(login_sessions(output.folder), sessions)]
@@ -88,15 +97,18 @@ def stream_login_sessions(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Group each employee's streamed sign-ins into sessions split by over 30 idle minutes."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    await_all(start_login_sessions(events, output))
+    await_all(start_login_sessions(events, output, horizon))
     return login_sessions(output.folder).read()
 
 
-def flag_suspect_logins(events: DataFrame, employees: DataFrame) -> DataFrame:
+def flag_suspect_logins(
+    events: DataFrame, employees: DataFrame, horizon: str | None = None
+) -> DataFrame:
     """Each sign-in by an 'unknown' or 'inactive' employee, once, with that `reason`.
 
     An id is inactive if a record says so and none says otherwise. The employees are reduced to one
@@ -110,18 +122,21 @@ def flag_suspect_logins(events: DataFrame, employees: DataFrame) -> DataFrame:
         "accounts",
     )
     reason = F.when(F.isnull("may_sign_in"), "unknown").when(~F.col("may_sign_in"), "inactive")
-    return _first_deliveries(
+    suspects = (
         join_on(events.where(F.isnotnull("employee_id")), accounts, ["employee_id"], "left")
-        .select("login_id", "employee_id", "login_at", "office_code", reason.alias("reason"))
+        .withColumn("reason", reason)
         .where(F.isnotnull("reason"))
     )
+    return _first_deliveries(suspects, horizon).select(
+        "login_id", "employee_id", "login_at", "office_code", "reason"
+    )
 
 
 def start_login_alerts(
-    events: DataFrame, employees: DataFrame, output: StreamOutput
+    events: DataFrame, employees: DataFrame, output: StreamOutput, horizon: str | None = None
 ) -> list[StreamingQuery]:
     """Start appending the suspect sign-ins to `login_alerts`."""
-    alerts = flag_suspect_logins(events, employees)
+    alerts = flag_suspect_logins(events, employees, horizon)
     with state_on_disk(events.sparkSession):
         return [output.append("login_alerts", alerts)]
 
@@ -131,9 +146,11 @@ def stream_inactive_login_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Raise an alert for every streamed sign-in by an inactive or unknown employee."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    await_all(start_login_alerts(events, read_table(spark, data_dir, "employees"), output))
+    employees = read_table(spark, data_dir, "employees")
+    await_all(start_login_alerts(events, employees, output, horizon))
     return output.folder.read("login_alerts", _ALERTS)
