@@ -4,10 +4,13 @@ Its rows have the feed's columns. A record that was never changed has no `change
 id has one row, its deciding change. Deleted ids stay as markers that `current_records` hides.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department
+from sparkroster.functions.times import utc_date
 from sparkroster.operators.joins import join_on
 from sparkroster.plans.changes.feed import invalid_changes, is_delete, last_changes, valid_changes
 from sparkroster.sources.outputs import OutputFolder, run_together
@@ -15,6 +18,8 @@ from sparkroster.sources.schemas import EMPLOYEE_CHANGES
 from sparkroster.sources.tables import read_clean_employees, read_table
 from sparkroster.sources.versioned import VersionedTable
 
+CLOSING_DAY = date(2026, 1, 31)
+
 
 def as_unchanged(records: DataFrame) -> DataFrame:
     """Employee records as table rows that no change has touched."""
@@ -72,5 +77,21 @@ def apply_employee_changes(
         read_clean_employees(spark, data_dir),
         read_table(spark, data_dir, "employee_changes"),
     )
+    return _key_columns(merged)
+
+
+def reconstruct_records(records: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The records as they stood at the end of a UTC day, whenever its changes arrived."""
+    in_effect = valid_changes(changes).where(utc_date("changed_at") <= F.lit(day))
+    return current_records(resolve_changes(as_unchanged(records).unionByName(in_effect)))
+
+
+def employees_as_of(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
+    """Reconstruct the employee table at the end of a past day, for audits and restatements."""
+    changes = read_table(spark, data_dir, "employee_changes")
+    return _key_columns(reconstruct_records(read_clean_employees(spark, data_dir), changes, day))
+
+
+def _key_columns(records: DataFrame) -> DataFrame:
     last_change = F.col("change_id").alias("last_change_id")
-    return merged.select("id", "name", "age", "salary", "is_active", department(), last_change)
+    return records.select("id", "name", "age", "salary", "is_active", department(), last_change)

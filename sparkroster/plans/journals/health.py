@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from sparkroster.functions.json_values import json_string
 from sparkroster.functions.numbers import array_median
 from sparkroster.functions.times import MICROS_PER_SECOND
 from sparkroster.operators.sequences import BlockedWindow
@@ -46,6 +47,32 @@ def journal_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_steps(read_table(spark, data_dir, "journal_lines"))
 
 
+def group_errors(lines: DataFrame) -> DataFrame:
+    """The failed steps per operation and error text, in which every number is replaced by '#'.
+
+    The closing entry of a failed run only repeats its step's error, and is left out.
+    """
+    pattern = F.regexp_replace(json_string("details", "$.error"), "[0-9]+", "#")
+    return (
+        parse_lines(lines)
+        .where((F.col("status") == FAILED) & (F.col("operation") != Step.WHOLE_RUN))
+        .select(*LINE_KEY, "feed", "logged_at", "operation", pattern.alias("error_pattern"))
+        .distinct()
+        .groupBy("operation", "error_pattern")
+        .agg(
+            F.count("*").alias("failure_count"),
+            F.count_distinct("feed").alias("feed_count"),
+            F.min("logged_at").alias("first_seen"),
+            F.max("logged_at").alias("last_seen"),
+        )
+    )
+
+
+def journal_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the errors of failed runs by kind, to show which are worth fixing first."""
+    return group_errors(read_table(spark, data_dir, "journal_lines"))
+
+
 def detect_quality_drift(lines: DataFrame, recent_runs: int = 7, factor: float = 2.0) -> DataFrame:
     """Each quality check's share of removed records, beside the median of its feed's recent ones.
 

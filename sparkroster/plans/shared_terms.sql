@@ -36,6 +36,24 @@ merged AS (
     SELECT id, name, age, salary, is_active, department, NULL
     FROM clean ANTI JOIN deciding_changes USING (id)
 ),
+openings AS (
+    SELECT id, department, salary FROM clean
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+        last_login DESC NULLS LAST, salary DESC, age DESC, name DESC, department DESC NULLS LAST) = 1
+),
+transitions AS (
+    SELECT *, make_timestamp(epoch_us(changed_at))::DATE AS change_date,
+           lag(is_employed, 1, false) OVER in_order AS was_employed,
+           lag(department) OVER in_order AS old_department,
+           lag(salary) OVER in_order AS old_salary
+    FROM (
+        SELECT id, changed_at, change_id, department, salary, change_type = 'upsert' AS is_employed
+        FROM valid_changes
+        UNION ALL BY NAME SELECT *, true AS is_employed FROM openings
+    )
+    WINDOW in_order AS (PARTITION BY id ORDER BY changed_at NULLS FIRST, change_id)
+    QUALIFY change_id IS NOT NULL
+),
 logins AS (
     SELECT DISTINCT *, make_timestamp(epoch_us(login_at)) AS login_utc
     FROM login_events WHERE login_at IS NOT NULL
