@@ -1,11 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Inner and left joins that stay balanced when one key holds a large share of the left rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkroster.sources.storage import materialize
+from sparkroster.operators.skew import HotKeys, shuffle_tasks
+from sparkroster.sources.storage import materialize_measured
+
+# Salted pieces are hashed to tasks, so several pieces per task even out the collisions.
+PIECES_PER_TASK = 4
+SMALL_SUMMARY_ROWS = 200_000
 
 
 def join_on(
@@ -23,12 +28,37 @@ def join_on(
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Like `join_on`, but cut the hot keys of `rows` into pieces that each meet a copy of `lookup`.
+
+    Adaptive execution goes by compressed bytes, and so underrates a flood of narrow, equal rows.
+    This goes by row counts, for the price of one more scan of the keys: those of `rows`, or of a
+    `census` that is distributed alike but cheaper to read. The salt is the input partition, which
+    unlike a random number stays the same when a lost task is run again.
+    """
+    one_in = shuffle_tasks(rows) * PIECES_PER_TASK
+    hot_keys = HotKeys.of(rows if census is None else census, keys, one_in)
+    pieces = F.nvl("hot_shares", F.lit(1))
+    salt, every_salt = F.pmod(F.spark_partition_id(), pieces), F.sequence(F.lit(0), pieces - 1)
+    salted = hot_keys.mark(rows).select(*rows.columns, salt.alias("_salt"))
+    copies = hot_keys.mark(lookup).select(*lookup.columns, F.explode(every_salt).alias("_salt"))
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` with an aggregate that is usually small but has no fixed bound.
 
-    The summary is stored first, so that Spark plans with its measured size. Below the session's
-    broadcast threshold `rows` are not shuffled at all; above it this is an ordinary `join_on`.
+    The summary is stored first, so that Spark plans with its measured size: below the session's
+    broadcast threshold `rows` are not shuffled at all. A large summary gets a salted join.
     """
-    return join_on(rows, materialize(summary, "summary"), keys, how)
+    stored, measured = materialize_measured(summary, "summary", size=F.count("*"))
+    join = join_on if measured["size"] <= SMALL_SUMMARY_ROWS else join_salted
+    return join(rows, stored, keys, how)

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import magnitude_band, sum_or_zero
+from sparkroster.operators.grouping import union_all
 from sparkroster.operators.joins import join_on, join_summary
 from sparkroster.operators.sequences import number_rows
+from sparkroster.operators.skew import shuffle_tasks
 from sparkroster.sources.storage import materialize, materialize_measured
 
 # A window partition of up to this many rows is harmless, whatever its share of the table.
@@ -30,8 +32,8 @@ def with_standing(
     and `position`, the row number in which those columns order equal values.
 
     Groups are cut into narrow bands of value. A small table of band totals says what lies above
-    each band, so rows need only be ranked within their band: one shuffle and one sort. If a band
-    holds more than a task's share of the rows, the different values are ranked and joined back.
+    each band, so rows need only be ranked within their band: one shuffle and one sort. In a band
+    with more than a task's share of the rows, the different values are ranked and joined back.
     """
     cell = [*group, _BAND]
     banded = rows.withColumn(_BAND, magnitude_band(value))
@@ -41,9 +43,16 @@ def with_standing(
         fullest=F.nvl(F.max("_band_rows"), F.lit(0)),
         rows=sum_or_zero("_band_rows"),
     )
-    task_share = measured["rows"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_balanced = measured["fullest"] <= max(harmless_rows, task_share)
-    rank_in_band = _rank_rows if is_balanced else _rank_values
+    limit = max(harmless_rows, measured["rows"] / shuffle_tasks(rows))
+    if measured["fullest"] <= limit:
+        ranked = join_on(_rank_rows(banded, cell, value, tie_break), bands, cell)
+    else:
+        # There are fewer crowded bands than tasks.
+        crowded = F.broadcast(bands.where(F.col("_band_rows") > limit))
+        by_row = _rank_rows(join_on(banded, crowded, cell, "left_anti"), cell, value, tie_break)
+        by_value = _rank_values(join_on(banded, crowded, cell, "left_semi"), cell, value, tie_break)
+        ranked = union_all([join_on(by_row, bands, cell), join_on(by_value, crowded, cell)])
+
     standing = {
         "rank": F.col("_rows_above") + F.col("_rank"),
         "rows_through": F.col("_rows_above") + F.col("_rows_through"),
@@ -52,7 +61,6 @@ def with_standing(
     if tie_break:
         standing["dense_rank"] = F.col("_values_above") + F.col("_dense_rank")
         standing["position"] = F.col("_rows_above") + F.col("_position")
-    ranked = join_on(rank_in_band(banded, cell, value, tie_break), bands, cell)
     return ranked.withColumns(standing).select(*rows.columns, *standing, "group_size", "group_sum")
 
 
@@ -120,7 +128,7 @@ def _rank_values(
         .withColumn("_rank", F.col("_rows_through") - F.col("_ties") + 1)
     )
     position = F.col("_rank") + F.col("_serial") - F.col("_first_serial")
-    return join_on(banded, levels, level).withColumn("_position", position)
+    return join_summary(banded, levels, level).withColumn("_position", position)
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], value: str, places: int) -> DataFrame:

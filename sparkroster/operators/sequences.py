@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkroster.operators.joins import join_on
+from sparkroster.operators.skew import shuffle_tasks
 from sparkroster.sources.storage import materialize
 
 # Blocks are hashed to tasks, so several blocks per task even out the collisions.
@@ -36,12 +37,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     """Number all rows from 0 in the given order, without gaps and without a single-task sort.
 
     The input partition is the last range key, so that a flood of identical rows is spread too;
-    unlike a random number it stays the same when a lost task is run again. Only one count per
-    range is collected.
+    unlike a random number it stays the same when a lost task is run again. The number of ranges is
+    fixed, or adaptive execution would merge those of such a flood, which compresses to next to
+    nothing. Only one count per range is collected.
     """
     ordered = materialize(
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*order, "_range")
+        .repartitionByRange(shuffle_tasks(rows), *order, "_range")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "ordered",

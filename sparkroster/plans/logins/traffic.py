@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions import times
-from sparkroster.functions.numbers import sum_or_zero
-from sparkroster.sources.storage import materialize_measured
+from sparkroster.operators.skew import HotKeys
 from sparkroster.sources.tables import read_table
 
 DAYS_PER_WEEK = 7
 # 2**14 registers give a standard error of 0.8% in a sketch of at most 16 kB.
 SKETCH_BITS = 14
-BUCKETS_PER_BUSY_ACCOUNT = 16
 
 
 def unique_logins(events: DataFrame, *columns: str) -> DataFrame:
@@ -92,20 +90,17 @@ def approx_active_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_busiest_accounts(events: DataFrame, one_in: int) -> DataFrame:
     """The accounts behind at least one in `one_in` of the log's rows, repeats included.
 
-    Counting every account would shuffle most of the log. A first scan counts hash buckets of
-    accounts instead, and a second counts exactly the few accounts whose bucket is busy enough
-    (Fang and others, "Computing iceberg queries efficiently", 1998).
+    A first scan narrows the accounts down to a few candidates, which a second counts exactly.
     """
-    bucket = F.pmod(F.xxhash64("employee_id"), one_in * BUCKETS_PER_BUSY_ACCOUNT).alias("bucket")
-    accounts = events.where(F.isnotnull("employee_id")).select("employee_id", bucket)
-    buckets, counted = materialize_measured(
-        accounts.groupBy("bucket").count(), "buckets", rows=sum_or_zero("count")
+    accounts = events.where(F.isnotnull("employee_id")).select("employee_id")
+    hot_keys = HotKeys.of(accounts, ["employee_id"], one_in)
+    return (
+        hot_keys.mark(accounts)
+        .where(F.isnotnull("hot_shares"))
+        .groupBy("employee_id")
+        .agg(F.count("*").alias("row_estimate"))
+        .where(F.col("row_estimate") * one_in >= hot_keys.total)
     )
-    is_busy = F.col("count") * one_in >= counted["rows"]
-    # At most `one_in` buckets can hold that share of the rows.
-    busy_buckets = F.broadcast(buckets.where(is_busy))
-    counts = accounts.join(busy_buckets, "bucket", "left_semi").groupBy("employee_id").count()
-    return counts.where(is_busy).withColumnRenamed("count", "row_estimate")
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:

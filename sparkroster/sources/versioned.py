@@ -43,7 +43,7 @@ class VersionedTable:
     path: str
     schema: StructType | str
     fold: Fold = keep_all
-    max_deltas: int = 0
+    max_deltas: float = 0
 
     def latest_version(self) -> int | None:
         """The number of the last complete step, or None for a table that was never written."""

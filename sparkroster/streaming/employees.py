@@ -69,7 +69,7 @@ def live_departments(folder: OutputFolder) -> VersionedTable:
 def start_department_statistics(records: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start publishing all departments' statistics after each batch; state is one row for each."""
     statistics = summarize_departments(drop_invalid(records))
-    return [output.merge(live_departments(output.folder), statistics, mode="complete")]
+    return [output.replace(live_departments(output.folder), statistics)]
 
 
 def stream_department_aggregations(
@@ -93,7 +93,7 @@ def live_employees(folder: OutputFolder) -> VersionedTable:
 def start_change_upsert(changes: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start applying valid changes to `live_employees` and appending the others to a table."""
     return [
-        output.merge(live_employees(output.folder), valid_changes(changes)),
+        output.merge(live_employees(output.folder), changes, lambda batch, _: valid_changes(batch)),
         output.append("live_rejected_changes", invalid_changes(changes)),
     ]
 

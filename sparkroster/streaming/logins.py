@@ -1,36 +1,33 @@
 """Streams over the login log.
 
-Sign-ins arrive days late and may be delivered again at any time, and none may be lost or counted
-twice. By default these queries therefore remember every `login_id`, on disk. Where the collector
-delivers in order of `received_at`, give or take a `horizon` such as '7 days', pass that: older ids
-are then forgotten and the state stops growing. How late `login_at` is never matters.
+Sign-ins arrive days late and may be delivered again at any time. None is lost or counted twice:
+each query remembers the ids it has seen, and folds the new sign-ins into a table.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkroster.functions import times
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_salted
 from sparkroster.operators.sessions import as_sessions, merge_sessions
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from sparkroster.sources.versioned import VersionedTable
-from sparkroster.streaming.runtime import MAX_DELTAS, StreamOutput, await_all, state_on_disk
+from sparkroster.streaming.repeats import SeenIds
+from sparkroster.streaming.runtime import MAX_DELTAS, StreamOutput, await_all
 
 LATE_AFTER_SECONDS = times.SECONDS_PER_HOUR
 SESSION_GAP_SECONDS = 30 * times.SECONDS_PER_MINUTE
 
 _HOURLY = "window_start timestamp, office_code string, login_count bigint, late_count bigint"
 _SESSIONS = "employee_id bigint, session_start timestamp, session_end timestamp, login_count bigint"
-_ALERTS = "login_id bigint, employee_id bigint, login_at timestamp, office_code string, reason string"
-
-
-def _first_deliveries(events: DataFrame, horizon: str | None) -> DataFrame:
-    if horizon is None:
-        return events.dropDuplicates(["login_id"])
-    return events.withWatermark("received_at", horizon).dropDuplicates(["login_id", "received_at"])
+_ALERTS = (
+    "login_id bigint, employee_id bigint, login_at timestamp, office_code string, reason string"
+)
 
 
 def hourly_logins(folder: OutputFolder) -> VersionedTable:
@@ -44,19 +41,22 @@ def hourly_logins(folder: OutputFolder) -> VersionedTable:
     return folder.table("hourly_logins", _HOURLY, add_up, MAX_DELTAS)
 
 
-def start_hourly_logins(
-    events: DataFrame, output: StreamOutput, horizon: str | None = None
-) -> list[StreamingQuery]:
+def start_hourly_logins(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start counting sign-ins, and those received late, in the UTC hour in which they happened."""
+    seen = SeenIds.at(output.folder, "hourly_logins_seen", "login_id")
     is_late = F.col("received_at") > times.plus_seconds("login_at", LATE_AFTER_SECONDS)
-    counts = _first_deliveries(events.where(F.isnotnull("login_at")), horizon).select(
-        times.utc_hour_start("login_at").alias("window_start"),
-        "office_code",
-        F.lit(1).alias("login_count"),
-        F.when(is_late, 1).otherwise(0).alias("late_count"),
-    )
-    with state_on_disk(events.sparkSession):
-        return [output.merge(hourly_logins(output.folder), counts)]
+
+    def new_counts(batch: DataFrame, batch_id: int) -> DataFrame:
+        logins = batch.where(F.isnotnull("login_at")).select(
+            "login_id",
+            times.utc_hour_start("login_at").alias("window_start"),
+            "office_code",
+            is_late.cast("bigint").alias("late_count"),
+        )
+        fresh = seen.take_in(batch_id, batch, logins)
+        return fresh.drop("login_id").withColumn("login_count", F.lit(1))
+
+    return [output.merge(hourly_logins(output.folder), events, new_counts)]
 
 
 def stream_hourly_logins(
@@ -64,12 +64,11 @@ def stream_hourly_logins(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Count sign-ins per hour and office from a live log with late and repeated events."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    await_all(start_hourly_logins(events, output, horizon))
+    await_all(start_hourly_logins(events, output))
     return hourly_logins(output.folder).read()
 
 
@@ -82,14 +81,16 @@ def login_sessions(folder: OutputFolder) -> VersionedTable:
     return folder.table("login_sessions", _SESSIONS, join_up, MAX_DELTAS)
 
 
-def start_login_sessions(
-    events: DataFrame, output: StreamOutput, horizon: str | None = None
-) -> list[StreamingQuery]:
+def start_login_sessions(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start merging each employee's timed sign-ins into `login_sessions`."""
-    logins = _first_deliveries(events.dropna(subset=["employee_id", "login_at"]), horizon)
-    sessions = as_sessions(logins, "employee_id", "login_at", "login_count")
-    with state_on_disk(events.sparkSession):
-        return [output.merge(login_sessions(output.folder), sessions)]
+    seen = SeenIds.at(output.folder, "login_sessions_seen", "login_id")
+
+    def new_sessions(batch: DataFrame, batch_id: int) -> DataFrame:
+        logins = batch.select("login_id", "employee_id", "login_at").dropna()
+        fresh = seen.take_in(batch_id, batch, logins)
+        return as_sessions(fresh, "employee_id", "login_at", "login_count")
+
+    return [output.merge(login_sessions(output.folder), events, new_sessions)]
 
 
 def stream_login_sessions(
@@ -97,48 +98,47 @@ def stream_login_sessions(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Group each employee's streamed sign-ins into sessions split by over 30 idle minutes."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    await_all(start_login_sessions(events, output, horizon))
+    await_all(start_login_sessions(events, output))
     return login_sessions(output.folder).read()
 
 
-def flag_suspect_logins(
-    events: DataFrame, employees: DataFrame, horizon: str | None = None
-) -> DataFrame:
-    """Each sign-in by an 'unknown' or 'inactive' employee, once, with that `reason`.
-
-    An id is inactive if a record says so and none says otherwise. The employees are reduced to one
-    stored row per id when this is called, so that batches do not aggregate them again; and repeats
-    are dropped last, so that only alerts take up state.
-    """
-    accounts = materialize(
-        employees.groupBy(F.col("id").alias("employee_id")).agg(
-            F.coalesce(F.bool_or("is_active"), F.lit(True)).alias("may_sign_in")
-        ),
-        "accounts",
+def login_alerts(folder: OutputFolder) -> VersionedTable:
+    """The alerts raised so far. Each batch appends its own, and none is ever rewritten."""
+    return folder.table("login_alerts", _ALERTS, max_deltas=math.inf)
+
+
+def list_accounts(employees: DataFrame) -> DataFrame:
+    """Each `employee_id`, which `may_sign_in` unless all its records that tell are inactive."""
+    return employees.groupBy(F.col("id").alias("employee_id")).agg(
+        F.coalesce(F.bool_or("is_active"), F.lit(True)).alias("may_sign_in")
     )
+
+
+def flag_suspect_logins(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The sign-ins by an 'unknown' or 'inactive' employee, with that `reason`."""
     reason = F.when(F.isnull("may_sign_in"), "unknown").when(~F.col("may_sign_in"), "inactive")
-    suspects = (
-        join_on(events.where(F.isnotnull("employee_id")), accounts, ["employee_id"], "left")
-        .withColumn("reason", reason)
+    return (
+        join_salted(events.where(F.isnotnull("employee_id")), accounts, ["employee_id"], "left")
+        .select("login_id", "employee_id", "login_at", "office_code", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
-    return _first_deliveries(suspects, horizon).select(
-        "login_id", "employee_id", "login_at", "office_code", "reason"
-    )
 
 
 def start_login_alerts(
-    events: DataFrame, employees: DataFrame, output: StreamOutput, horizon: str | None = None
+    events: DataFrame, employees: DataFrame, output: StreamOutput
 ) -> list[StreamingQuery]:
-    """Start appending the suspect sign-ins to `login_alerts`."""
-    alerts = flag_suspect_logins(events, employees, horizon)
-    with state_on_disk(events.sparkSession):
-        return [output.append("login_alerts", alerts)]
+    """Start appending the suspect sign-ins to `login_alerts`; `employees` is read once, now."""
+    seen = SeenIds.at(output.folder, "login_alerts_seen", "login_id")
+    accounts = materialize(list_accounts(employees), "accounts")
+
+    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        return seen.take_in(batch_id, batch, flag_suspect_logins(batch, accounts))
+
+    return [output.merge(login_alerts(output.folder), events, new_alerts)]
 
 
 def stream_inactive_login_alerts(
@@ -146,11 +146,9 @@ def stream_inactive_login_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Raise an alert for every streamed sign-in by an inactive or unknown employee."""
     output = StreamOutput.at(spark, output_dir)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
-    employees = read_table(spark, data_dir, "employees")
-    await_all(start_login_alerts(events, employees, output, horizon))
-    return output.folder.read("login_alerts", _ALERTS)
+    await_all(start_login_alerts(events, read_table(spark, data_dir, "employees"), output))
+    return login_alerts(output.folder).read()

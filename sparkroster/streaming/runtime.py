@@ -1,7 +1,6 @@
 """Starting and awaiting streaming queries whose output is written exactly once."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +14,6 @@ from sparkroster.sources.versioned import VersionedTable
 MAX_DELTAS = 20
 POLL_SECONDS = 1
 
-# For state that grows with the data: it lives on the executors' disks instead of their heaps.
-DISK_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -48,15 +38,23 @@ class StreamOutput:
         writer = rows.writeStream.format("parquet").option("path", self.folder.path_of(name))
         return self._start(writer, child_path(self.folder.path, "checkpoints", name))
 
-    def merge(self, table: VersionedTable, rows: DataFrame, mode: str = "append") -> StreamingQuery:
-        """Fold each batch into `table`; in 'complete' mode a batch replaces the table.
+    def merge(
+        self, table: VersionedTable, rows: DataFrame, prepare: Callable[[DataFrame, int], DataFrame]
+    ) -> StreamingQuery:
+        """Fold into `table` what `prepare` makes of each batch and its number.
 
-        The batch's number is the table version that it writes, so a replay overwrites its own
+        That number is the table version that the batch writes, so a replay overwrites its own
         first attempt and nothing else.
         """
-        store = table.replace if mode == "complete" else table.merge
-        writer = rows.writeStream.outputMode(mode).foreachBatch(
-            lambda batch, batch_id: store(batch_id, batch)
+        writer = rows.writeStream.foreachBatch(
+            lambda batch, batch_id: table.merge(batch_id, prepare(batch, batch_id))
+        )
+        return self._start(writer, child_path(table.path, "checkpoint"))
+
+    def replace(self, table: VersionedTable, aggregate: DataFrame) -> StreamingQuery:
+        """Make the whole `aggregate` the next version of `table` after each batch."""
+        writer = aggregate.writeStream.outputMode("complete").foreachBatch(
+            lambda batch, batch_id: table.replace(batch_id, batch)
         )
         return self._start(writer, child_path(table.path, "checkpoint"))
 
@@ -65,19 +63,6 @@ class StreamOutput:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside a RocksDB state store, unless the session has chosen one."""
-    unset = [key for key in DISK_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, DISK_STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended; if one fails, stop the others and raise its error."""
     try:

@@ -3,10 +3,11 @@
 import pytest
 
 from sparkroster.catalog import plain_sql
-from sparkroster.sources.tables import stream_table
+from sparkroster.sources.outputs import OutputFolder
+from sparkroster.sources.storage import small_frame
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming import employees, logins
-from sparkroster.streaming.runtime import DISK_STATE_SETTINGS, StreamOutput, await_all
+from sparkroster.streaming.repeats import SeenIds
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import add_file, at, login
@@ -60,19 +61,15 @@ def test_a_late_login_joins_two_sessions(spark, tmp_path):
 
     assert sessions_after(login(1, 7, minute=0), login(2, 7, minute=60)).count() == 2
     assert_rows(sessions_after(login(3, 7, minute=30)), [(7, at(), at(hours=1), 3)])
-    assert all(spark.conf.get(key, None) is None for key in DISK_STATE_SETTINGS)
 
 
-def test_a_horizon_forgets_old_ids_without_changing_the_counts(spark, tmp_path):
-    first = login(1, 7, minute=0)
-    days_late = login(2, 7, minute=5, received_at=at(days=6))
-    output = StreamOutput.at(spark, str(tmp_path / "output"))
-    progress = []
-    for arrival in ([first], [days_late], [first, days_late]):
-        add_file(tmp_path, "login_events", arrival)
-        events = stream_table(spark, str(tmp_path), "login_events")
-        [query] = logins.start_hourly_logins(events, output, horizon="1 day")
-        await_all([query])
-        progress += query.recentProgress
-    assert_rows(logins.hourly_logins(output.folder).read(), [(at(), "NYC", 2, 1)])
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in progress) == 1
+def test_ids_are_recognized_across_batches_at_every_bit_position(spark, tmp_path):
+    seen = SeenIds.at(OutputFolder(spark, str(tmp_path)), "seen", "id")
+    ids = [*range(-70, 130), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]
+    delivered = set()
+    for batch_id, arrivals in enumerate([ids[::3] * 2, [], ids[::2], ids]):
+        batch = small_frame(spark, [(id,) for id in arrivals], "id bigint")
+        new_ids = set(arrivals) - delivered
+        assert_rows(seen.take_in(batch_id, batch, batch), [(id,) for id in new_ids])
+        delivered |= new_ids
+    assert seen.table.read().count() == 9

@@ -1,8 +1,9 @@
 """Joins match null keys, and stay balanced when one key dominates."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from sparkroster.operators.joins import join_on, join_summary
+from sparkroster.operators.joins import join_on, join_salted, join_summary
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows
 from tests.support.plans import executed_plan_of, plan_of
@@ -27,6 +28,24 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
     assert "skew=true" in executed_plan_of(shares)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_the_result(shuffling_spark, how):
+    keys = [7] * 100 + [None] * 60 + [1000] * 60 + list(range(80))
+    rows = small_frame(shuffling_spark, [(key,) for key in keys], "key bigint").repartition(5)
+    found = [(key, 1) for key in (None, 7, 7, *range(40))]
+    lookup = small_frame(shuffling_spark, found, "key int, found int")
+    assert_rows(join_salted(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how))
+
+
+def test_salting_spreads_a_flood_of_equal_rows(shuffling_spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
+    rows = shuffling_spark.range(10_000, numPartitions=24).select(key)
+    joined = join_salted(rows, rows.distinct(), ["key"])
+    task_sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 10_000
+    assert max(task_sizes) < 6000
+
+
 def test_a_summary_is_broadcast_only_below_the_threshold(spark, shuffling_spark):
     def plan(session):
         rows = session.range(100).withColumn("key", F.col("id") % 3)
