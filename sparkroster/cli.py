@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from sparkroster.catalog import Job, all_jobs
 from sparkroster.plans.batch.generate import run_on_generated, store_generated
 from sparkroster.plans.batch.run import count_datasets, run_batch
+from sparkroster.rules import DEFAULT_RULES, Rules, load_rules
 from sparkroster.session import build_session
 from sparkroster.sources.generator import DEFAULT_SEED, DEFAULT_SIZE
 from sparkroster.sources.outputs import FORMAT_OPTIONS, OutputFolder, publish
@@ -28,6 +29,7 @@ _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    Rules: {"type": load_rules, "help": "TOML file that overrides limits and labels"},
 }
 
 
@@ -50,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--output", required=True, help="folder for the datasets and the journal")
     batch.add_argument("--format", dest="file_format", choices=FORMAT_OPTIONS, default="parquet")
     batch.add_argument("--with-rankings", action="store_true", help="also write the salary ranks")
+    batch.add_argument("--rules", default=DEFAULT_RULES, **_OPTION_KINDS[Rules])
 
     for name, function in (("generate", _generate), ("generate-and-run", _generate_and_run)):
         generate = _add_command(commands, name, function)
@@ -83,21 +86,15 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the NAME.parquet tables")
     parser.add_argument("--output", help="folder to write to (default: working storage)")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if name != "output_dir" and parameter.annotation in _OPTION_KINDS:
-            parser.add_argument(
-                "--" + name.replace("_", "-"),
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTION_KINDS[parameter.annotation],
-            )
+        if name != "output_dir":
+            kind = {"help": "default: %(default)s", **_OPTION_KINDS[parameter.annotation]}
+            parser.add_argument("--" + name.replace("_", "-"), default=parameter.default, **kind)
 
 
-def _batch(
-    spark: SparkSession, input_path: str, output: str, file_format: str, with_rankings: bool
-) -> None:
+def _batch(spark: SparkSession, input_path: str, output: str, file_format: str, **options) -> None:
     """Clean employee records and write the result datasets and the run journal."""
     folder = OutputFolder(spark, output, file_format)
-    for name in run_batch(input_path, folder, with_rankings=with_rankings):
+    for name in run_batch(input_path, folder, **options):
         print(folder.path_of(name))
 
 

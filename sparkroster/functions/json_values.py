@@ -4,35 +4,43 @@
 keeps the JSON type of each value, so that `5`, `5.0` and `"5"` can be told apart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one well-formed JSON value, else null.
+def parse_sealed(text: Column | str) -> Column:
+    """The variant of the JSON array of a text and that text's hash, for `object_members`.
 
-    The parser stops after the first value and ignores what follows it. The text is therefore
-    parsed as the head of an array that ends with the text's own hash: the hash is the second
-    element only if nothing stood between the two.
+    The parser stops after the first value and ignores whatever follows it. In this array the hash
+    is the second element only if the text was exactly one value.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    is_whole = F.try_variant_get(wrapped, "$[1]", "bigint") == seal
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def object_members(sealed: Column | str, text: Column | str, names: Sequence[str]) -> Column:
+    """A struct of the named members as variants; null unless the text is one whole JSON object."""
+    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", f"struct<{fields}>"))
+
+
+def json_member(value: Column | str, name: str) -> Column:
+    """The member of exactly this name if the variant is an object that has one, else null."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
 
 
-def json_string(document: Column | str, path: str) -> Column:
-    """The value at `path` if it is a JSON string, else null."""
-    return _typed_value(document, path, "STRING")
+def json_string(value: Column) -> Column:
+    """The variant's value if it is a JSON string, else null."""
+    return _typed_value(value, "STRING")
 
 
-def json_integer(document: Column | str, path: str) -> Column:
-    """The value at `path` if it is a JSON integer within 64 bits, else null."""
-    return _typed_value(document, path, "BIGINT")
+def json_integer(value: Column) -> Column:
+    """The variant's value if it is a JSON integer within 64 bits, else null."""
+    return _typed_value(value, "BIGINT")
 
 
-def _typed_value(document: Column | str, path: str, sql_type: str) -> Column:
-    value = F.try_variant_get(document, path, "variant")
+def _typed_value(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))

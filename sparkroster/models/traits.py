@@ -24,7 +24,7 @@ _PRIOR = "prior"
 
 
 def is_holdout() -> Column:
-    """Whether the id belongs to the fifth of the employees that models are judged on."""
+    """Whether the id belongs to the fifth of the employees that models are tested on."""
     return F.col("id") % HOLDOUT_MODULUS == 0
 
 
@@ -39,7 +39,9 @@ def stepped_trait(name: str, value: Column | str, step: int) -> Column:
     return trait(name, multiple.try_cast("int"))
 
 
-def fit_weights(examples: DataFrame, learner: Estimator, prior_labels: Sequence[float]) -> DataFrame:
+def fit_weights(
+    examples: DataFrame, learner: Estimator, prior_labels: Sequence[float]
+) -> DataFrame:
     """Fit a linear `learner` to rows of `traits`, a `label` and the number of such `records`.
 
     A few examples with a trait of their own are added per prior label. Next to real data they weigh

@@ -32,7 +32,7 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     Adds that `root` and the `depth` below it. Both are null if the walk runs into a ring.
 
     Each pass makes every unfinished walk jump along the walks that start where it ends. The
-    shortest of those that can finish always does, so once a pass finishes none, only rings are left.
+    shortest of those that can finish always does, so once a pass finishes none, only rings remain.
     """
     is_open = ~F.col("is_done")
     walks = materialize(

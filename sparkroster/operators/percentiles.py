@@ -26,9 +26,10 @@ def exact_percentiles(
     banded = rows.select(*group, value, magnitude_band(value).alias(_BAND))
     ends = {percent: _neighbouring_positions(percent) for percent in percents}
 
-    bands = _with_spans(banded.groupBy(*group, _BAND).agg(F.count("*").alias("_rows")), group, _BAND)
+    bands = banded.groupBy(*group, _BAND).agg(F.count("*").alias("_rows"))
     wanted_bands = (
-        bands.withColumn("group_size", F.sum("_rows").over(Window.partitionBy(*group)))
+        _with_spans(bands, group, _BAND)
+        .withColumn("group_size", F.sum("_rows").over(Window.partitionBy(*group)))
         .where(F.greatest(*(_covers(position) for pair in ends.values() for position in pair)))
         .select(*group, _BAND, "group_size", F.col("_start").alias("_band_start"))
     )

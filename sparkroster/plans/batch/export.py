@@ -23,9 +23,9 @@ def export_records(
     """
     spark = records.sparkSession
     path = OutputFolder.at(spark, output_dir).path
+    folders = [OutputFolder(spark, path, file_format) for file_format in formats]
     writes = {
-        file_format: partial(OutputFolder(spark, path, file_format).write, "clean_employees", records)
-        for file_format in formats
+        folder.file_format: partial(folder.write, "clean_employees", records) for folder in folders
     }
     return run_together(spark, writes)
 

@@ -42,6 +42,6 @@ def employee_history(
 ) -> DataFrame:
     """Publish every version of every changed record with the period in which it held."""
     history = build_history(read_table(spark, data_dir, "employee_changes"))
-    return publish(history, "employee_history", output_dir).select(
-        "change_id", "id", "version_no", "salary", department(), "valid_from", "valid_to", "is_current"
-    )
+    stored = publish(history, "employee_history", output_dir)
+    period = ("valid_from", "valid_to", "is_current")
+    return stored.select("change_id", "id", "version_no", "salary", department(), *period)

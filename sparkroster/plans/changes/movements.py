@@ -30,7 +30,8 @@ def list_transitions(records: DataFrame, changes: DataFrame) -> DataFrame:
     Either struct is null where the id had no record at that point.
     """
     after = F.when(is_upsert(), F.struct(department(), "salary")).alias("after")
-    steps = materialize(valid_changes(changes).select("id", *CHANGE_ORDER, after).distinct(), "steps")
+    delivered = valid_changes(changes).select("id", *CHANGE_ORDER, after)
+    steps = materialize(delivered.distinct(), "steps")
     openings = opening_terms(join_on(records, steps.select("id").distinct(), ["id"], "left_semi"))
     timeline = [openings.select("id", F.struct("department", "salary").alias("after")), steps]
     return (
@@ -107,7 +108,8 @@ def track_headcount(records: DataFrame, changes: DataFrame) -> DataFrame:
     """
 
     def movement(side: str, other_side: str, alone: str, transfer: str) -> Column:
-        kind = F.when(_is_transfer(), transfer).when(F.isnotnull(side) & F.isnull(other_side), alone)
+        is_alone = F.isnotnull(side) & F.isnull(other_side)
+        kind = F.when(_is_transfer(), transfer).when(is_alone, alone)
         return F.struct(F.col(f"{side}.department"), kind.alias("kind"))
 
     both_ends = F.array(

@@ -1,6 +1,6 @@
 """Where the flat export and the nested records disagree."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
@@ -57,19 +57,16 @@ def _ids_with_unmatched_versions(rows: DataFrame) -> DataFrame:
 
 def _name_differing_columns(rows: DataFrame) -> DataFrame:
     """One row per id that has a value on one side only, naming the columns of such values."""
-
-    def label_if_differing(name: str) -> Column:
-        return F.when(F.bool_or(F.col("compared") == name), name)
-
     key = ["id", *_ROW_COUNTS]
     compared = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in COMPARED_COLUMNS))
     is_one_sided = F.min("in_extract") == F.max("in_extract")
+    differing = [F.when(F.bool_or(F.col("compared") == name), name) for name in COMPARED_COLUMNS]
     return (
         rows.groupingSets([[*key, name] for name in COMPARED_COLUMNS], *key, *COMPARED_COLUMNS)
         .agg(compared.alias("compared"), is_one_sided.alias("is_one_sided"))
         .where("is_one_sided")
         .groupBy(*key)
-        .agg(F.concat_ws(",", *map(label_if_differing, COMPARED_COLUMNS)).alias("differing_columns"))
+        .agg(F.concat_ws(",", *differing).alias("differing_columns"))
     )
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkroster.functions.json_values import json_integer, json_string, parse_document
+from sparkroster.functions.json_values import (
+    json_integer,
+    json_member,
+    json_string,
+    object_members,
+    parse_sealed,
+)
 from sparkroster.functions.text import parse_utc_time
 from sparkroster.sources.journal import SUCCESS
 from sparkroster.sources.outputs import OutputFolder
@@ -18,19 +24,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An entry is one well-formed JSON object with a textual operation and status and a real
     timestamp. Repeated lines are left in, so that callers can drop them after narrowing the rows.
     """
-    fields = {
-        "logged_at": parse_utc_time(json_string("_document", "$.timestamp")),
-        "operation": json_string("_document", "$.operation"),
-        "status": json_string("_document", "$.status"),
-        "details": F.try_variant_get("_document", "$.details", "variant"),
-    }
+    texts = ("timestamp", "operation", "status")
+    fields = ("logged_at", "operation", "status", "details")
     is_entry = F.isnotnull("logged_at") & F.isnotnull("operation") & F.isnotnull("status")
-    # Filters are not pushed through a generator, so later conditions do not parse the text again.
-    parsed_once = F.inline(F.array(F.struct(*fields)))
+    # Each step is a column of its own, and filters are not pushed through the closing generator,
+    # so a line is parsed once however often its fields are used.
     return (
-        lines.withColumn("_document", parse_document(F.col("line_text")))
-        .withColumns(fields)
-        .select(*lines.columns, parsed_once)
+        lines.withColumn("_sealed", parse_sealed("line_text"))
+        .withColumn("_members", object_members("_sealed", "line_text", [*texts, "details"]))
+        .withColumns({name: json_string(F.col("_members")[name]) for name in texts})
+        .withColumn("logged_at", parse_utc_time(F.col("timestamp")))
+        .withColumn("details", F.col("_members.details"))
+        .select(*lines.columns, F.inline(F.array(F.struct(*fields))))
         .withColumn("is_entry", is_entry)
         .withColumns({name: F.when(F.col("is_entry"), F.col(name)) for name in fields})
     )
@@ -38,7 +43,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def detail_count(name: str) -> Column:
     """The entry's detail of this name if it is a JSON integer, else null."""
-    return json_integer("details", f"$.{name}").alias(name)
+    return json_integer(json_member("details", name)).alias(name)
+
+
+def error_text() -> Column:
+    """The entry's error if its details hold one as a JSON string, else null."""
+    return json_string(json_member("details", "error")).alias("error_text")
 
 
 def is_success_of(operation: str) -> Column:
@@ -55,7 +65,7 @@ def type_journal(lines: DataFrame) -> DataFrame:
         "operation",
         "status",
         detail_count("records"),
-        json_string("details", "$.error").alias("error_text"),
+        error_text(),
         F.to_json("details").alias("details"),
         F.when(~F.col("is_entry"), F.col("line_text")).alias("line_text"),
         "is_entry",

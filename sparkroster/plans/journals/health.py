@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkroster.functions.json_values import json_string
 from sparkroster.functions.numbers import array_median
 from sparkroster.functions.times import MICROS_PER_SECOND
 from sparkroster.operators.sequences import BlockedWindow
-from sparkroster.plans.journals.entries import LINE_KEY, detail_count, is_success_of, parse_lines
+from sparkroster.plans.journals.entries import (
+    LINE_KEY,
+    detail_count,
+    error_text,
+    is_success_of,
+    parse_lines,
+)
 from sparkroster.sources.journal import FAILED, Step
 from sparkroster.sources.tables import read_table
 
@@ -52,7 +57,7 @@ def group_errors(lines: DataFrame) -> DataFrame:
 
     The closing entry of a failed run only repeats its step's error, and is left out.
     """
-    pattern = F.regexp_replace(json_string("details", "$.error"), "[0-9]+", "#")
+    pattern = F.regexp_replace(error_text(), "[0-9]+", "#")
     return (
         parse_lines(lines)
         .where((F.col("status") == FAILED) & (F.col("operation") != Step.WHOLE_RUN))
@@ -73,14 +78,15 @@ def journal_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_errors(read_table(spark, data_dir, "journal_lines"))
 
 
-def detect_quality_drift(lines: DataFrame, recent_runs: int = 7, factor: float = 2.0) -> DataFrame:
+def detect_quality_drift(lines: DataFrame, recent_runs: int, factor: float) -> DataFrame:
     """Each quality check's share of removed records, beside the median of its feed's recent ones.
 
     `is_drift` marks a share more than `factor` times that median.
     """
 
     def recent(window: WindowSpec) -> dict[str, Column]:
-        return {"recent": F.collect_list("removed_share").over(window.rowsBetween(-recent_runs, -1))}
+        preceding = window.rowsBetween(-recent_runs, -1)
+        return {"recent": F.collect_list("removed_share").over(preceding)}
 
     original, removed = detail_count("original_count"), detail_count("removed_count")
     checks = (
@@ -99,6 +105,8 @@ def detect_quality_drift(lines: DataFrame, recent_runs: int = 7, factor: float =
     )
 
 
-def journal_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_quality_drift(
+    spark: SparkSession, data_dir: str, recent_runs: int = 7, factor: float = 2.0
+) -> DataFrame:
     """Flag runs that dropped far more records than the recent runs of the same feed."""
-    return detect_quality_drift(read_table(spark, data_dir, "journal_lines"))
+    return detect_quality_drift(read_table(spark, data_dir, "journal_lines"), recent_runs, factor)

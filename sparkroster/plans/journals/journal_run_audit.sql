@@ -1,5 +1,6 @@
 WITH firsts AS (
-    SELECT run_id, operation, min(line_no) AS line_no FROM entries WHERE status = 'success' GROUP BY ALL
+    SELECT run_id, operation, min(line_no) AS line_no
+    FROM entries WHERE status = 'success' GROUP BY ALL
 ),
 counts AS (
     SELECT run_id, map(list(operation || '.' || detail), list(amount::HUGEINT)) AS count_of

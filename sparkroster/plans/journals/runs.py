@@ -42,7 +42,10 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_entry")).alias("bad_line_count"),
             outcome.alias("outcome"),
             at_first("operation", has_failed).alias("failed_operation"),
-            *(at_first(name, is_success_of(step)).alias(name) for name, step in RECORD_COUNTS.items()),
+            *(
+                at_first(name, is_success_of(step)).alias(name)
+                for name, step in RECORD_COUNTS.items()
+            ),
         )
     )
 
@@ -55,8 +58,9 @@ def audit_runs(lines: DataFrame) -> DataFrame:
     unexplained = (
         F.abs(read - original) + F.abs(original - cleaned - removed) + F.abs(flattened - cleaned)
     )
+    counts_agree = (unexplained == 0).alias("counts_agree")
     return summarize_runs(lines).select(
-        "run_id", "entry_count", "bad_line_count", "outcome", (unexplained == 0).alias("counts_agree")
+        "run_id", "entry_count", "bad_line_count", "outcome", counts_agree
     )
 
 

@@ -43,7 +43,7 @@ def approx_salary_percentiles(
     )
 
 
-def find_pay_outliers(records: DataFrame, tolerance: float = 0.25, min_peers: int = 5) -> DataFrame:
+def find_pay_outliers(records: DataFrame, tolerance: float, min_peers: int) -> DataFrame:
     """The records paid more than `tolerance` above or below their peers' median.
 
     Peers share the department and the level text. Groups smaller than `min_peers`, or whose median
@@ -69,6 +69,8 @@ def find_pay_outliers(records: DataFrame, tolerance: float = 0.25, min_peers: in
     )
 
 
-def peer_pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_pay_outliers(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.25, min_peers: int = 5
+) -> DataFrame:
     """Find employees paid far above or below their peers of the same department and level."""
-    return find_pay_outliers(read_clean_employees(spark, data_dir))
+    return find_pay_outliers(read_clean_employees(spark, data_dir), tolerance, min_peers)

@@ -8,7 +8,8 @@ ids AS (
     UNION ALL SELECT 'mentor_links.mentor_id', mentor_id FROM mentor_links
 ),
 missing AS (
-    SELECT source_field, office_code AS missing_value FROM codes ANTI JOIN offices USING (office_code)
+    SELECT source_field, office_code AS missing_value
+    FROM codes ANTI JOIN offices USING (office_code)
     UNION ALL SELECT source_field, id::VARCHAR FROM ids ANTI JOIN employees USING (id)
 )
 SELECT source_field, missing_value, count(*) AS row_count

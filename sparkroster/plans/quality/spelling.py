@@ -1,6 +1,6 @@
 """Labels that differ only in how they were typed. Every other job counts them as different."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department, location
@@ -11,15 +11,16 @@ from sparkroster.sources.tables import read_table
 
 def count_spellings(records: DataFrame) -> DataFrame:
     """How often each `spelling` of a department, location, city or skill occurs."""
-
-    def labelled(field_name: str, spelling: Column) -> Column:
-        return F.struct(F.lit(field_name).alias("field_name"), spelling.alias("spelling"))
-
-    single = {"department": department(), "location": location(), "city": F.col("address.city")}
-    skills = records.select(F.lit("skill").alias("field_name"), F.explode("skills").alias("spelling"))
+    labels = {
+        "department": F.array(department()),
+        "location": F.array(location()),
+        "city": F.array("address.city"),
+        "skill": F.col("skills"),
+    }
     return (
-        records.select(F.inline(F.array(*(labelled(*field) for field in single.items()))))
-        .unionByName(skills)
+        records.select(*(spellings.alias(name) for name, spellings in labels.items()))
+        .unpivot([], list(labels), "field_name", "spellings")
+        .select("field_name", F.explode("spellings").alias("spelling"))
         .where(F.isnotnull("spelling"))
         .groupBy("field_name", "spelling")
         .agg(F.count("*").alias("spelling_count"))
@@ -35,8 +36,9 @@ def find_variants(records: DataFrame) -> DataFrame:
     spellings = materialize(count_spellings(records), "spellings").withColumn(
         "_label", F.collate(F.trim("spelling"), "UNICODE_CI")
     )
+    commonest_first = F.struct(-F.col("spelling_count"), "spelling")
     usual = spellings.groupBy(*label).agg(
-        F.min_by("spelling", F.struct(-F.col("spelling_count"), "spelling")).alias("usual_spelling"),
+        F.min_by("spelling", commonest_first).alias("usual_spelling"),
         F.max("spelling_count").alias("usual_count"),
     )
     compared = join_on(spellings, usual, label).drop("_label")

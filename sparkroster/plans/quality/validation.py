@@ -12,7 +12,6 @@ from sparkroster.operators.records import drop_invalid, only_invalid
 from sparkroster.rules import CRITICAL_COLUMNS, EXPECTED_RANGES, LEVEL_RANGE
 from sparkroster.sources.journal import RunJournal, Step
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import small_frame
 from sparkroster.sources.tables import read_table
 
 _ZIP_CODE = r"\A[0-9]{5}\z"
@@ -48,13 +47,14 @@ def measure_quality(records: DataFrame) -> DataFrame:
 def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report and journal how many raw records fail the critical checks."""
-    folder = OutputFolder.at(spark, output_dir).path
-    with RunJournal(spark, folder, feed=data_dir) as journal, journal.step(Step.QUALITY) as details:
+    """Publish and journal how many raw records fail the critical checks."""
+    output = OutputFolder.at(spark, output_dir)
+    journal = RunJournal(spark, output.path, feed=data_dir)
+    with journal, journal.step(Step.QUALITY) as details:
         report = measure_quality(read_table(spark, data_dir, "employees"))
-        [figures] = report.collect()
-        details.update(quality_details(figures))
-    return small_frame(spark, [figures], report.schema)
+        stored = output.write("data_quality_report", report)
+        details.update(quality_details(stored.first()))
+    return stored
 
 
 def validate_and_quarantine(

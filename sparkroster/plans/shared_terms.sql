@@ -39,7 +39,8 @@ merged AS (
 openings AS (
     SELECT id, department, salary FROM clean
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY
-        last_login DESC NULLS LAST, salary DESC, age DESC, name DESC, department DESC NULLS LAST) = 1
+        last_login DESC NULLS LAST, salary DESC, age DESC, name DESC, department DESC NULLS LAST
+    ) = 1
 ),
 transitions AS (
     SELECT *, make_timestamp(epoch_us(changed_at))::DATE AS change_date,

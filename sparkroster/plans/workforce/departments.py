@@ -90,6 +90,8 @@ def cross_age_with_salary(records: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return with_department(records).groupBy("department", age_group).agg(*cells)
 
 
-def age_salary_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_salary_crosstab(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Cross age groups with salary categories in each department."""
-    return cross_age_with_salary(read_clean_employees(spark, data_dir))
+    return cross_age_with_salary(read_clean_employees(spark, data_dir), rules)

@@ -1,6 +1,9 @@
 """Business rules: the limits and labels that the jobs apply to employee records."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, is_dataclass, replace
+from pathlib import Path
+from typing import Any
 
 # A record that lacks one of these cannot be used by any analysis.
 CRITICAL_COLUMNS = ("id", "name", "age", "salary")
@@ -62,3 +65,15 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+
+def load_rules(path: str | Path) -> Rules:
+    """The default rules, overridden by a local TOML file whose keys are named like the fields."""
+    return _overridden(DEFAULT_RULES, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _overridden(default: Any, value: Any) -> Any:
+    if not is_dataclass(default):
+        return tuple(value) if isinstance(value, list) else value
+    fields = {name: _overridden(getattr(default, name, None), new) for name, new in value.items()}
+    return replace(default, **fields)

@@ -98,7 +98,7 @@ class OutputFolder:
         return run_together(self.spark, writes)
 
     def table(
-        self, name: str, schema: StructType | str, fold: Fold = keep_all, max_deltas: float = 0
+        self, name: str, schema: StructType | str, fold: Fold = keep_all, max_deltas: int | None = 0
     ) -> VersionedTable:
         """The folder's versioned table of this name, which need not exist yet."""
         return VersionedTable(self.spark, child_path(self.path, name), schema, fold, max_deltas)

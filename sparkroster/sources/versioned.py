@@ -36,14 +36,15 @@ class VersionedTable:
 
     `fold` reduces any mix of stored and new rows to the table's rows, for example by keeping the
     latest row per key. Up to `max_deltas` merges in a row store only their own rows, so that their
-    cost follows the batch and not the table; the next one writes a folded snapshot.
+    cost follows the batch and not the table; the next one writes a folded snapshot. With None
+    the table is only ever appended to.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     fold: Fold = keep_all
-    max_deltas: float = 0
+    max_deltas: int | None = 0
 
     def latest_version(self) -> int | None:
         """The number of the last complete step, or None for a table that was never written."""
@@ -67,7 +68,7 @@ class VersionedTable:
     def merge(self, version: int, rows: DataFrame) -> None:
         """Fold `rows` into the table as step `version`."""
         parts = self._live_parts(before=version)
-        if 0 < len(parts) <= self.max_deltas:
+        if parts and (self.max_deltas is None or len(parts) <= self.max_deltas):
             self._write("delta", version, self.fold(rows))
         else:
             self.replace(version, self.fold(self._scan(parts).unionByName(rows) if parts else rows))

@@ -2,5 +2,6 @@
 
 Each `start_` function takes a streaming DataFrame and an output folder, which also holds the
 query's checkpoint: starting it again on the same folder resumes where it stopped. Each `stream_`
-job works off the files that have arrived, stops, and returns the resulting table.
+job works off the files that have arrived, stops, and returns the resulting table; given an
+`interval` such as '1 minute' it keeps running until it is stopped.
 """

@@ -47,11 +47,13 @@ def stream_employee_intake(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Validate and enrich employee records as their files arrive."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     records = stream_table(spark, data_dir, "employees", files_per_batch)
-    await_all(start_intake(records, output))
+    await_all(start_intake(records, output, rules))
     stored = union_all(
         output.folder.read(f"intake_{name}", rows.schema).withColumn(
             "accepted", F.lit(name == "accepted")
@@ -77,9 +79,10 @@ def stream_department_aggregations(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the department statistics current while employee records stream in."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     records = stream_table(spark, data_dir, "employees", files_per_batch)
     await_all(start_department_statistics(records, output))
     return live_departments(output.folder).read()
@@ -103,9 +106,10 @@ def stream_change_upsert(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Maintain the current employee records from a stream of late and repeated changes."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     changes = stream_table(spark, data_dir, "employee_changes", files_per_batch)
     await_all(start_change_upsert(changes, output))
     return current_records(live_employees(output.folder).read()).select(

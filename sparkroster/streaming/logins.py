@@ -4,8 +4,6 @@ Sign-ins arrive days late and may be delivered again at any time. None is lost o
 each query remembers the ids it has seen, and folds the new sign-ins into a table.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,9 +62,10 @@ def stream_hourly_logins(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Count sign-ins per hour and office from a live log with late and repeated events."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
     await_all(start_hourly_logins(events, output))
     return hourly_logins(output.folder).read()
@@ -98,9 +97,10 @@ def stream_login_sessions(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Group each employee's streamed sign-ins into sessions split by over 30 idle minutes."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
     await_all(start_login_sessions(events, output))
     return login_sessions(output.folder).read()
@@ -108,7 +108,7 @@ def stream_login_sessions(
 
 def login_alerts(folder: OutputFolder) -> VersionedTable:
     """The alerts raised so far. Each batch appends its own, and none is ever rewritten."""
-    return folder.table("login_alerts", _ALERTS, max_deltas=math.inf)
+    return folder.table("login_alerts", _ALERTS, max_deltas=None)
 
 
 def list_accounts(employees: DataFrame) -> DataFrame:
@@ -146,9 +146,10 @@ def stream_inactive_login_alerts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert for every streamed sign-in by an inactive or unknown employee."""
-    output = StreamOutput.at(spark, output_dir)
+    output = StreamOutput.at(spark, output_dir, interval)
     events = stream_table(spark, data_dir, "login_events", files_per_batch)
     await_all(start_login_alerts(events, read_table(spark, data_dir, "employees"), output))
     return login_alerts(output.folder).read()

@@ -19,7 +19,7 @@ _BITS_PER_BLOCK = 6
 
 @dataclass(frozen=True)
 class SeenIds:
-    """The values of an integer column that a stream has delivered. Rows that share one are equal."""
+    """The integer ids that a stream has delivered. Rows that share an id must be equal."""
 
     table: VersionedTable
     id_column: str
@@ -35,9 +35,11 @@ class SeenIds:
         `rows` is what the caller has made of the batch, row by row. A replay gives the same result.
         """
         block, bit = self._block(), self._bit()
-        first, last = batch.agg(F.min(block), F.max(block)).first()
-        earlier = self.table.read_unfolded(before=batch_id).where(F.col("block").between(first, last))
         self.table.merge(batch_id, batch.select(block.alias("block"), bit.alias("mask")))
+        if batch_id == 0:
+            return rows.distinct()
+        is_nearby = F.col("block").between(*batch.agg(F.min(block), F.max(block)).first())
+        earlier = self.table.read_unfolded(before=batch_id).where(is_nearby)
         return (
             rows.distinct()
             .join(_unite(earlier), block == F.col("block"), "left")

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,18 @@ def test_the_journal_has_one_line_per_step_and_passes_the_audit(spark, finished)
     assert_rows(audit, [(9, 0, "complete", True)])
 
 
+def test_the_only_action_beside_the_writes_finds_the_seniors(spark, sample_dir, tmp_path):
+    frame_class = type(spark.range(1))
+
+    def spy_on(action):
+        original = getattr(frame_class, action)
+        return patch.object(frame_class, action, autospec=True, side_effect=original)
+
+    with spy_on("count") as count, spy_on("collect") as collect:
+        run_batch(table_path(sample_dir, "employees"), OutputFolder(spark, str(tmp_path)))
+    assert (count.call_count, collect.call_count) == (0, 1)
+
+
 def test_a_failed_run_is_journalled_with_its_error(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path))
     with pytest.raises(AnalysisException):
@@ -118,17 +131,17 @@ def test_the_batch_accepts_every_generated_record(spark, sample_dir):
 
 
 def test_lineage_accounts_for_every_row_of_every_file(spark, tmp_path):
-    add_file(tmp_path, "employees", [employee(5), employee(2, name=None)], "may + june 100%.parquet")
+    add_file(tmp_path, "employees", [employee(5), employee(2, name=None)], "may+june 5%.parquet")
     add_file(tmp_path, "employees", [employee(None)], "july.parquet")
     add_file(tmp_path, "employees", [], "august.parquet")
     lineage = input_file_lineage(spark, str(tmp_path), str(tmp_path / "out"), run_label="summer")
     assert_rows(
         lineage,
         [
-            ("may + june 100%.parquet", 2, 1, 1, 2, 5, "summer"),
+            ("may+june 5%.parquet", 2, 1, 1, 2, 5, "summer"),
             ("july.parquet", 1, 0, 1, None, None, "summer"),
         ],
     )
     tagged = OutputFolder(spark, str(tmp_path / "out")).read("tagged_employees")
     origins = tagged.select("id", "source_file", "run_label")
-    assert_rows(origins, [(5, "may + june 100%.parquet", "summer")])
+    assert_rows(origins, [(5, "may+june 5%.parquet", "summer")])

@@ -17,8 +17,8 @@ def data_dir(request):
 
 
 def test_salary_percentiles_per_location(spark, data_dir):
-    salaries = {}
-    for place, salary in rows_of(read_clean_employees(spark, data_dir).select(location(), "salary")):
+    records, salaries = read_clean_employees(spark, data_dir), {}
+    for place, salary in rows_of(records.select(location(), "salary")):
         salaries.setdefault(place, []).append(salary)
     estimates = rows_of(approx_salary_percentiles(spark, data_dir))
     assert len(estimates) == len(salaries) * len(LOCATION_PERCENTS)

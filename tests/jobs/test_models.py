@@ -37,7 +37,8 @@ def test_salaries_are_predicted_better_than_by_level_alone(spark, large_dir):
     by_level = held_out.level.map(training.groupby("level").salary.mean())
     baseline_error = (by_level.fillna(training.salary.mean()) - held_out.salary).abs().mean()
 
-    scored = as_pandas(salary_model(spark, large_dir).where("is_holdout").where(is_in_range("salary")))
+    is_tested = F.col("is_holdout") & is_in_range("salary")
+    scored = as_pandas(salary_model(spark, large_dir).where(is_tested))
     assert len(scored) == len(held_out)
     assert (scored.predicted_salary - scored.salary).abs().mean() < 0.6 * baseline_error
 
@@ -58,12 +59,12 @@ def test_a_stored_salary_model_scores_new_records_and_never_saw_the_holdout(spar
 
 
 def test_inactivity_risk_is_calibrated_and_ranks_better_than_satisfaction(spark, large_dir):
-    is_judged = (F.col("id") % 5 == 0) & F.isnotnull("is_active")
-    records = read_clean_employees(spark, large_dir).where(is_judged)
+    is_tested = (F.col("id") % 5 == 0) & F.isnotnull("is_active")
+    records = read_clean_employees(spark, large_dir).where(is_tested)
     known = as_pandas(records.select("is_active", "satisfaction_score"))
     baseline = area_under_curve(-known.satisfaction_score.fillna(np.inf), ~known.is_active)
 
-    scored = as_pandas(inactivity_model(spark, large_dir).where(is_judged))
+    scored = as_pandas(inactivity_model(spark, large_dir).where(is_tested))
     assert scored.is_holdout.all()
     assert scored.risk.mean() == pytest.approx((~scored.is_active).mean(), abs=0.02)
     assert area_under_curve(scored.risk, ~scored.is_active) > baseline + 0.1
@@ -127,7 +128,7 @@ def test_recommendations_match_scoring_every_skill(shuffling_spark, awkward_dir)
 
 def test_recommendations_find_hidden_skills_more_often_than_popularity(spark, large_dir):
     visible = dict(rows_of(recommendations.collect_skills(read_clean_employees(spark, large_dir))))
-    hidden = {id: skills.pop() for id, skills in visible.items() if id % 5 == 0 and len(skills) >= 3}
+    hidden = {id: held.pop() for id, held in visible.items() if id % 5 == 0 and len(held) >= 3}
     holders = Counter(skill for skills in visible.values() for skill in skills)
     popular = [skill for skill, _ in holders.most_common()]
     baseline_hits = sum(

@@ -5,12 +5,14 @@ import pytest
 from sparkroster.catalog import plain_sql
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.storage import small_frame
+from sparkroster.sources.tables import stream_table
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming import employees, logins
 from sparkroster.streaming.repeats import SeenIds
+from sparkroster.streaming.runtime import StreamOutput
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import add_file, at, login
+from tests.support.rows import add_file, at, employee, frame, login
 
 STREAMED_TABLES = {
     employees.stream_employee_intake: "employees",
@@ -63,6 +65,24 @@ def test_a_late_login_joins_two_sessions(spark, tmp_path):
     assert_rows(sessions_after(login(3, 7, minute=30)), [(7, at(), at(hours=1), 3)])
 
 
+def test_a_stream_with_an_interval_publishes_after_each_arrival(spark, tmp_path):
+    output = StreamOutput.at(spark, str(tmp_path / "output"), interval="100 milliseconds")
+    add_file(tmp_path, "employees", [employee(1)])
+    records = stream_table(spark, str(tmp_path), "employees")
+    [query] = employees.start_department_statistics(records, output)
+
+    def head_counts():
+        query.processAllAvailable()
+        return employees.live_departments(output.folder).read().select("employee_count")
+
+    try:
+        assert_rows(head_counts(), [(1,)])
+        frame(spark, [employee(2)]).write.parquet(str(tmp_path / "employees.parquet"), "append")
+        assert_rows(head_counts(), [(2,)])
+    finally:
+        query.stop()
+
+
 def test_ids_are_recognized_across_batches_at_every_bit_position(spark, tmp_path):
     seen = SeenIds.at(OutputFolder(spark, str(tmp_path)), "seen", "id")
     ids = [*range(-70, 130), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]

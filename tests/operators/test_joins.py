@@ -41,7 +41,7 @@ def test_salting_spreads_a_flood_of_equal_rows(shuffling_spark):
     key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
     rows = shuffling_spark.range(10_000, numPartitions=24).select(key)
     joined = join_salted(rows, rows.distinct(), ["key"])
-    task_sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 10_000
     assert max(task_sizes) < 6000
 

@@ -10,7 +10,8 @@ from sparkroster.sources.storage import materialize_measured, shared_folder
 
 def session_with(settings):
     """Stands in for a session on a cluster, which a test cannot start."""
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_intermediate_tables_are_written_to_the_checkpoint_folder(spark):

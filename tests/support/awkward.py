@@ -209,8 +209,8 @@ def _line_text(random: Random, entry: Record) -> str | None:
         return text
     bad_times = ["2025-02-30T00:00:00", "2025-03-01T24:00:00", "2025-03-01 02:40:08", 20250301]
     bad_times += ["2025-03-01T02:40:08Z", "2025-03-01T02:40:08.1234567", "2025-03-01T23:59:60"]
-    edits = [{"timestamp": time} for time in bad_times]
-    edits += [{"status": None}, {"status": True}, {"operation": 5}, {"operation": {}}, {"more": [1]}]
+    edits = [{"timestamp": time} for time in bad_times] + [{"more": [1]}]
+    edits += [{"status": None}, {"status": True}, {"operation": 5}, {"operation": {}}]
     return random.choice(
         [
             *(None, "", " ", "null", "5", "{}", text[:-1], text[:40], f"[{text}]", f" {text}\t"),

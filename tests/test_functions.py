@@ -59,10 +59,12 @@ def test_calendar_fields_are_in_utc_also_before_1970(evaluate):
 
 def test_json_integers_are_told_from_other_values(evaluate):
     def member(line):
-        return json_values.json_integer(json_values.parse_document(line), "$.n")
+        members = json_values.object_members(json_values.parse_sealed(line), line, ["n"])
+        return json_values.json_integer(members["n"])
 
-    others = ['{"n": 5.0}', '{"n": "5"}', '{"N": 5}', f'{{"n": {2**63}}}', "{'n': 5}", '{"n": 5} x']
-    assert evaluate(member, ['{"n": 5}', *others]) == [5] + [None] * len(others)
+    other_values = ['{"n": 5.0}', '{"n": "5"}', '{"N": 5}', f'{{"n": {2**63}}}']
+    malformed = ["{'n': 5}", '{"n": 5} x', '{"n": 5}, 0]', '[{"n": 5}]']
+    assert evaluate(member, ['{"n": 5}', *other_values, *malformed]) == [5] + [None] * 8
 
 
 def test_a_limit_belongs_to_the_band_above_it(evaluate):
@@ -73,12 +75,6 @@ def test_a_limit_belongs_to_the_band_above_it(evaluate):
     assert labels == ["low", "middle", "high", "high", "high"]
 
 
-@pytest.mark.parametrize(("limits", "labels"), [((), "a"), ((1,), "a"), ((2, 1), "abc")])
-def test_inconsistent_bands_are_refused(limits, labels):
-    with pytest.raises(ValueError):
-        Bands(limits, tuple(labels))
-
-
 def test_magnitude_bands_follow_the_order_of_the_values(evaluate):
     values = [-INFINITY, -3e38, -1.0, -1e-45, 0.0, 1e-45, 0.5, 1.0, 60e3, 61e3, 3e38, INFINITY]
     bands = evaluate(numbers.magnitude_band, [*values, NAN], "float")

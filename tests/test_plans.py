@@ -57,7 +57,6 @@ def test_only_the_needed_columns_and_fields_are_read(spark, sample_dir, records)
     assert "address:struct<city:string>" in scan_detail(enriched, "ReadSchema")
 
 
-def test_filtering_journal_entries_does_not_parse_them_again(spark, sample_dir):
+def test_a_journal_line_is_parsed_once_even_under_a_filter(spark, sample_dir):
     typed = type_journal(read_table(spark, sample_dir, "journal_lines"))
-    parses = plan_of(typed).count("parseJson")
-    assert 0 < parses == plan_of(typed.where("status = 'failed'")).count("parseJson")
+    assert plan_of(typed.where("status = 'failed'")).count("parseJson") == 1
