@@ -49,16 +49,15 @@ def recommend_skills(people: DataFrame, places: int = 5) -> DataFrame:
     )
     rules = _learn_rules(baskets, per_skill=(measured["longest"] or 0) + places)
 
-    new_rules = F.filter(
-        F.slice("rules", 1, F.size("items") + places),
-        lambda rule: F.array_position("items", rule["skill"]) == 0,
-    )
-    candidates = F.sort_array(F.flatten(F.collect_list("best_rules")))["skill"]
+    leading_rules = F.slice("rules", 1, F.size("items") + places)
+    candidates = F.sort_array(F.flatten(F.collect_list("leading_rules")))["skill"]
+    # Shuffled as one row each, baskets keep their many candidates local while the rules broadcast.
+    held = baskets.repartition("items").select("items", F.explode("items").alias("held"))
     suggestions = (
-        join_summary(baskets.withColumn("held", F.explode("items")), rules, ["held"])
-        .select("items", F.slice(new_rules, 1, places).alias("best_rules"))
+        join_summary(held, rules, ["held"])
+        .select("items", leading_rules.alias("leading_rules"))
         .groupBy("items")
-        .agg(F.slice(F.array_distinct(candidates), 1, places).alias("suggested"))
+        .agg(F.slice(F.array_except(candidates, "items"), 1, places).alias("suggested"))
     )
     return (
         join_on(people.withColumn("items", _with_null_skill()), suggestions, ["items"])

@@ -65,7 +65,7 @@ def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.select(
         F.col("node").alias("root"), F.struct("root", "depth", "is_done").alias("onward")
     )
-    return join_on(walks, onward, ["root"], "left").select(
+    return walks.join(onward, "root", "left").select(
         "node",
         "parent",
         F.coalesce("onward.root", "root").alias("root"),
@@ -97,7 +97,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_on(labels, components, ["leader"]).drop("leader")
+    return join_on(labels, components, ["leader"]).select("node", "component", "size")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -110,10 +110,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    favourites = (
+    favourites = materialize(
         edges.select(F.inline(both_ways("a", "b")).alias("node", "leader"))
         .groupBy("node")
-        .agg(F.min_by("leader", lot("leader")).alias("leader"))
+        .agg(F.min_by("leader", lot("leader")).alias("leader")),
+        "favourites",
     )
     walks = favourites
     for _ in range(HOPS_PER_PASS):
@@ -135,5 +136,5 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in `column` by its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = join_on(rows, lookup, [column], "left")
+    joined = rows.join(lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")

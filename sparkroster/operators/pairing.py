@@ -72,22 +72,24 @@ def _pair_in_shards(
     dealt: DataFrame, pool: Pool, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The given `columns` of every row, and for both rows of a pair those of the `offer`."""
-    rows = dealt.repartition(*_SHARD).withColumn("_ticket", F.lit(None))
+    rows = dealt.repartition(*_SHARD).withColumns({"_circle": F.lit(None), "_turn": F.lit(None)})
+    has_partner = F.isnotnull("_turn")
     for number, circle in enumerate([*pool.circles, []]):
-        rows = _issue_tickets(rows, [F.lit(number), F.col("_pool"), *circle], order)
+        shared = [F.lit(number), F.col("_pool"), *circle]
+        next_circle = F.when(F.least(*map(F.isnotnull, shared)), F.xxhash64(*shared))
+        # Pairs stay behind in their circle, where each later line-up gives them the same turn.
+        own_circle = F.when(has_partner, F.col("_circle")).otherwise(next_circle)
+        rows = _line_up(rows.withColumn("_circle", own_circle), order)
     offer = F.first(F.when(F.col("is_offer"), F.struct(*columns)), ignorenulls=True)
-    same_ticket = Window.partitionBy(*_SHARD, "_ticket")
-    return rows.select(
-        *columns, F.when(F.isnotnull("_ticket"), offer.over(same_ticket)).alias("offer")
-    )
+    pair = Window.partitionBy("_circle", "_turn", *_SHARD)
+    return rows.select(*columns, F.when(has_partner, offer.over(pair)).alias("offer"))
 
 
-def _issue_tickets(rows: DataFrame, circle: Sequence[Column], order: Sequence[str]) -> DataFrame:
-    """Give a `_ticket` of their own to each request and offer that meet in this circle."""
-    takes_part = F.least(F.isnull("_ticket"), *map(F.isnotnull, circle))
-    line = Window.partitionBy(*_SHARD, "_circle").orderBy("is_offer", *order)
+def _line_up(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give the n-th request and n-th offer of each `_circle` the `_turn` n, if both exist."""
+    line = Window.partitionBy("_circle", *_SHARD).orderBy("is_offer", *order)
     whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = rows.withColumn("_circle", F.when(takes_part, F.xxhash64(*circle))).withColumns(
+    counted = rows.withColumns(
         {
             "_requests": F.count_if(~F.col("is_offer")).over(whole_line),
             "_offers": F.count_if("is_offer").over(whole_line),
@@ -96,5 +98,4 @@ def _issue_tickets(rows: DataFrame, circle: Sequence[Column], order: Sequence[st
     )
     turn = F.col("_place") - F.when(F.col("is_offer"), F.col("_requests")).otherwise(0)
     is_served = F.isnotnull("_circle") & (turn <= F.least("_requests", "_offers"))
-    ticket = F.when(is_served, F.array("_circle", turn)).otherwise(F.col("_ticket"))
-    return counted.withColumn("_ticket", ticket).select(*rows.columns)
+    return counted.withColumn("_turn", F.when(is_served, turn)).select(*rows.columns)

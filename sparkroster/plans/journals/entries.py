@@ -66,7 +66,7 @@ def type_journal(lines: DataFrame) -> DataFrame:
         "status",
         detail_count("records"),
         error_text(),
-        F.to_json("details").alias("details"),
+        F.when(F.col("is_entry"), F.get_json_object("line_text", "$.details")).alias("details"),
         F.when(~F.col("is_entry"), F.col("line_text")).alias("line_text"),
         "is_entry",
     )
