@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.sequences import BlockedWindow
+from sparkroster.operators.sequences import ordered_window
 
 
 def join_as_of(
@@ -24,7 +24,7 @@ def join_as_of(
     )
     is_event = F.isnull("_version")
     return (
-        BlockedWindow.over(union_all([events, marks]), [key], [time, is_event, "_tie_break"])
+        ordered_window(union_all([events, marks]), [key], [time, is_event, "_tie_break"])
         .with_last_known("_in_force", F.col("_version"))
         .result()
         .where(is_event)

@@ -47,8 +47,10 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        known = union_all([walks.where(is_open), *finished])
-        advanced = walks.where(is_open)
+        known = advanced = walks.where(is_open)
+        if finished:
+            ends = known.select(F.col("root").alias("node")).distinct()
+            known = known.unionByName(union_all(finished).join(ends, "node", "left_semi"))
         for _ in range(HOPS_PER_PASS):
             advanced = _hop(advanced, known)
         walks, tally = materialize_measured(

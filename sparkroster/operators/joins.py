@@ -1,16 +1,17 @@
 """Inner and left joins that stay balanced when one key holds a large share of the left rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkroster.operators.skew import HotKeys, shuffle_tasks
-from sparkroster.sources.storage import materialize_measured
+from sparkroster.operators.skew import HotKeys
+from sparkroster.session import broadcast_limit, shuffle_tasks
+from sparkroster.sources.storage import materialize_sized
 
 # Salted pieces are hashed to tasks, so several pieces per task even out the collisions.
 PIECES_PER_TASK = 4
-SMALL_SUMMARY_ROWS = 200_000
 
 
 def join_on(
@@ -42,7 +43,7 @@ def join_salted(
     `census` that is distributed alike but cheaper to read. The salt is the input partition, which
     unlike a random number stays the same when a lost task is run again.
     """
-    one_in = shuffle_tasks(rows) * PIECES_PER_TASK
+    one_in = shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK
     hot_keys = HotKeys.of(rows if census is None else census, keys, one_in)
     pieces = F.nvl("hot_shares", F.lit(1))
     salt, every_salt = F.pmod(F.spark_partition_id(), pieces), F.sequence(F.lit(0), pieces - 1)
@@ -51,14 +52,29 @@ def join_salted(
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class StoredLookup:
+    """The right side of a join, stored so that its size is measured and not estimated."""
+
+    rows: DataFrame
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, lookup: DataFrame) -> "StoredLookup":
+        """Compute `lookup` once."""
+        return cls(*materialize_sized(lookup, "lookup"))
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str, census: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows` with the lookup: by broadcast within the session's limit, else salted."""
+        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
+            return join_on(rows, F.broadcast(self.rows), keys, how)
+        return join_salted(rows, self.rows, keys, how, census)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` with an aggregate that is usually small but has no fixed bound.
-
-    The summary is stored first, so that Spark plans with its measured size: below the session's
-    broadcast threshold `rows` are not shuffled at all. A large summary gets a salted join.
-    """
-    stored, measured = materialize_measured(summary, "summary", size=F.count("*"))
-    join = join_on if measured["size"] <= SMALL_SUMMARY_ROWS else join_salted
-    return join(rows, stored, keys, how)
+    """Join `rows` with an aggregate that is usually small but has no fixed bound."""
+    return StoredLookup.of(summary).join(rows, keys, how)

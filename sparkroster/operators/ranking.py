@@ -10,20 +10,14 @@ from sparkroster.functions.numbers import magnitude_band, sum_or_zero
 from sparkroster.operators.grouping import union_all
 from sparkroster.operators.joins import join_on, join_summary
 from sparkroster.operators.sequences import number_rows
-from sparkroster.operators.skew import shuffle_tasks
+from sparkroster.operators.skew import group_limit
 from sparkroster.sources.storage import materialize, materialize_measured
 
-# A window partition of up to this many rows is harmless, whatever its share of the table.
-HARMLESS_ROWS = 50_000
 _BAND = "_band"
 
 
 def with_standing(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    tie_break: Sequence[str] = (),
-    harmless_rows: int = HARMLESS_ROWS,
+    rows: DataFrame, group: Sequence[str], value: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's standing by a non-null numeric `value` within its `group`, which may be empty.
 
@@ -43,7 +37,7 @@ def with_standing(
         fullest=F.nvl(F.max("_band_rows"), F.lit(0)),
         rows=sum_or_zero("_band_rows"),
     )
-    limit = max(harmless_rows, measured["rows"] / shuffle_tasks(rows))
+    limit = group_limit(rows, measured["rows"])
     if measured["fullest"] <= limit:
         ranked = join_on(_rank_rows(banded, cell, value, tie_break), bands, cell)
     else:

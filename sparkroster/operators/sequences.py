@@ -1,21 +1,24 @@
 """Ordered window functions over groups of any size.
 
-`Window.partitionBy(group)` sorts each group in a single task. Here all rows are sorted once by a
-range shuffle and cut into equal blocks, whatever their groups. A window runs inside each block,
-and what it needs from other blocks is handed over: a few neighbouring rows, or one running total.
-What is broadcast has one row per block, so the number of shuffle partitions bounds it.
+`Window.partitionBy(group)` sorts each group in a single task. Where a group is too large for that,
+all rows are sorted once by a range shuffle and cut into equal blocks, whatever their groups. The
+window runs inside each block, and what it needs from other blocks is handed over: a few
+neighbouring rows, or one running total. What is broadcast has one row per block, so the number of
+shuffle partitions bounds it.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkroster.operators.joins import join_on
-from sparkroster.operators.skew import shuffle_tasks
+from sparkroster.operators.skew import has_crowded_group
+from sparkroster.session import shuffle_tasks
 from sparkroster.sources.storage import materialize
 
 # Blocks are hashed to tasks, so several blocks per task even out the collisions.
@@ -23,6 +26,8 @@ BLOCKS_PER_RANGE = 8
 _POSITION = "_position"
 _BLOCK = "_block"
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 
 @dataclass(frozen=True)
 class Numbering:
@@ -43,7 +48,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
     """
     ordered = materialize(
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(shuffle_tasks(rows), *order, "_range")
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_range")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
         "ordered",
@@ -59,58 +64,72 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Nu
 
 
 @dataclass(frozen=True)
-class BlockedWindow:
-    """The scalable form of `Window.partitionBy(group).orderBy(order)`.
+class OrderedWindow:
+    """Rows in order within their groups. Add columns by the `with_` methods, then take `result`."""
 
-    Start with `over`, add columns with the `with_` methods and finish with `result`.
-    """
+    _rows: DataFrame
+    _window: WindowSpec
+
+    def with_nearby(self, columns: WindowColumns, behind: int = 0, ahead: int = 0) -> Self:
+        """Add window columns that look at most `behind` rows back and `ahead` rows on."""
+        return replace(self, _rows=self._rows.withColumns(columns(self._window)))
+
+    def with_running_count(self, name: str, condition: Column) -> Self:
+        """Add how many of the group's rows, up to and including this one, meet `condition`."""
+        return self._with_running(name, F.count_if(condition))
+
+    def with_last_known(self, name: str, value: Column) -> Self:
+        """Add the group's latest non-null `value` up to and including this row."""
+        return self._with_running(name, F.last(value, ignorenulls=True))
+
+    def result(self) -> DataFrame:
+        """The input rows with the added columns."""
+        return self._rows
+
+    def _with_running(self, name: str, aggregate: Column) -> Self:
+        up_to_here = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return replace(self, _rows=self._rows.withColumn(name, aggregate.over(up_to_here)))
+
+
+@dataclass(frozen=True)
+class BlockedWindow(OrderedWindow):
+    """An `OrderedWindow` that is cut into blocks. Rows that tie take neighbouring places."""
 
     _source: DataFrame
-    _rows: DataFrame
-    _group: tuple[str, ...]
+    _group: Sequence[str]
     _block_size: int
 
     @classmethod
-    def over(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-    ) -> "BlockedWindow":
-        """Sort `rows` within their groups; rows that tie take neighbouring places."""
+    def over(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Self:
+        """Sort and store `rows`."""
         numbering = number_rows(rows, [*group, *order], _POSITION)
         block_size = max(math.ceil(numbering.size / (numbering.ranges * BLOCKS_PER_RANGE)), 1)
         blocked = numbering.rows.withColumn(_BLOCK, F.floor(F.col(_POSITION) / block_size))
-        return cls(blocked, blocked, tuple(group), block_size)
-
-    def with_nearby(
-        self,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
-        behind: int = 0,
-        ahead: int = 0,
-    ) -> "BlockedWindow":
-        """Add window columns that look at most `behind` rows back and `ahead` rows on.
-
-        `columns` is given the window to use. Rows near the edge of a block are lent to the blocks
-        that can see them, and those copies are dropped again afterwards.
-        """
+        window = Window.partitionBy(_BLOCK, *group).orderBy(_POSITION)
+        return cls(blocked, window, blocked, group, block_size)
+
+    def with_nearby(self, columns: WindowColumns, behind: int = 0, ahead: int = 0) -> Self:
+        """Rows near an edge are lent to the blocks that can see them, and then dropped there."""
         readers = F.sequence(self._block_at(-ahead), self._block_at(behind))
         rows = (
             self._rows.withColumn(_BLOCK, F.explode(readers))
-            .withColumns(dict(columns(self._window())))
+            .withColumns(columns(self._window))
             .where(F.col(_BLOCK) == self._block_at(0))
         )
         return replace(self, _rows=rows)
 
-    def with_running_count(self, name: str, condition: Column) -> "BlockedWindow":
-        """Add how many of the group's rows, up to and including this one, meet `condition`."""
+    def with_running_count(self, name: str, condition: Column) -> Self:
+        """The count within the block is added to that of the group's earlier blocks."""
         carried = self._carry(F.count_if(condition), F.sum)
-        so_far = F.count_if(condition).over(self._up_to_here())
-        return self._with_carry(name, so_far, carried, lambda own, old: own + F.nvl(old, F.lit(0)))
+        total = F.col(name) + F.nvl("_carried", F.lit(0))
+        return super().with_running_count(name, condition)._corrected(name, carried, total)
 
-    def with_last_known(self, name: str, value: Column) -> "BlockedWindow":
-        """Add the group's latest non-null `value` up to and including this row."""
+    def with_last_known(self, name: str, value: Column) -> Self:
+        """Until a block has a value of its own, that of the group's earlier blocks holds."""
         closing = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION)))
         carried = self._carry(closing, lambda known: F.last(known, ignorenulls=True))
-        so_far = F.last(value, ignorenulls=True).over(self._up_to_here())
-        return self._with_carry(name, so_far, carried, F.coalesce)
+        latest = F.coalesce(name, "_carried")
+        return super().with_last_known(name, value)._corrected(name, carried, latest)
 
     def result(self) -> DataFrame:
         """The input rows with the added columns."""
@@ -119,12 +138,6 @@ class BlockedWindow:
     def _block_at(self, offset: int) -> Column:
         return F.floor((F.col(_POSITION) + offset) / self._block_size)
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(_BLOCK, *self._group).orderBy(_POSITION)
-
-    def _up_to_here(self) -> WindowSpec:
-        return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     def _carry(self, per_block: Column, accumulate: Callable[[str], Column]) -> DataFrame:
         """What each block inherits: one row, for the group that the block before it ends with."""
         cell = [_BLOCK, *self._group]
@@ -141,18 +154,15 @@ class BlockedWindow:
             (F.col(_BLOCK) + 1).alias(_BLOCK),
         )
 
-    def _with_carry(
-        self,
-        name: str,
-        so_far: Column,
-        carried: DataFrame,
-        combine: Callable[[Column, Column], Column],
-    ) -> "BlockedWindow":
-        rows = join_on(
-            self._rows.withColumn(name, so_far),
-            F.broadcast(carried),
-            [_BLOCK, *self._group],
-            "left",
-        )
-        total = combine(F.col(name), F.col("_carried"))
-        return replace(self, _rows=rows.withColumn(name, total).drop("_carried"))
+    def _corrected(self, name: str, carried: DataFrame, value: Column) -> Self:
+        rows = join_on(self._rows, F.broadcast(carried), [_BLOCK, *self._group], "left")
+        return replace(self, _rows=rows.withColumn(name, value).drop("_carried"))
+
+
+def ordered_window(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> OrderedWindow:
+    """`Window.partitionBy(group).orderBy(order)`, cut into blocks if some group is crowded."""
+    if has_crowded_group(rows, group):
+        return BlockedWindow.over(rows, group, order)
+    return OrderedWindow(rows, Window.partitionBy(*group).orderBy(*order))

@@ -7,15 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import sum_or_zero
+from sparkroster.session import shuffle_tasks
 from sparkroster.sources.storage import materialize_measured
 
 # With this many buckets for each that can be hot, few other keys share a hot key's bucket.
 BUCKETS_PER_HOT_KEY = 16
+# A group of up to this many rows is harmless, whatever its share of the table.
+HARMLESS_ROWS = 25_000
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def group_limit(rows: DataFrame, total: int) -> float:
+    """The most of `total` rows that a group may bring to one task: what each gets anyway."""
+    return max(HARMLESS_ROWS, total / shuffle_tasks(rows.sparkSession))
+
+
+def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key may have more rows than the `group_limit`."""
+    counts = rows.groupBy(_bucket_of(rows, keys, shuffle_tasks(rows.sparkSession))).count()
+    fullest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and fullest > group_limit(rows, total)
+
+
+def _bucket_of(rows: DataFrame, keys: Sequence[str], one_in: int) -> Column:
+    # The hash depends on the type, so the keys of other tables are brought to those of `rows`.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.pmod(F.xxhash64(*typed), one_in * BUCKETS_PER_HOT_KEY)
 
 
 @dataclass(frozen=True)
@@ -34,9 +50,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], one_in: int) -> "HotKeys":
         """Scan the `keys` of `rows`."""
-        # The hash depends on the type, so the keys of other tables are brought to these types.
-        typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        bucket = F.pmod(F.xxhash64(*typed), one_in * BUCKETS_PER_HOT_KEY)
+        bucket = _bucket_of(rows, keys, one_in)
         counts, measured = materialize_measured(
             rows.groupBy(bucket.alias("_bucket")).count(), "buckets", total=sum_or_zero("count")
         )

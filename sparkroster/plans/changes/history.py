@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department
-from sparkroster.operators.sequences import BlockedWindow
+from sparkroster.operators.sequences import ordered_window
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_upsert, valid_changes
 from sparkroster.sources.outputs import publish
 from sparkroster.sources.schemas import EMPLOYEE_COLUMNS
@@ -20,7 +20,7 @@ def build_history(changes: DataFrame) -> DataFrame:
     valid = valid_changes(changes)
     keys = valid.select("id", *CHANGE_ORDER, is_upsert().alias("is_upsert")).distinct()
     periods = (
-        BlockedWindow.over(keys, ["id"], CHANGE_ORDER)
+        ordered_window(keys, ["id"], CHANGE_ORDER)
         .with_nearby(lambda window: {"valid_to": F.lead("changed_at").over(window)}, ahead=1)
         .with_running_count("version_no", F.col("is_upsert"))
         .result()

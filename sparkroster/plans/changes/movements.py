@@ -7,7 +7,7 @@ from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.grouping import last_per_key, union_all
 from sparkroster.operators.joins import join_on
-from sparkroster.operators.sequences import BlockedWindow
+from sparkroster.operators.sequences import ordered_window
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_upsert, valid_changes
 from sparkroster.plans.quality.duplicates import RECENCY_ORDER
 from sparkroster.sources.storage import materialize
@@ -30,12 +30,12 @@ def list_transitions(records: DataFrame, changes: DataFrame) -> DataFrame:
     Either struct is null where the id had no record at that point.
     """
     after = F.when(is_upsert(), F.struct(department(), "salary")).alias("after")
-    delivered = valid_changes(changes).select("id", *CHANGE_ORDER, after)
-    steps = materialize(delivered.distinct(), "steps")
+    steps = valid_changes(changes).select("id", *CHANGE_ORDER, after)
     openings = opening_terms(join_on(records, steps.select("id").distinct(), ["id"], "left_semi"))
-    timeline = [openings.select("id", F.struct("department", "salary").alias("after")), steps]
+    starts = openings.select("id", F.struct("department", "salary").alias("after"))
+    timeline = materialize(union_all([starts, steps.distinct()]), "timeline")
     return (
-        BlockedWindow.over(union_all(timeline), ["id"], CHANGE_ORDER)
+        ordered_window(timeline, ["id"], CHANGE_ORDER)
         .with_nearby(lambda window: {"before": F.lag("after").over(window)}, behind=1)
         .result()
         .where(F.isnotnull("change_id"))

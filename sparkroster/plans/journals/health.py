@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import array_median
 from sparkroster.functions.times import MICROS_PER_SECOND
-from sparkroster.operators.sequences import BlockedWindow
+from sparkroster.operators.sequences import ordered_window
 from sparkroster.plans.journals.entries import (
     LINE_KEY,
     detail_count,
@@ -14,6 +14,7 @@ from sparkroster.plans.journals.entries import (
     parse_lines,
 )
 from sparkroster.sources.journal import FAILED, Step
+from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_table
 
 
@@ -97,7 +98,7 @@ def detect_quality_drift(lines: DataFrame, recent_runs: int, factor: float) -> D
     )
     is_drift = F.coalesce(F.col("removed_share") > factor * F.col("usual_share"), F.lit(False))
     return (
-        BlockedWindow.over(checks, ["feed"], ["logged_at", *LINE_KEY])
+        ordered_window(materialize(checks, "checks"), ["feed"], ["logged_at", *LINE_KEY])
         .with_nearby(recent, behind=recent_runs)
         .result()
         .withColumn("usual_share", array_median(F.col("recent")))

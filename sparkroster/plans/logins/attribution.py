@@ -7,7 +7,7 @@ from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.as_of import join_as_of
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_salted
+from sparkroster.operators.joins import StoredLookup
 from sparkroster.plans.changes.feed import is_upsert, valid_changes
 from sparkroster.plans.logins.traffic import unique_logins
 from sparkroster.sources.storage import materialize
@@ -29,11 +29,12 @@ def count_logins_by_department(
         "change_id",
         F.when(is_upsert(), department()).alias("department"),
     )
+    starting_points = StoredLookup.of(_starting_points(employees, moves))
     logins = unique_logins(events, "employee_id").toDF("at", "id")
     accounts = events.select(F.col("employee_id").alias("id"))
     follows_change = F.col("at") >= F.col("first_change_at")
     counts = materialize(
-        join_salted(logins, _starting_points(employees, moves), ["id"], "left", census=accounts)
+        starting_points.join(logins, ["id"], "left", census=accounts)
         .groupBy(
             utc_date("at").alias("login_date"),
             "department",

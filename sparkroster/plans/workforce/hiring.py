@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import join_date
 from sparkroster.operators.records import with_department
-from sparkroster.operators.sequences import BlockedWindow
+from sparkroster.operators.sequences import ordered_window
 from sparkroster.sources.outputs import publish
 from sparkroster.sources.tables import read_clean_employees
 
@@ -105,7 +105,7 @@ def compare_successive_hires(records: DataFrame) -> DataFrame:
         .where(F.col("join_date").isNotNull())
     )
     return (
-        BlockedWindow.over(hires, ["department"], ["join_date", "id", "salary"])
+        ordered_window(hires, ["department"], ["join_date", "id", "salary"])
         .with_nearby(neighbours, behind=1, ahead=1)
         .result()
         .select(

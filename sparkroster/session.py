@@ -1,5 +1,6 @@
-"""The Spark session used by the command line. Library functions accept any session."""
+"""The command line's Spark session, and the settings that the library reads from any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -25,3 +26,15 @@ def build_session(
     """Start or reuse a session. Master, memory and partition counts are left to the cluster."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Up to how many bytes the session broadcasts a table; negative if it broadcasts none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -51,10 +51,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, freezes values that would differ
     on recomputation, and gives the planner a measured size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return how many bytes were written."""
+    folder = new_folder(rows.sparkSession, label)
+    stored = _store(rows, folder)
+    file_system, path = _resolve(rows.sparkSession, folder)
+    return stored, file_system.getContentSummary(path).getLength()
 
 
 def materialize_measured(
@@ -68,10 +73,8 @@ def materialize_measured(
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system the glob names."""
-    context = spark.sparkContext
-    glob = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in statuses or []]
+    file_system, glob = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -81,3 +84,15 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(schema))
     return spark.createDataFrame(table, schema).coalesce(1)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a location; PySpark has no file API of its own."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

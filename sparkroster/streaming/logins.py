@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkroster.functions import times
-from sparkroster.operators.joins import join_salted
+from sparkroster.operators.joins import StoredLookup
 from sparkroster.operators.sessions import as_sessions, merge_sessions
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming.repeats import SeenIds
@@ -118,11 +117,11 @@ def list_accounts(employees: DataFrame) -> DataFrame:
     )
 
 
-def flag_suspect_logins(events: DataFrame, accounts: DataFrame) -> DataFrame:
+def flag_suspect_logins(events: DataFrame, accounts: StoredLookup) -> DataFrame:
     """The sign-ins by an 'unknown' or 'inactive' employee, with that `reason`."""
     reason = F.when(F.isnull("may_sign_in"), "unknown").when(~F.col("may_sign_in"), "inactive")
     return (
-        join_salted(events.where(F.isnotnull("employee_id")), accounts, ["employee_id"], "left")
+        accounts.join(events.where(F.isnotnull("employee_id")), ["employee_id"], "left")
         .select("login_id", "employee_id", "login_at", "office_code", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -133,7 +132,7 @@ def start_login_alerts(
 ) -> list[StreamingQuery]:
     """Start appending the suspect sign-ins to `login_alerts`; `employees` is read once, now."""
     seen = SeenIds.at(output.folder, "login_alerts_seen", "login_id")
-    accounts = materialize(list_accounts(employees), "accounts")
+    accounts = StoredLookup.of(list_accounts(employees))
 
     def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
         return seen.take_in(batch_id, batch, flag_suspect_logins(batch, accounts))

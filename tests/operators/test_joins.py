@@ -1,5 +1,7 @@
 """Joins match null keys, and stay balanced when one key dominates."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,9 +49,14 @@ def test_salting_spreads_a_flood_of_equal_rows(shuffling_spark):
 
 
 def test_a_summary_is_broadcast_only_below_the_threshold(spark, shuffling_spark):
-    def plan(session):
+    def joins_in(session):
         rows = session.range(100).withColumn("key", F.col("id") % 3)
-        return plan_of(join_summary(rows, rows.groupBy("key").count(), ["key"], "left"))
-
-    assert "BroadcastHashJoin" in plan(spark)
-    assert "Broadcast" not in plan(shuffling_spark)
+        plan = plan_of(join_summary(rows, rows.groupBy("key").count(), ["key"], "left"))
+        return re.findall(r"\w+Join .*", plan)
+
+    [with_summary] = joins_in(spark)
+    assert with_summary.startswith("BroadcastHashJoin")
+    with_summary, *with_hot_buckets = joins_in(shuffling_spark)
+    assert with_summary.startswith("SortMergeJoin")
+    assert "_salt" in with_summary
+    assert ["[_bucket#" in join for join in with_hot_buckets] == [True, True]

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import tile_of
+from sparkroster.operators import skew
 from sparkroster.operators.ranking import find_cutoff, flag_first, top_ranked, with_standing
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows
@@ -27,7 +28,8 @@ def rows(shuffling_spark):
 
 @pytest.mark.parametrize("group", [["team"], []], ids=["per_group", "whole_table"])
 @pytest.mark.parametrize("harmless_rows", [10_000, 1], ids=["by_row", "by_value"])
-def test_standing_matches_windows(rows, group, harmless_rows):
+def test_standing_matches_windows(rows, group, harmless_rows, monkeypatch):
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", harmless_rows)
     whole = Window.partitionBy(*group)
     from_top, one_by_one = whole.orderBy(F.desc("value")), whole.orderBy(F.desc("value"), "id")
     expected = {
@@ -39,7 +41,7 @@ def test_standing_matches_windows(rows, group, harmless_rows):
         "group_size": F.count("*").over(whole),
         "group_sum": F.sum("value").over(whole),
     }
-    ranked = with_standing(rows, group, "value", ["id"], harmless_rows)
+    ranked = with_standing(rows, group, "value", ["id"])
     assert_rows(ranked.select(*rows.columns, *expected), rows.withColumns(expected))
 
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sparkroster.operators import skew
 from sparkroster.operators.as_of import join_as_of
-from sparkroster.operators.sequences import BlockedWindow, number_rows
+from sparkroster.operators.sequences import BlockedWindow, number_rows, ordered_window
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows
 
@@ -52,7 +53,19 @@ def test_blocked_window_matches_a_plain_window(shuffling_spark, size):
     assert_rows(blocked.result(), rows.withColumns(expected))
 
 
-def test_as_of_join_matches_a_search_per_event(shuffling_spark):
+def test_a_window_is_cut_into_blocks_only_if_a_group_is_both_large_and_dominant(spark):
+    def is_blocked(size, teams):
+        rows = spark.range(size).withColumn("team", F.col("id") % teams)
+        return isinstance(ordered_window(rows, ["team"], ["id"]), BlockedWindow)
+
+    assert is_blocked(size=90_000, teams=3)
+    assert not is_blocked(size=900, teams=3)
+    assert not is_blocked(size=3_000_000, teams=100)
+
+
+@pytest.mark.parametrize("harmless_rows", [10_000, 1], ids=["whole_keys", "blocked"])
+def test_as_of_join_matches_a_search_per_event(shuffling_spark, harmless_rows, monkeypatch):
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", harmless_rows)
     random = Random(0)
     keys = [1] * 6 + [2, 3, None]
     events = [(random.choice([*keys, 4]), random.randrange(60)) for _ in range(400)]

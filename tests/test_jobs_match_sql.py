@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from sparkroster.catalog import all_jobs, plain_sql
+from sparkroster.operators import skew
 from sparkroster.sources.outputs import run_together
 from tests.support.compare import assert_matches_sql
 
@@ -18,3 +19,20 @@ def test_job_matches_its_sql(job, spark, shuffling_spark, sample_dir, awkward_di
 
     sessions = {sample_dir: spark, awkward_dir: shuffling_spark, empty_dir: spark}
     run_together(spark, {data: partial(check, session, data) for data, session in sessions.items()})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "department_salary_quartiles",
+        "employee_history",
+        "journal_quality_drift",
+        "logins_by_department_as_of",
+        "salary_adjustments",
+        "successive_hires",
+    ],
+)
+def test_job_matches_its_sql_when_hot_groups_are_split(name, spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", 0)
+    job = JOBS_WITH_SQL[name]
+    assert_matches_sql(job(spark, awkward_dir), plain_sql(job), awkward_dir)
