@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import StoredLookup, join_on
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_delete, last_changes, valid_changes
 from sparkroster.plans.changes.merge import as_unchanged
 from sparkroster.sources.outputs import OutputFolder
@@ -98,9 +98,10 @@ def _new_bookings(changes: DataFrame, booked: DataFrame) -> DataFrame:
         F.col("id").alias("known_id"), order.alias("known_order")
     )
     is_outdated = (F.col("id") == F.col("known_id")) & (order <= F.col("known_order"))
-    fresh = last_changes(_as_bookings(valid_changes(changes))).join(known, is_outdated, "left_anti")
-    replaced = join_on(booked, fresh.select("id"), ["id"], "left_semi")
-    return fresh.unionByName(replaced.withColumn("heads", -F.col("heads")))
+    latest = last_changes(_as_bookings(valid_changes(changes)))
+    fresh = StoredLookup.of(latest.join(known, is_outdated, "left_anti"))
+    replaced = fresh.join(booked, ["id"], "left_semi")
+    return fresh.rows.unionByName(replaced.withColumn("heads", -F.col("heads")))
 
 
 def _net_heads(bookings: DataFrame) -> DataFrame:

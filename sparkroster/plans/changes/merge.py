@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.plans.changes.feed import invalid_changes, is_delete, last_changes, valid_changes
 from sparkroster.sources.outputs import OutputFolder, run_together
 from sparkroster.sources.schemas import EMPLOYEE_CHANGES
@@ -34,7 +34,7 @@ def resolve_changes(rows: DataFrame) -> DataFrame:
     """
     changes = rows.where(F.isnotnull("change_id"))
     changed_ids = changes.select("id").distinct()
-    untouched = join_on(rows.where(F.isnull("change_id")), changed_ids, ["id"], "left_anti")
+    untouched = join_summary(rows.where(F.isnull("change_id")), changed_ids, ["id"], "left_anti")
     return untouched.unionByName(last_changes(changes))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.grouping import last_per_key, union_all
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.operators.sequences import ordered_window
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_upsert, valid_changes
 from sparkroster.plans.quality.duplicates import RECENCY_ORDER
@@ -31,7 +31,8 @@ def list_transitions(records: DataFrame, changes: DataFrame) -> DataFrame:
     """
     after = F.when(is_upsert(), F.struct(department(), "salary")).alias("after")
     steps = valid_changes(changes).select("id", *CHANGE_ORDER, after)
-    openings = opening_terms(join_on(records, steps.select("id").distinct(), ["id"], "left_semi"))
+    changed_ids = steps.select("id").distinct()
+    openings = opening_terms(join_summary(records, changed_ids, ["id"], "left_semi"))
     starts = openings.select("id", F.struct("department", "salary").alias("after"))
     timeline = materialize(union_all([starts, steps.distinct()]), "timeline")
     return (

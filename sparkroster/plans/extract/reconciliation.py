@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import StoredLookup
 from sparkroster.operators.records import with_department
-from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_table
 
 COMPARED_COLUMNS = ("name", "age", "salary", "is_active", "department")
@@ -25,15 +24,15 @@ def reconcile(employees: DataFrame, extract: DataFrame) -> DataFrame:
         .select("id", *COMPARED_COLUMNS, F.lit(in_extract).alias("in_extract"))
         for table, in_extract in ((employees, False), (extract, True))
     )
-    suspects = materialize(_ids_with_unmatched_versions(rows), "suspects")
+    suspects = StoredLookup.of(_ids_with_unmatched_versions(rows))
     is_in_both = F.least(*_ROW_COUNTS) > 0
-    different = _name_differing_columns(join_on(rows, suspects.where(is_in_both), ["id"]))
+    different = _name_differing_columns(suspects.join(rows, ["id"], "inner").where(is_in_both))
     status = (
         F.when(F.col("extract_rows") == 0, "only_employees")
         .when(F.col("employees_rows") == 0, "only_extract")
         .otherwise("different")
     )
-    return union_all([suspects.where(~is_in_both), different]).select(
+    return union_all([suspects.rows.where(~is_in_both), different]).select(
         "id", status.alias("status"), *_ROW_COUNTS, "differing_columns"
     )
 

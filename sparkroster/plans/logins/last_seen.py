@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.functions.times import utc_date, utc_hour, utc_weekday
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.sources.outputs import publish
 from sparkroster.sources.tables import read_clean_employees, read_table
 
@@ -51,7 +51,7 @@ def advance_last_login(records: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.max("login_at").alias("_logged"))
     )
     return (
-        join_on(records, latest, ["id"], "left")
+        join_summary(records, latest, ["id"], "left")
         .withColumn("previous_login", F.col("last_login"))
         .withColumn("last_login", F.greatest("last_login", "_logged"))
         .drop("_logged")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import last_per_key
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.sources.outputs import publish
 from sparkroster.sources.tables import read_clean_employees, read_table
 
@@ -25,7 +25,7 @@ def report_repeated_ids(records: DataFrame) -> DataFrame:
     )
     comparable = records.withColumn("metadata", F.sort_array(F.map_entries("metadata")))
     return (
-        join_on(comparable, repeated, ["id"])
+        join_summary(comparable, repeated, ["id"])
         .distinct()
         .groupBy("id", "row_count")
         .agg(F.count("*").alias("version_count"))
