@@ -5,7 +5,7 @@ therefore the company's expected total, times the company's share for the month,
 location's share of recent hiring.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import join_date, location
@@ -17,10 +17,15 @@ MONTHS = range(1, 13)
 TREND_YEARS = 5
 # In the shares, a hire counts this much less for each year that it lies further back.
 YEARLY_DECAY = 0.85
+# A month is learned from as at most this many times its location's median month, so that a bulk
+# import or a flood of copies is not taken for a season.
+BULK_FACTOR = 10
 
 
 def forecast_hires(records: DataFrame, year: int) -> DataFrame:
     """Forecast and actual hires for each month of `year` and each location that hired before it."""
+    is_past = F.col("years_on") < 0
+    usual = F.median(F.when(is_past, F.col("hires"))).over(Window.partitionBy("location"))
     counts = materialize(
         records.select(
             location(),
@@ -29,11 +34,11 @@ def forecast_hires(records: DataFrame, year: int) -> DataFrame:
         )
         .dropna()
         .groupBy("location", "years_on", "month")
-        .agg(F.count("*").alias("hires")),
+        .agg(F.count("*").alias("hires"))
+        .withColumn("damped", F.least("hires", usual * BULK_FACTOR)),
         "hires",
     )
-    is_past = F.col("years_on") < 0
-    weight = F.when(is_past, F.col("hires") * F.pow(F.lit(YEARLY_DECAY), -F.col("years_on")))
+    weight = F.when(is_past, F.col("damped") * F.pow(F.lit(YEARLY_DECAY), -F.col("years_on")))
     all_weight = F.sum(weight)
     # Multiplied by a location's weight, this is that location's share of the year in each month.
     month_shares = counts.agg(
@@ -69,7 +74,7 @@ def _expected_total(past: DataFrame) -> DataFrame:
     yearly = (
         past.where(F.col("years_on") >= -TREND_YEARS)
         .groupBy("years_on")
-        .agg(F.log(F.sum("hires")).alias("level"))
+        .agg(F.log(F.sum("damped")).alias("level"))
     )
     return yearly.agg(F.exp(F.coalesce(F.regr_intercept("level", "years_on"), F.avg("level"))))
 

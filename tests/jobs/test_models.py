@@ -155,3 +155,10 @@ def test_the_forecast_continues_growth_without_seeing_its_own_year(spark):
     rows.append(employee(2, location="NEW", join_date=date(2025, 1, 1)))
     quiet_months = [("NYC", month, 0, 0.0) for month in range(1, 13) if month != 3]
     assert_rows(forecast_hires(frame(spark, rows), 2025), [("NYC", 3, 30, 8.0), *quiet_months])
+
+
+def test_a_bulk_import_is_not_taken_for_a_season(spark):
+    months = [date(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
+    rows = [employee(1, join_date=day) for day in months + [date(2022, 6, 1)] * 1000]
+    forecast = forecast_hires(frame(spark, rows), 2025)
+    assert all(0.9 < predicted < 3.5 for *_, predicted in rows_of(forecast))
