@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.sources.storage import materialize, materialize_measured
 
 # Pointers followed per pass, so a pass multiplies the distance covered by one more than this.
@@ -92,14 +92,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not tally["left"]:
             break
 
+    # From here on a giant component is a single, hot key.
     labels = mergers.pop()
     for leaders in reversed(mergers):
-        labels = _relabel(leaders, "leader", labels)
+        merged = join_summary(leaders, labels.toDF("leader", "final"), ["leader"], "left")
+        labels = merged.select("node", F.coalesce("final", "leader").alias("leader"))
     labels = materialize(labels, "labels")
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_on(labels, components, ["leader"]).select("node", "component", "size")
+    return join_summary(labels, components, ["leader"]).select("node", "component", "size")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

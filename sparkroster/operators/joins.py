@@ -40,13 +40,15 @@ def join_salted(
 
     Adaptive execution goes by compressed bytes, and so underrates a flood of narrow, equal rows.
     This goes by row counts, for the price of one more scan of the keys: those of `rows`, or of a
-    `census` that is distributed alike but cheaper to read. The salt is the input partition, which
-    unlike a random number stays the same when a lost task is run again.
+    `census` that is distributed alike but cheaper to read. The salt comes from a row's ids and its
+    input partition, so unlike a random number it stays the same when a lost task is run again.
     """
     one_in = shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK
     hot_keys = HotKeys.of(rows if census is None else census, keys, one_in)
     pieces = F.nvl("hot_shares", F.lit(1))
-    salt, every_salt = F.pmod(F.spark_partition_id(), pieces), F.sequence(F.lit(0), pieces - 1)
+    ids = [name for name, sql_type in rows.dtypes if sql_type == "bigint"]
+    salt = F.pmod(F.hash(*keys, *ids).cast("bigint") + F.spark_partition_id(), pieces)
+    every_salt = F.sequence(F.lit(0), pieces - 1)
     salted = hot_keys.mark(rows).select(*rows.columns, salt.alias("_salt"))
     copies = hot_keys.mark(lookup).select(*lookup.columns, F.explode(every_salt).alias("_salt"))
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkroster.operators.joins import join_on, join_salted, join_summary
-from sparkroster.sources.storage import small_frame
+from sparkroster.sources.storage import materialize, small_frame
 from tests.support.compare import assert_rows
 from tests.support.plans import executed_plan_of, plan_of
 
@@ -39,10 +39,12 @@ def test_salting_does_not_change_the_result(shuffling_spark, how):
     assert_rows(join_salted(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how))
 
 
-def test_salting_spreads_a_flood_of_equal_rows(shuffling_spark):
-    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
-    rows = shuffling_spark.range(10_000, numPartitions=24).select(key)
-    joined = join_salted(rows, rows.distinct(), ["key"])
+@pytest.mark.parametrize("flood", ["equal_rows", "different_rows_in_one_file"])
+def test_salting_spreads_a_flooded_key(shuffling_spark, flood):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0)
+    rows = shuffling_spark.range(10_000, numPartitions=24).withColumn("key", key)
+    rows = rows.drop("id") if flood == "equal_rows" else materialize(rows.coalesce(1), "rows")
+    joined = join_salted(rows, rows.select("key").distinct(), ["key"])
     task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 10_000
     assert max(task_sizes) < 6000
