@@ -1,15 +1,18 @@
 """Working storage that every executor can reach and that outlives any of them.
 
-Intermediate tables go to `<spark.checkpoint.dir>/sparkroster/<application id>/`. Results are lazy
-and keep reading those tables, so nothing is removed here; the application's folder can be expired
-once the application has ended.
+Intermediate tables go to `<spark.checkpoint.dir>/sparkroster/<application id>/`. Loops `release`
+the passes that they no longer read. Results are lazy and keep reading the last ones, so what is
+left of the application's folder can be expired once the application has ended. A local session
+without the setting gets a temporary folder, which ends with the process.
 """
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def child_path(folder: str, *names: str) -> str:
     """Join path parts with slashes, which suits local paths and storage URIs alike."""
@@ -36,7 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="sparkroster-")
+    folder = tempfile.TemporaryDirectory(prefix="sparkroster-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -71,6 +78,17 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned and that nothing will read again.
+
+    Any other frame is left alone, so only folders that this process made can be removed.
+    """
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, path = _resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system the glob names."""
     file_system, glob = _resolve(spark, pattern)
@@ -88,7 +106,9 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
