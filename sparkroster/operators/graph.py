@@ -3,13 +3,10 @@
 Every pass is written to shared storage, so a lost executor costs at most the pass it was in.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_summary
 from sparkroster.sources.storage import materialize, materialize_measured
 
 # Pointers followed per pass, so a pass multiplies the distance covered by one more than this.
@@ -74,71 +71,3 @@ def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         F.coalesce("onward.is_done", F.lit(True)).alias("is_done"),
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per `node` of the undirected (`a`, `b`) edges, with its `component` and that
-    component's `size`. A component is named by its least node.
-
-    The graph is contracted at random (after Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020): nodes merge into a neighbour, edges within a merged node disappear,
-    and so each pass works on a fraction of the one before, however long the chains are.
-    """
-    mergers = []
-    for seed in count():
-        leaders = _choose_leaders(edges, seed)
-        mergers.append(leaders)
-        edges, tally = materialize_measured(_contract(edges, leaders), "edges", left=F.count("*"))
-        if not tally["left"]:
-            break
-
-    # From here on a giant component is a single, hot key.
-    labels = mergers.pop()
-    for leaders in reversed(mergers):
-        merged = join_summary(leaders, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = merged.select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize(labels, "labels")
-    components = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_summary(labels, components, ["leader"]).select("node", "component", "size")
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a `leader`, found by stepping a few times to the neighbour of least hash.
-
-    A node may not stay put, so a hub swallows all its leaves at once. Such walks end up swinging
-    between two nodes, and taking the lesser of a walk's last two brings both halves together.
-    """
-
-    def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    favourites = materialize(
-        edges.select(F.inline(both_ways("a", "b")).alias("node", "leader"))
-        .groupBy("node")
-        .agg(F.min_by("leader", lot("leader")).alias("leader")),
-        "favourites",
-    )
-    walks = favourites
-    for _ in range(HOPS_PER_PASS):
-        walks = _relabel(walks.withColumn("previous", F.col("leader")), "leader", favourites)
-    leader = F.when(lot("previous") < lot("leader"), F.col("previous")).otherwise(F.col("leader"))
-    return materialize(walks.select("node", leader.alias("leader")), "leaders")
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The different edges that remain between leaders."""
-    return (
-        _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = rows.join(lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkroster.operators.graph import connected_components, follow_to_root
+from sparkroster.operators.components import connected_components
+from sparkroster.operators.graph import follow_to_root
 from sparkroster.operators.grouping import last_per_key
 from sparkroster.sources.tables import read_table
 

@@ -3,7 +3,8 @@
 from itertools import pairwise
 from random import Random
 
-from sparkroster.operators.graph import connected_components, follow_to_root
+from sparkroster.operators.components import connected_components
+from sparkroster.operators.graph import follow_to_root
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows
 
