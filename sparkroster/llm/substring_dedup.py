@@ -38,7 +38,7 @@ SEGMENTS_PER_ANCHOR = 512
 _SLICE_BYTES = 2**20
 _SEGMENTS = """key binary, start int, size int, anchor bigint, digest binary, copies bigint,
     is_periodic boolean"""
-_SPANS = "array<struct<start: bigint, end: bigint>>"
+_CUTS = "key binary, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
 
 def cut_repeats(
@@ -61,11 +61,8 @@ def cut_repeats(
         F.lit(1).cast("bigint").alias("copies"),
     ).where(F.length("data") >= min_length)
     grams = sorted({math.ceil(min_length * share) for share in (0.25, 0.9, 1)})
-    suspects, covered = _find_repeats(texts, min_length, grams, segments_per_anchor)
-    per_text = covered.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    return suspects.join(per_text, "key").mapInArrow(
-        _cut_out, f"key binary, spans {_SPANS}, kept binary"
-    )
+    suspects, spans = _find_repeats(texts, min_length, grams, segments_per_anchor)
+    return suspects.join(spans, "key").mapInArrow(_cut_out, _CUTS)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -87,8 +84,8 @@ def _find_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """Search rows of `key`, `data` and `copies` for repeated windows.
 
-    Returns the `key` and `data` of the texts that might have one, and rows of `key`, `start` and
-    `end` for the bytes that repeated windows cover.
+    Returns the `key` and `data` of the texts that might have one, and for each `key` that does
+    the maximal `spans` that its repeated windows cover.
     """
     gram, *longer_grams = grams
     places = _shared_segments(texts, window, gram)
@@ -119,13 +116,25 @@ def _find_repeats(
     )
     if tally["crowded"]:
         crowd = _segment_bytes(suspects, is_crowded=True).drop("anchor")
-        found = found.union(_find_repeats(crowd, window, longer_grams, segments_per_anchor)[1])
+        _, spans = _find_repeats(crowd, window, longer_grams, segments_per_anchor)
+        found = found.union(spans.select("key", F.inline("spans")))
     covered = join_salted(
         places.select("digest", "key", F.col("start").cast("bigint").alias("origin")),
         found.withColumnRenamed("key", "digest"),
         ["digest"],
     ).select("key", *((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    return suspects.select("key", "data"), covered
+    return suspects.select("key", "data"), _merge_spans(covered)
+
+
+def _merge_spans(covered: DataFrame) -> DataFrame:
+    """Join each key's stretches that overlap or touch. With starts and ends sorted apart, a gap
+    lies wherever a start comes after the end before it."""
+    edges = covered.groupBy("key").agg(
+        *(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end"))
+    )
+    opens = F.filter("starts", lambda start, n: (n == 0) | (start > F.get("ends", n - 1)))
+    closes = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
+    return edges.select("key", F.arrays_zip(opens.alias("start"), closes.alias("end")).alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -232,28 +241,15 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each text's covered stretches into maximal spans, and keep the bytes between them."""
     for batch in slices(batches, "data", _SLICE_BYTES):
         texts = bytes_of(batch["data"])
-        covered, origins = _flatten(batch["covered"], texts)
-        starts = np.sort(origins + covered["start"].to_numpy())
-        ends = np.sort(origins + covered["end"].to_numpy())
-        opens = np.append(True, (starts[1:] > ends[:-1]) | (origins[1:] > origins[:-1]))
-        starts, ends, origins = starts[opens], ends[np.roll(opens, -1)], origins[opens]
-
-        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        spans_before = np.searchsorted(starts, texts.offsets)
+        spans, origins = _flatten(batch["spans"], texts)
+        starts, ends = (origins + spans[edge].to_numpy() for edge in ("start", "end"))
         kept = Ragged(
             np.delete(texts.values, ranges(starts, ends - starts)),
-            texts.offsets - offsets_of(ends - starts)[spans_before],
-        )
-        yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "spans": pa.ListArray.from_arrays(spans_before.astype(np.int32), spans),
-                "kept": kept.to_binary(),
-            }
+            texts.offsets - offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)],
         )
+        yield batch.select(["key", "spans"]).append_column("kept", kept.to_binary())
 
 
 def _flatten(lists: pa.ListArray, texts: Ragged) -> tuple[pa.RecordBatch, np.ndarray]:
