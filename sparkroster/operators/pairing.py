@@ -1,101 +1,88 @@
 """One-to-one pairing of requests with offers, without ever listing candidate pairs.
 
-Within a circle of rows that have something in common, the requests and the offers are each lined
-up, and the n-th request takes the n-th offer. Whoever is left over tries the next, wider circle.
+A circle is the rows that have one thing in common, and a row may be in many. In each round the
+requests and the offers of every circle are lined up, and the n-th request is proposed to the n-th
+offer. Each row accepts one proposal at most, and the rest go into the next round.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.operators.joins import join_on
-from sparkroster.sources.storage import materialize, materialize_measured
+from sparkroster.operators.sequences import ordered_window
+from sparkroster.sources.storage import materialize, materialize_measured, release
 
-SHARD_ROWS = 25_000
-_SHARD = ("_pool", "_shard")
 
+def circles_of(*shared: Column, any_of: Column | None = None) -> Column:
+    """The circles of rows that agree on all `shared` values and on one element of `any_of`.
 
-@dataclass(frozen=True)
-class Pool:
-    """Partners must agree on `key`. They preferably also agree on all columns of one of the
-    `circles`, the earlier the better. Null agrees with nothing."""
-
-    key: Column
-    circles: Sequence[Sequence[Column]] = ()
-
+    Null agrees with nothing.
+    """
+    elements = F.array(F.lit(0)) if any_of is None else F.array_distinct(F.array_compact(any_of))
+    circles = F.transform(elements, lambda element: F.xxhash64(element, *shared))
+    for value in shared:
+        circles = F.when(value.isNotNull(), circles)
+    return circles
 
-def pair_off(
-    rows: DataFrame, pool: Pool, order: Sequence[str], shard_rows: int = SHARD_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """Return the requests that got an `offer`, which is a struct, and all rows that are left over.
 
-    `is_offer` tells the two kinds of row apart, and the unique `order` says who is served first.
-    No pool is left with both a request and an offer.
+def pair_off(rows: DataFrame, tiers: Sequence[Sequence[Column]]) -> DataFrame:
+    """The pairs of a `request` and an `offer`, each given by its row's unique `ticket`.
 
-    A large pool is dealt into shards, each of which runs through all circles after one shuffle.
-    What the shards leave over is dealt again, until that fits in one shard or is of one kind.
+    `is_offer` tells the two kinds of row apart, and those of lower `precedence` line up first. A
+    tier lists `circles_of`, the closest first. It is used until none of its circles has both a
+    request and an offer left, and only then comes the next. The size of a circle decides how its
+    line is spread over tasks, but never who is paired.
     """
-    paired = []
-    for seed in count():
-        pooled = rows.withColumn("_pool", pool.key)
-        sizes, measured = materialize_measured(
-            _count_shards(pooled, shard_rows), "pools", split=F.count_if(F.col("_shards") > 1)
+    rounds = []
+    for tier in tiers:
+        entries = (
+            rows.select("ticket", "is_offer", "precedence", F.posexplode(F.array(*tier)))
+            .withColumnRenamed("pos", "distance")
+            .withColumn("col", F.explode("col"))
+            .withColumn("circle", F.xxhash64("distance", "col"))
+            .drop("col")
         )
-        # A row whose pool has no partner for it gets a shard to itself.
-        lot = F.xxhash64(F.lit(seed), *order)
-        dealt = join_on(pooled, sizes, ["_pool"], "left").withColumn(
-            "_shard", F.coalesce(F.pmod(lot, F.col("_shards")), lot)
+        waiting = materialize(_without(entries, rounds), "entries")
+        for seed in count():
+            pairs, tally = materialize_measured(_propose(waiting, seed), "pairs", made=F.count("*"))
+            rounds.append(pairs)
+            if not tally["made"]:
+                break
+            previous, waiting = waiting, materialize(_without(waiting, [pairs]), "entries")
+            release(previous)
+        release(waiting)
+    return union_all(rounds)
+
+
+def _without(entries: DataFrame, rounds: Sequence[DataFrame]) -> DataFrame:
+    if not rounds:
+        return entries
+    paired = union_all(rounds).select(F.explode(F.array("request", "offer")).alias("ticket"))
+    return entries.join(paired, "ticket", "left_anti")
+
+
+def _propose(entries: DataFrame, seed: int) -> DataFrame:
+    """One round's pairs. There is at least one as long as some circle has both kinds of row."""
+    # Every circle has an order of its own, or the same rows would get all the proposals.
+    drawn = entries.withColumn("lot", F.xxhash64(F.lit(seed), "circle", "ticket"))
+    lines = ordered_window(drawn, ["circle", "is_offer"], ["precedence", "lot"])
+    is_offer, ticket = F.col("is_offer"), F.col("ticket")
+    proposals = (
+        lines.with_running_count("turn", F.lit(True))
+        .result()
+        .groupBy("distance", "circle", "turn")
+        .agg(
+            F.max(F.when(~is_offer, ticket)).alias("request"),
+            F.max(F.when(is_offer, ticket)).alias("offer"),
+            F.sum("precedence").alias("precedence"),
+            F.min("lot").alias("lot"),
         )
-        served = materialize(_pair_in_shards(dealt, pool, order, rows.columns), "pairs")
-        paired.append(served.where(F.isnotnull("offer") & ~F.col("is_offer")))
-        rows = served.where(F.isnull("offer")).drop("offer")
-        if not measured["split"]:
-            return union_all(paired), rows
-
-
-def _count_shards(pooled: DataFrame, shard_rows: int) -> DataFrame:
-    """The number of `_shards` of each pool that has both requests and offers."""
-    return (
-        pooled.where(F.isnotnull("_pool"))
-        .groupBy("_pool")
-        .agg(F.count("*").alias("size"), F.count_if("is_offer").alias("offers"))
-        .where(F.col("offers").between(1, F.col("size") - 1))
-        .select("_pool", F.ceil(F.col("size") / shard_rows).alias("_shards"))
-    )
-
-
-def _pair_in_shards(
-    dealt: DataFrame, pool: Pool, order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The given `columns` of every row, and for both rows of a pair those of the `offer`."""
-    rows = dealt.repartition(*_SHARD).withColumns({"_circle": F.lit(None), "_turn": F.lit(None)})
-    has_partner = F.isnotnull("_turn")
-    for number, circle in enumerate([*pool.circles, []]):
-        shared = [F.lit(number), F.col("_pool"), *circle]
-        next_circle = F.when(F.least(*map(F.isnotnull, shared)), F.xxhash64(*shared))
-        # Pairs stay behind in their circle, where each later line-up gives them the same turn.
-        own_circle = F.when(has_partner, F.col("_circle")).otherwise(next_circle)
-        rows = _line_up(rows.withColumn("_circle", own_circle), order)
-    offer = F.first(F.when(F.col("is_offer"), F.struct(*columns)), ignorenulls=True)
-    pair = Window.partitionBy("_circle", "_turn", *_SHARD)
-    return rows.select(*columns, F.when(has_partner, offer.over(pair)).alias("offer"))
-
-
-def _line_up(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give the n-th request and n-th offer of each `_circle` the `_turn` n, if both exist."""
-    line = Window.partitionBy("_circle", *_SHARD).orderBy("is_offer", *order)
-    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = rows.withColumns(
-        {
-            "_requests": F.count_if(~F.col("is_offer")).over(whole_line),
-            "_offers": F.count_if("is_offer").over(whole_line),
-            "_place": F.row_number().over(line),
-        }
+        .dropna()
     )
-    turn = F.col("_place") - F.when(F.col("is_offer"), F.col("_requests")).otherwise(0)
-    is_served = F.isnotnull("_circle") & (turn <= F.least("_requests", "_offers"))
-    return counted.withColumn("_turn", F.when(is_served, turn)).select(*rows.columns)
+    best = F.min(F.struct("distance", "precedence", "lot", "request", "offer")).alias("best")
+    for side in ("request", "offer"):
+        proposals = proposals.groupBy(side).agg(best).select("best.*")
+    return proposals.select("request", "offer")

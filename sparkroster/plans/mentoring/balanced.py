@@ -1,16 +1,16 @@
 """One mentor per underperformer, chosen for what they share, with a limit per mentor.
 
-Every mentor offers a fixed number of seats. Mentees are paired with seats in their own department
-first, then across the company by skill, and last at their own location. A mentee therefore goes
-without a mentor only if neither their department nor their location has a seat left.
+Every mentor offers a fixed number of seats. Mentees are paired with seats by any shared skill: first
+in their own department, then across the company. Only those for whom no such seat is left fall
+back on a seat in their department or at their location. Throughout, a nearby mentor is preferred.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
-from sparkroster.operators.grouping import last_per_key, union_all
-from sparkroster.operators.pairing import Pool, pair_off
+from sparkroster.operators.grouping import last_per_key
+from sparkroster.operators.pairing import circles_of, pair_off
 from sparkroster.plans.quality.duplicates import RECENCY_ORDER
 from sparkroster.rules import DEFAULT_RULES, Rules
 from sparkroster.sources.outputs import publish
@@ -19,8 +19,6 @@ from sparkroster.sources.tables import read_clean_employees
 
 DEFAULT_CAPACITY = 4
 _PLACES = ("department", "location")
-# Every mentor's first seat is taken before anyone's second, which evens out the load.
-_SERVING_ORDER = ("seat", "luck", "id")
 
 
 def match_mentors(
@@ -33,26 +31,37 @@ def match_mentors(
     """
     if capacity < 1:
         raise ValueError("a mentor needs room for at least one mentee")
+    people = materialize(_people(records, rules), "people")
     seats = F.sequence(F.lit(1), F.when(F.col("is_offer"), capacity).otherwise(1))
-    waiting = materialize(_people(records, rules), "people").withColumn("seat", F.explode(seats))
-    placed = []
-    for pool in _pools():
-        pairs, waiting = pair_off(waiting, pool, _SERVING_ORDER)
-        placed.append(pairs)
-
-    mentee = [F.col("id").alias("mentee_id"), *_PLACES]
-    matches = union_all(placed).select(
-        *mentee,
-        F.col("offer.id").alias("mentor_id"),
-        F.array_intersect("skills", "offer.skills").alias("shared_skills"),
-        *(
-            F.nvl(F.col(place) == F.col(f"offer.{place}"), F.lit(False)).alias(f"same_{place}")
-            for place in _PLACES
-        ),
+    # First seats line up before second ones, which evens out the load.
+    tickets = people.withColumn("precedence", F.explode(seats)).withColumn(
+        "ticket", F.struct("id", "precedence")
+    )
+    pairs = pair_off(tickets, _tiers()).select(
+        F.col("request.id").alias("id"), F.col("offer.id").alias("mentor_id")
+    )
+    mentors = people.where("is_offer").select(
+        F.col("id").alias("mentor_id"), F.struct("skills", *_PLACES).alias("mentor")
     )
     load = F.count("*").over(Window.partitionBy("mentor_id")).cast("int")
-    unplaced = waiting.where("NOT is_offer").select(*mentee)
-    return union_all([matches.withColumn("mentor_load", load), unplaced])
+    matches = pairs.withColumn("mentor_load", load).join(mentors, "mentor_id")
+
+    def is_same(place: str) -> Column:
+        agrees = F.nvl(F.col(place) == F.col(f"mentor.{place}"), F.lit(False))
+        return F.when(F.isnotnull("mentor_id"), agrees).alias(f"same_{place}")
+
+    return (
+        people.where("NOT is_offer")
+        .join(matches, "id", "left")
+        .select(
+            F.col("id").alias("mentee_id"),
+            *_PLACES,
+            "mentor_id",
+            F.array_intersect("skills", "mentor.skills").alias("shared_skills"),
+            *map(is_same, _PLACES),
+            "mentor_load",
+        )
+    )
 
 
 def _people(records: DataFrame, rules: Rules) -> DataFrame:
@@ -72,29 +81,20 @@ def _people(records: DataFrame, rules: Rules) -> DataFrame:
     return (
         last_per_key(described, ["id"], [*RECENCY_ORDER, "is_offer"])
         .where(F.isnotnull("is_offer"))
-        .select("id", "is_offer", "profile.*", F.hash("id").cast("bigint").alias("luck"))
+        .select("id", "is_offer", "profile.*")
     )
 
 
-def _pools() -> list[Pool]:
+def _tiers() -> list[list[Column]]:
     """Where partners are sought, from the closest match to the loosest."""
-    department, location = map(F.col, _PLACES)
-    skills = [_skill_on_turn(turn) for turn in range(3)]
-    nearby_with_skill = [[location, skill] for skill in skills[:2]]
-    with_skill = [[skill] for skill in skills]
+    department, location, skills = map(F.col, (*_PLACES, "skills"))
     return [
-        Pool(department, [*nearby_with_skill, *with_skill, [location]]),
-        Pool(skills[0], [[location]]),
-        Pool(location, [[skills[1]]]),
+        [circles_of(department, location, any_of=skills), circles_of(department, any_of=skills)],
+        [circles_of(location, any_of=skills), circles_of(any_of=skills)],
+        [circles_of(department, location), circles_of(department), circles_of(location)],
     ]
 
 
-def _skill_on_turn(turn: int) -> Column:
-    """One of a person's skills; successive turns, and a mentor's seats, rotate through them."""
-    index = F.pmod(F.col("luck") + F.col("seat") + turn, F.greatest(F.size("skills"), F.lit(1)))
-    return F.get("skills", index.cast("int"))
-
-
 def balanced_mentor_matching(
     spark: SparkSession,
     data_dir: str,

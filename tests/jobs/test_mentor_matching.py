@@ -40,6 +40,8 @@ def test_nobody_is_overloaded_or_left_beside_a_free_seat(spark, capacity):
     with_seats = [mentor for id, mentor in mentors.items() if loads[id] < capacity]
     for match in matches:
         mentee = mentees[match.mentee_id]
+        if not match.shared_skills:
+            assert not any(shared_by(mentee, mentor)[0] for mentor in with_seats)
         if match.mentor_id is None:
             assert not any(any(shared_by(mentee, mentor)[1:]) for mentor in with_seats)
         else:
@@ -64,5 +66,24 @@ def test_the_closest_mentor_is_preferred_and_the_latest_record_decides(spark):
     assert_rows(matches, [(4, 3), (5, 1), (6, None)])
 
 
+def test_everyone_in_a_very_large_department_is_paired_by_skill(spark):
+    rows = [
+        employee(id, skills=[f"Skill {id // 2}"], **(MENTOR if id % 2 else MENTEE))
+        for id in range(26_000)
+    ]
+    matches = match_mentors(frame(spark, rows), capacity=1).select("mentee_id", "mentor_id")
+    assert_rows(matches, [(id, id + 1) for id in range(0, 26_000, 2)])
+
+
+def test_any_one_of_many_skills_finds_a_mentor_elsewhere(spark):
+    rows = []
+    for id in range(100):
+        skills = [f"Skill {id}.{n}" for n in range(5)]
+        rows.append(employee(id, "Depot", "YYT", skills=skills, **MENTEE))
+        rows.append(employee(100 + id, "Legal", "NYC", skills=["Law", skills[id % 5]], **MENTOR))
+    matches = match_mentors(frame(spark, rows)).select("mentee_id", "mentor_id")
+    assert_rows(matches, [(id, 100 + id) for id in range(100)])
+
+
 def test_empty_input_gives_no_rows(spark, empty_dir):
     assert_rows(balanced_mentor_matching(spark, empty_dir), [])

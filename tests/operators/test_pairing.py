@@ -1,43 +1,43 @@
-"""Pairing uses nothing twice, loses nothing, and leaves no pair that could still be made."""
+"""Pairing uses nothing twice, and leaves no pair that could still be made."""
 
-from collections import Counter
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
-from sparkroster.operators.pairing import Pool, pair_off
+from sparkroster.operators import skew
+from sparkroster.operators.pairing import circles_of, pair_off
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows, rows_of
 
-SCHEMA = "id int, is_offer boolean, team string, floor int"
+SCHEMA = "ticket int, is_offer boolean, precedence int, team string, topics array<int>"
 
 
-@pytest.mark.parametrize("shard_rows", [1000, 40], ids=["whole_pools", "sharded_pools"])
-def test_every_pool_makes_as_many_pairs_as_it_can(shuffling_spark, shard_rows):
+def test_no_circle_keeps_both_kinds_however_large_circles_are_split(spark, monkeypatch):
     random = Random(0)
-    teams = ["hot"] * 6 + ["a", "b", None]
+    teams, topics = ["hot"] * 6 + ["a", None], [1, 1, 1, 2, 3, None]
     rows = [
-        (id, random.random() < 0.5, random.choice(teams), random.choice([1, 2, None]))
-        for id in range(400)
-    ] + [(400, True, "only offers", 1)]
-    pool = Pool(F.col("team"), [[F.col("floor")]])
-    paired, left = pair_off(small_frame(shuffling_spark, rows, SCHEMA), pool, ["id"], shard_rows)
-
-    pairs = [(row[:-1], tuple(row[-1].values())) for row in rows_of(paired)]
-    assert sorted([row for pair in pairs for row in pair] + rows_of(left)) == rows
-    assert all(not request[1] and offer[1] and request[2] == offer[2] for request, offer in pairs)
-    offers, requests = (
-        Counter(team for _, is_offer, team, _ in rows if team and is_offer == kind)
-        for kind in (True, False)
-    )
-    assert Counter(request[2] for request, _ in pairs) == offers & requests
-
-
-def test_a_closer_circle_goes_before_the_serving_order(spark):
-    requests = [(1, False, "a", None), (2, False, "a", 7), (3, False, "a", 9)]
-    offers = [(4, True, "a", 9), (5, True, "a", 8)]
-    rows = small_frame(spark, requests + offers, SCHEMA)
-    paired, left = pair_off(rows, Pool(F.col("team"), [[F.col("floor")]]), ["id"])
-    assert_rows(paired.select("id", "offer.id"), [(3, 4), (1, 5)])
-    assert_rows(left, [(2, False, "a", 7)])
+        (ticket, random.random() < 0.3, 0, random.choice(teams), random.choices(topics, k=2))
+        for ticket in range(200)
+    ]
+    tiers = [[circles_of(F.col("team"), any_of=F.col("topics"))]]
+
+    def fit(request, offer):
+        same_team = request[3] is not None and request[3] == offer[3]
+        return not request[1] and offer[1] and same_team and set(request[4]) & set(offer[4]) - {None}
+
+    pairs = rows_of(pair_off(small_frame(spark, rows, SCHEMA), tiers))
+    paired = {ticket for pair in pairs for ticket in pair}
+    left = [row for row in rows if row[0] not in paired]
+    assert len(paired) == 2 * len(pairs)
+    assert all(fit(rows[request], rows[offer]) for request, offer in pairs)
+    assert not any(fit(request, offer) for request in left for offer in left)
+
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", 0)
+    assert_rows(pair_off(small_frame(spark, rows, SCHEMA), tiers), pairs)
+
+
+def test_a_closer_tier_goes_before_precedence(spark):
+    requests = [(1, False, 1, "a", None), (2, False, 2, "a", [7]), (3, False, 3, "a", [9])]
+    offers = [(4, True, 1, "a", [9]), (5, True, 2, "a", [8])]
+    tiers = [[circles_of(any_of=F.col("topics"))], [circles_of(F.col("team"))]]
+    assert_rows(pair_off(small_frame(spark, requests + offers, SCHEMA), tiers), [(3, 4), (1, 5)])
