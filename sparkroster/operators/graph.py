@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
-from sparkroster.sources.storage import materialize, materialize_measured
+from sparkroster.sources.storage import materialize, materialize_measured, release
 
 # Pointers followed per pass, so a pass multiplies the distance covered by one more than this.
 HOPS_PER_PASS = 3
@@ -32,7 +32,7 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     shortest of those that can finish always does, so once a pass finishes none, only rings remain.
     """
     is_open = ~F.col("is_done")
-    walks = materialize(
+    first_steps = walks = materialize(
         parents.select(
             "node",
             "parent",
@@ -55,6 +55,7 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
         )
         finished.append(walks.where("is_done"))
         if not tally["done"] or not tally["open"]:
+            release(first_steps)
             endless = walks.where(is_open).select("node", "parent")
             return union_all([*finished, endless]).drop("is_done")
 

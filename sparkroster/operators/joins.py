@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.operators.skew import HotKeys
 from sparkroster.session import broadcast_limit, shuffle_tasks
-from sparkroster.sources.storage import materialize_sized
+from sparkroster.sources.storage import materialize, stored_bytes
 
 # Salted pieces are hashed to tasks, so several pieces per task even out the collisions.
 PIECES_PER_TASK = 4
@@ -64,7 +64,8 @@ class StoredLookup:
     @classmethod
     def of(cls, lookup: DataFrame) -> "StoredLookup":
         """Compute `lookup` once."""
-        return cls(*materialize_sized(lookup, "lookup"))
+        stored = materialize(lookup, "lookup")
+        return cls(stored, stored_bytes(stored))
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str, census: DataFrame | None = None

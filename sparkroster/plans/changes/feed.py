@@ -44,6 +44,11 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~is_valid_change()).withColumn("reasons", reasons)
 
 
+def each_once(changes: DataFrame) -> DataFrame:
+    """The changes without their repeated deliveries."""
+    return changes.dropDuplicates(["change_id"])
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The deciding change of each id. A delete stays, so that no older upsert can outlive it."""
     return last_per_key(changes, ["id"], CHANGE_ORDER)

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from sparkroster.functions.employee import department
 from sparkroster.operators.grouping import union_all
 from sparkroster.operators.joins import StoredLookup, join_on
+from sparkroster.operators.shelves import in_shelf_order, on_shelves, shelves_used, with_shelf
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_delete, last_changes, valid_changes
 from sparkroster.plans.changes.merge import as_unchanged
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import materialize, materialize_measured
+from sparkroster.sources.storage import materialize, materialize_measured, release, stored_bytes
 from sparkroster.sources.tables import read_clean_employees, read_table
 from sparkroster.sources.versioned import VersionedTable
 
-MAX_LEDGER_DELTAS = 20
 _LEDGER = (
     "id bigint, changed_at timestamp, change_id bigint, department string, salary float, "
-    "heads bigint"
+    "heads bigint, shelf int"
 )
+_SALARIES = "department string, salary float, heads bigint, shelf int"
 _TOTALS = (
     "department string, employee_count bigint, total_salary double, "
     "max_salary float, min_salary float"
@@ -34,25 +35,29 @@ class DepartmentStatistics:
     A batch books each new record with one head and takes back the records that it replaces with
     negative `heads`; a delete is booked without a salary. Those bookings alone correct the counts
     and sums. A highest or lowest salary cannot be subtracted, so a department that loses one is
-    computed afresh from the ledger.
+    computed afresh from `salaries`, which counts the heads per department and salary. The ledger is
+    shelved by id and the salaries by department, so a small batch reads little of either.
     """
 
     ledger: VersionedTable
+    salaries: VersionedTable
     totals: VersionedTable
 
     @classmethod
     def at(cls, folder: OutputFolder) -> "DepartmentStatistics":
         """The statistics kept in an output folder."""
         return cls(
-            folder.table("salary_ledger", _LEDGER, _net_heads, MAX_LEDGER_DELTAS),
+            folder.table("salary_ledger", _LEDGER, _net_shelved),
+            folder.table("department_salaries", _SALARIES, _net_shelved),
             folder.table("department_totals", _TOTALS),
         )
 
     def start(self, records: DataFrame) -> None:
         """Store the statistics of the clean `records` as batch 0, unless that has been done."""
-        if self.totals.latest_version() is None:
-            self.ledger.replace(0, _as_bookings(as_unchanged(records)))
-            self.totals.replace(0, _totals_of(self.ledger.read()))
+        if self.totals.next_version() == 0:
+            self.ledger.replace(0, in_shelf_order(_as_bookings(as_unchanged(records))))
+            self.salaries.merge(0, _salaries_of(self.ledger.read()))
+            self.totals.replace(0, _totals_of(self.salaries.read()))
 
     def apply(self, changes: DataFrame) -> None:
         """Take in the next batch. Changes that were taken in before alter nothing.
@@ -63,19 +68,25 @@ class DepartmentStatistics:
         batch_no = self.totals.next_version()
         if batch_no == 0:
             raise RuntimeError("call start before applying changes")
-        booked = self.ledger.read_unfolded(before=batch_no)
-        bookings = materialize(_new_bookings(changes, booked), "bookings")
+        bookings = _new_bookings(changes, self.ledger.read_unfolded(before=batch_no))
         self.ledger.merge(batch_no, bookings)
-
-        adjusted, tally = materialize_measured(
-            _adjust(self.totals.read(), bookings), "totals", stale=F.count_if("lost_extreme")
+        self.salaries.merge(batch_no, _salaries_of(bookings))
+
+        stale_shelf = F.when(F.col("lost_extreme"), F.col("shelf"))
+        adjusted, measured = materialize_measured(
+            with_shelf(_adjust(self.totals.read(), bookings), "department").withColumn(
+                "shelf", stale_shelf
+            ),
+            "totals",
+            shelves=shelves_used(),
         )
-        totals = adjusted.where("NOT lost_extreme").drop("lost_extreme")
-        if tally["stale"]:
-            stale = adjusted.where("lost_extreme").select("department")
-            members = join_on(self.ledger.read_unfolded(), stale, ["department"], "left_semi")
-            totals = totals.unionByName(_totals_of(_heads_per_salary(members)))
+        totals = adjusted.where("NOT lost_extreme").drop("lost_extreme", "shelf")
+        if measured["shelves"]:
+            nearby = on_shelves(self.salaries.read_unfolded(), measured["shelves"])
+            members = join_on(nearby, adjusted.where("lost_extreme"), ["department"], "left_semi")
+            totals = totals.unionByName(_totals_of(_net_heads(members)))
         self.totals.replace(batch_no, totals)
+        release(bookings, adjusted)
 
     def read(self) -> DataFrame:
         """The current statistics: one row per department that has records."""
@@ -88,20 +99,26 @@ class DepartmentStatistics:
 def _as_bookings(rows: DataFrame) -> DataFrame:
     salary = F.when(~is_delete(), F.col("salary")).alias("salary")
     heads = F.lit(1).cast("bigint").alias("heads")
-    return rows.select("id", *CHANGE_ORDER, department(), salary, heads)
+    return with_shelf(rows.select("id", *CHANGE_ORDER, department(), salary, heads), "id")
 
 
 def _new_bookings(changes: DataFrame, booked: DataFrame) -> DataFrame:
-    """Each id's last change, if it is newer than all that are booked, less what it replaces."""
-    order = F.struct(*CHANGE_ORDER)
-    known = booked.where(F.isnotnull("change_id")).select(
-        F.col("id").alias("known_id"), order.alias("known_order")
+    """Store each id's last change, if it is newer than all that are booked, less what it replaces."""
+    latest, measured = materialize_measured(
+        last_changes(_as_bookings(valid_changes(changes))), "changes", shelves=shelves_used()
     )
-    is_outdated = (F.col("id") == F.col("known_id")) & (order <= F.col("known_order"))
-    latest = last_changes(_as_bookings(valid_changes(changes)))
-    fresh = StoredLookup.of(latest.join(known, is_outdated, "left_anti"))
-    replaced = fresh.join(booked, ["id"], "left_semi")
-    return fresh.rows.unionByName(replaced.withColumn("heads", -F.col("heads")))
+    changed = StoredLookup(latest, stored_bytes(latest))
+    standing = _net_heads(changed.join(on_shelves(booked, measured["shelves"]), ["id"], "left_semi"))
+    order = F.struct(*CHANGE_ORDER)
+    incoming = latest.select("id", order.alias("incoming"))
+    standing = materialize(join_on(standing, incoming, ["id"]), "standing")
+
+    is_replaced = F.isnull("change_id") | (order < F.col("incoming"))
+    fresh = latest.join(standing.where(~is_replaced), "id", "left_anti")
+    taken_back = standing.where(is_replaced).drop("incoming").withColumn("heads", -F.col("heads"))
+    bookings = materialize(fresh.unionByName(taken_back), "bookings")
+    release(latest, standing)
+    return bookings
 
 
 def _net_heads(bookings: DataFrame) -> DataFrame:
@@ -110,8 +127,13 @@ def _net_heads(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy(*keys).agg(F.sum("heads").alias("heads")).where(F.col("heads") != 0)
 
 
-def _heads_per_salary(bookings: DataFrame) -> DataFrame:
-    return _net_heads(bookings.where(F.isnotnull("salary")).select("department", "salary", "heads"))
+def _net_shelved(bookings: DataFrame) -> DataFrame:
+    return in_shelf_order(_net_heads(bookings))
+
+
+def _salaries_of(bookings: DataFrame) -> DataFrame:
+    paid = bookings.where(F.isnotnull("salary"))
+    return with_shelf(paid.select("department", "salary", "heads"), "department")
 
 
 def _totals_of(members: DataFrame) -> DataFrame:
@@ -126,7 +148,7 @@ def _totals_of(members: DataFrame) -> DataFrame:
 def _adjust(totals: DataFrame, bookings: DataFrame) -> DataFrame:
     """The totals after the bookings; `lost_extreme` marks those that cannot be trusted."""
     heads, salary = F.col("heads"), F.col("salary")
-    corrections = _heads_per_salary(bookings).select(
+    corrections = _net_heads(_salaries_of(bookings)).select(
         "department",
         heads.alias("employee_count"),
         (heads * salary.cast("double")).alias("total_salary"),

@@ -8,17 +8,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkroster.functions.employee import department
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.joins import join_summary
-from sparkroster.plans.changes.feed import invalid_changes, is_delete, last_changes, valid_changes
+from sparkroster.plans.changes.feed import (
+    each_once,
+    invalid_changes,
+    is_delete,
+    last_changes,
+    valid_changes,
+)
 from sparkroster.sources.outputs import OutputFolder, run_together
 from sparkroster.sources.schemas import EMPLOYEE_CHANGES
 from sparkroster.sources.tables import read_clean_employees, read_table
 from sparkroster.sources.versioned import VersionedTable
 
+# The day at whose end the `employees` table was taken, and the day that audits usually ask for.
+BASE_DAY = date(2025, 12, 31)
 CLOSING_DAY = date(2026, 1, 31)
+REJECTED_CHANGES = StructType(list(EMPLOYEE_CHANGES)).add("reasons", "string")
 
 
 def as_unchanged(records: DataFrame) -> DataFrame:
@@ -48,21 +58,26 @@ def employee_table(folder: OutputFolder) -> VersionedTable:
     return folder.table("employee_table", EMPLOYEE_CHANGES, resolve_changes)
 
 
+def rejected_changes(folder: OutputFolder) -> VersionedTable:
+    """Each invalid change of all feeds merged so far, once, with its `reasons`."""
+    return folder.table("rejected_changes", REJECTED_CHANGES, each_once)
+
+
 def merge_changes(output: OutputFolder, records: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge `changes` into the folder's employee table and return its current records.
 
-    The table is started from `records` if there is none yet. Invalid changes are stored as
-    `rejected_changes`.
+    The table is started from `records` if there is none yet. After that, a merge writes little more
+    than its own changes. Invalid ones are added to `rejected_changes`.
     """
-    table = employee_table(output)
+    table, rejects = employee_table(output), rejected_changes(output)
 
     def merge() -> None:
-        if table.latest_version() is None:
+        if table.next_version() == 0:
             table.replace(0, as_unchanged(records))
         table.merge(table.next_version(), valid_changes(changes))
 
     def set_aside() -> None:
-        output.write("rejected_changes", invalid_changes(changes))
+        rejects.merge(rejects.next_version(), invalid_changes(changes))
 
     run_together(output.spark, {"merge": merge, "set_aside": set_aside})
     return current_records(table.read())
@@ -80,16 +95,27 @@ def apply_employee_changes(
     return _key_columns(merged)
 
 
-def reconstruct_records(records: DataFrame, changes: DataFrame, day: date) -> DataFrame:
-    """The records as they stood at the end of a UTC day, whenever its changes arrived."""
+def reconstruct_records(
+    records: DataFrame, changes: DataFrame, day: date, base_day: date
+) -> DataFrame:
+    """The records as they stood at the end of a UTC day, whenever its changes arrived.
+
+    `records` are those at the end of `base_day`. Changes cannot be undone, so an earlier day is
+    refused.
+    """
+    if day < base_day:
+        raise ValueError(f"cannot go back to {day}: the records are those of {base_day}")
     in_effect = valid_changes(changes).where(utc_date("changed_at") <= F.lit(day))
     return current_records(resolve_changes(as_unchanged(records).unionByName(in_effect)))
 
 
-def employees_as_of(spark: SparkSession, data_dir: str, day: date = CLOSING_DAY) -> DataFrame:
-    """Reconstruct the employee table at the end of a past day, for audits and restatements."""
+def employees_as_of(
+    spark: SparkSession, data_dir: str, day: date = CLOSING_DAY, base_day: date = BASE_DAY
+) -> DataFrame:
+    """Reconstruct the employee table at the end of `base_day` or of any day since, for audits."""
+    records = read_clean_employees(spark, data_dir)
     changes = read_table(spark, data_dir, "employee_changes")
-    return _key_columns(reconstruct_records(read_clean_employees(spark, data_dir), changes, day))
+    return _key_columns(reconstruct_records(records, changes, day, base_day))
 
 
 def _key_columns(records: DataFrame) -> DataFrame:

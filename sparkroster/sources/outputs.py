@@ -1,7 +1,8 @@
 """Named result datasets in an output folder, in one of several file formats."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -40,19 +41,27 @@ def supports_format(spark: SparkSession, file_format: str) -> bool:
     return True
 
 
-def run_together(
+@contextmanager
+def start_together(
     spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Run independent Spark actions side by side, so that none leaves the cluster half idle.
+) -> Iterator[dict[str, Future[Result]]]:
+    """Start independent Spark actions side by side, so that none leaves the cluster half idle.
 
-    All of them have ended by the time this returns or raises the first error.
+    All of them have ended by the time the block is left.
     """
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = {
+        yield {
             name: pool.submit(inheritable_thread_target(spark)(task))
             for name, task in tasks.items()
         }
-    return {name: future.result() for name, future in futures.items()}
+
+
+def run_together(
+    spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Run actions side by side to their end, and return their results or raise the first error."""
+    with start_together(spark, tasks) as futures:
+        return {name: future.result() for name, future in futures.items()}
 
 
 @dataclass(frozen=True)
@@ -97,11 +106,9 @@ class OutputFolder:
         writes = {name: partial(self.write, name, rows) for name, rows in datasets.items()}
         return run_together(self.spark, writes)
 
-    def table(
-        self, name: str, schema: StructType | str, fold: Fold = keep_all, max_deltas: int | None = 0
-    ) -> VersionedTable:
+    def table(self, name: str, schema: StructType | str, fold: Fold = keep_all) -> VersionedTable:
         """The folder's versioned table of this name, which need not exist yet."""
-        return VersionedTable(self.spark, child_path(self.path, name), schema, fold, max_deltas)
+        return VersionedTable(self.spark, child_path(self.path, name), schema, fold)
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folders: set[str] = set()
 
 
 def child_path(folder: str, *names: str) -> str:
@@ -58,15 +59,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, freezes values that would differ
     on recomputation, and gives the planner a measured size instead of an estimate.
     """
-    return _store(rows, new_folder(rows.sparkSession, label))
-
-
-def materialize_sized(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also return how many bytes were written."""
     folder = new_folder(rows.sparkSession, label)
-    stored = _store(rows, folder)
-    file_system, path = _resolve(rows.sparkSession, folder)
-    return stored, file_system.getContentSummary(path).getLength()
+    write_own_folder(rows, folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(
@@ -78,15 +75,37 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
-def release(*tables: DataFrame) -> None:
-    """Free the files of tables that `materialize` returned and that nothing will read again.
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a table that `materialize` returned."""
+    return bytes_in(table.sparkSession, _folder_of[table])
 
-    Any other frame is left alone, so only folders that this process made can be removed.
-    """
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that `materialize` returned. Any other frame is left alone."""
     for table in tables:
         if folder := _folder_of.pop(table, None):
-            file_system, path = _resolve(table.sparkSession, folder)
-            file_system.delete(path, True)
+            remove_own_folder(table.sparkSession, folder)
+
+
+def write_own_folder(rows: DataFrame, folder: str) -> None:
+    """Write `rows` as Parquet with a marker of completion, and note that this process did."""
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.parquet(folder, mode="overwrite")
+    _own_folders.add(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove the folder if this process wrote it, and otherwise do nothing."""
+    if folder in _own_folders:
+        _own_folders.discard(folder)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -104,13 +123,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    _folder_of[stored] = folder
-    return stored
-
-
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path for a location; PySpark has no file API of its own."""
     context = spark.sparkContext

@@ -7,6 +7,8 @@ from sparkroster.sources.schemas import EMPLOYEES, TABLE_SCHEMAS
 from sparkroster.sources.storage import child_path, matching_paths
 
 FILES_PER_BATCH = 1000
+# By default a stream skips files a week older than its newest, as moved or restored ones are.
+_ANY_FILE_AGE = "3650000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,5 +42,6 @@ def stream_table(
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(pattern)
     )

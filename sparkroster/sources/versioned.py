@@ -12,11 +12,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sparkroster.sources.storage import child_path, matching_paths
+from sparkroster.sources.storage import (
+    bytes_in,
+    child_path,
+    matching_paths,
+    remove_own_folder,
+    write_own_folder,
+)
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_COMPLETE_PART = re.compile(r"/((snapshot|delta)-(\d+))/_SUCCESS$")
+MAX_PARTS = 20
+RETAINED_STEPS = 5
+
+_COMPLETE_PART = re.compile(r"/(steps-(\d+)-(\d+))/_SUCCESS$")
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -25,84 +34,96 @@ def keep_all(rows: DataFrame) -> DataFrame:
 
 
 class _Part(NamedTuple):
-    version: int
-    is_snapshot: bool
+    """A folder that holds the outcome of the steps from `first` to `last`."""
+
+    last: int
+    first: int
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The latest snapshot under `path`, with the deltas written since then folded into it.
+    """The rows that the steps under `path` have brought, folded together.
 
     `fold` reduces any mix of stored and new rows to the table's rows, for example by keeping the
-    latest row per key. Up to `max_deltas` merges in a row store only their own rows, so that their
-    cost follows the batch and not the table; the next one writes a folded snapshot. With None
-    the table is only ever appended to.
+    latest row per key. A merge stores only its own rows until the table is in `max_parts` folders.
+    Then it takes in the latest small ones, but leaves a large one alone until about as much has
+    come after it. So the cost of merging follows the batches and not the table.
+
+    A folder that this process wrote is removed `retained_steps` after it was superseded, which is
+    how long a reader of the table has to finish.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     fold: Fold = keep_all
-    max_deltas: int | None = 0
-
-    def latest_version(self) -> int | None:
-        """The number of the last complete step, or None for a table that was never written."""
-        return max((part.version for part in self._parts()), default=None)
+    max_parts: int = MAX_PARTS
+    retained_steps: int = RETAINED_STEPS
 
     def next_version(self) -> int:
-        """The number of the step that follows the last complete one."""
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        """The number of the step that follows the last complete one; 0 for a new table."""
+        return max((part.last + 1 for part in self._parts()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before the given step."""
-        parts = self._live_parts(before)
-        rows = self._scan(parts)
-        return rows if all(part.is_snapshot for part in parts) else self.fold(rows)
+        parts = _live(self._parts(), before)
+        return self.fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def read_unfolded(self, before: int | None = None) -> DataFrame:
         """The rows that `read` would fold, for callers that narrow them down first."""
-        return self._scan(self._live_parts(before))
+        return self._scan(_live(self._parts(), before))
 
     def merge(self, version: int, rows: DataFrame) -> None:
         """Fold `rows` into the table as step `version`."""
-        parts = self._live_parts(before=version)
-        if parts and (self.max_deltas is None or len(parts) <= self.max_deltas):
-            self._write("delta", version, self.fold(rows))
-        else:
-            self.replace(version, self.fold(self._scan(parts).unionByName(rows) if parts else rows))
+        parts, first = self._parts(), version
+        if taken := self._parts_to_take_in(_live(parts, before=version)):
+            rows, first = self._scan(taken).unionByName(rows), taken[-1].first
+        self._write(parts, first, version, self.fold(rows))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table as step `version`."""
-        self._write("snapshot", version, rows)
+        self._write(self._parts(), 0, version, rows)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current table no longer needs, for a retention policy to expire."""
-        live = self._live_parts(before=None)
-        return [part.path for part in self._parts() if part not in live]
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        if version < self.next_version() - 1:
-            raise ValueError(f"{self.path} is already past version {version}")
-        (
-            rows.write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(child_path(self.path, f"{kind}-{version:010d}"))
-        )
+        """Folders that the table no longer needs. Those of earlier runs are for you to expire."""
+        parts = self._parts()
+        return sorted(part.path for part in set(parts).difference(_live(parts, None)))
+
+    def _parts_to_take_in(self, latest_first: list[_Part]) -> list[_Part]:
+        taken, gathered = [], 0
+        for part in latest_first if len(latest_first) >= self.max_parts else []:
+            size = bytes_in(self.spark, part.path)
+            if taken and size > 2 * gathered:
+                break
+            taken.append(part)
+            gathered += size
+        return taken
+
+    def _write(self, parts: list[_Part], first: int, last: int, rows: DataFrame) -> None:
+        if parts and last < parts[0].last:
+            raise ValueError(f"{self.path} is already past version {last}")
+        write_own_folder(rows, child_path(self.path, f"steps-{first:010d}-{last:010d}"))
+        old = [part for part in parts if part.last <= last - max(self.retained_steps, 1)]
+        for part in set(old).difference(_live(old, None)):
+            remove_own_folder(self.spark, part.path)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def _parts(self) -> list[_Part]:
-        markers = matching_paths(self.spark, child_path(self.path, "*", "_SUCCESS"))
-        return sorted(
-            _Part(int(found[3]), found[2] == "snapshot", child_path(self.path, found[1]))
-            for found in map(_COMPLETE_PART.search, markers)
-            if found
-        )
-
-    def _live_parts(self, before: int | None) -> list[_Part]:
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        start = max((index for index, part in enumerate(parts) if part.is_snapshot), default=0)
-        return parts[start:]
+        """All complete folders, the latest first."""
+        markers = matching_paths(self.spark, child_path(self.path, "steps-*", "_SUCCESS"))
+        names = filter(None, map(_COMPLETE_PART.search, markers))
+        parts = [_Part(int(name[3]), int(name[2]), child_path(self.path, name[1])) for name in names]
+        return sorted(parts, reverse=True)
+
+
+def _live(latest_first: list[_Part], before: int | None) -> list[_Part]:
+    """The parts that make up the table before the given step."""
+    live = []
+    for part in latest_first:
+        if before is None or part.last < before:
+            live.append(part)
+            before = part.first
+    return live

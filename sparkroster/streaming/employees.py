@@ -12,15 +12,15 @@ from sparkroster.operators.records import (
     flatten_metadata,
     only_invalid,
 )
-from sparkroster.plans.changes.feed import invalid_changes, last_changes, valid_changes
-from sparkroster.plans.changes.merge import current_records
+from sparkroster.plans.changes.feed import each_once, invalid_changes, last_changes, valid_changes
+from sparkroster.plans.changes.merge import REJECTED_CHANGES, current_records
 from sparkroster.plans.workforce.departments import summarize_departments
 from sparkroster.rules import CRITICAL_COLUMNS, DEFAULT_RULES, Rules
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.schemas import EMPLOYEE_CHANGES
 from sparkroster.sources.tables import FILES_PER_BATCH, stream_table
 from sparkroster.sources.versioned import VersionedTable
-from sparkroster.streaming.runtime import MAX_DELTAS, StreamOutput, await_all
+from sparkroster.streaming.runtime import StreamOutput, await_all
 
 _DEPARTMENTS = (
     "department string, employee_count bigint, avg_salary double, max_salary float, "
@@ -90,14 +90,19 @@ def stream_department_aggregations(
 
 def live_employees(folder: OutputFolder) -> VersionedTable:
     """Each id's deciding change. The table is the only state: it keeps deletes as markers."""
-    return folder.table("live_employees", EMPLOYEE_CHANGES, last_changes, MAX_DELTAS)
+    return folder.table("live_employees", EMPLOYEE_CHANGES, last_changes)
+
+
+def live_rejected_changes(folder: OutputFolder) -> VersionedTable:
+    """Each invalid change that the stream has brought, once, with its `reasons`."""
+    return folder.table("live_rejected_changes", REJECTED_CHANGES, each_once)
 
 
 def start_change_upsert(changes: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Start applying valid changes to `live_employees` and appending the others to a table."""
+    """Start applying valid changes to `live_employees` and setting the others aside."""
     return [
-        output.merge(live_employees(output.folder), changes, lambda batch, _: valid_changes(batch)),
-        output.append("live_rejected_changes", invalid_changes(changes)),
+        output.merge(live_employees(output.folder), valid_changes(changes)),
+        output.merge(live_rejected_changes(output.folder), invalid_changes(changes)),
     ]
 
 

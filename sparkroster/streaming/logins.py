@@ -4,6 +4,8 @@ Sign-ins arrive days late and may be delivered again at any time. None is lost o
 each query remembers the ids it has seen, and folds the new sign-ins into a table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming.repeats import SeenIds
-from sparkroster.streaming.runtime import MAX_DELTAS, StreamOutput, await_all
+from sparkroster.streaming.runtime import StreamOutput, await_all
 
 LATE_AFTER_SECONDS = times.SECONDS_PER_HOUR
 SESSION_GAP_SECONDS = 30 * times.SECONDS_PER_MINUTE
@@ -35,25 +37,24 @@ def hourly_logins(folder: OutputFolder) -> VersionedTable:
             *(F.sum(name).alias(name) for name in ("login_count", "late_count"))
         )
 
-    return folder.table("hourly_logins", _HOURLY, add_up, MAX_DELTAS)
+    return folder.table("hourly_logins", _HOURLY, add_up)
 
 
 def start_hourly_logins(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start counting sign-ins, and those received late, in the UTC hour in which they happened."""
     seen = SeenIds.at(output.folder, "hourly_logins_seen", "login_id")
     is_late = F.col("received_at") > times.plus_seconds("login_at", LATE_AFTER_SECONDS)
+    logins = events.where(F.isnotnull("login_at")).select(
+        "login_id",
+        times.utc_hour_start("login_at").alias("window_start"),
+        "office_code",
+        is_late.cast("bigint").alias("late_count"),
+    )
 
-    def new_counts(batch: DataFrame, batch_id: int) -> DataFrame:
-        logins = batch.where(F.isnotnull("login_at")).select(
-            "login_id",
-            times.utc_hour_start("login_at").alias("window_start"),
-            "office_code",
-            is_late.cast("bigint").alias("late_count"),
-        )
-        fresh = seen.take_in(batch_id, batch, logins)
+    def as_counts(fresh: DataFrame) -> DataFrame:
         return fresh.drop("login_id").withColumn("login_count", F.lit(1))
 
-    return [output.merge(hourly_logins(output.folder), events, new_counts)]
+    return [output.merge_unseen(hourly_logins(output.folder), logins, seen, as_counts)]
 
 
 def stream_hourly_logins(
@@ -76,19 +77,18 @@ def login_sessions(folder: OutputFolder) -> VersionedTable:
     def join_up(sessions: DataFrame) -> DataFrame:
         return merge_sessions(sessions, "employee_id", "login_count", SESSION_GAP_SECONDS)
 
-    return folder.table("login_sessions", _SESSIONS, join_up, MAX_DELTAS)
+    return folder.table("login_sessions", _SESSIONS, join_up)
 
 
 def start_login_sessions(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Start merging each employee's timed sign-ins into `login_sessions`."""
     seen = SeenIds.at(output.folder, "login_sessions_seen", "login_id")
+    logins = events.select("login_id", "employee_id", "login_at").dropna()
 
-    def new_sessions(batch: DataFrame, batch_id: int) -> DataFrame:
-        logins = batch.select("login_id", "employee_id", "login_at").dropna()
-        fresh = seen.take_in(batch_id, batch, logins)
+    def new_sessions(fresh: DataFrame) -> DataFrame:
         return as_sessions(fresh, "employee_id", "login_at", "login_count")
 
-    return [output.merge(login_sessions(output.folder), events, new_sessions)]
+    return [output.merge_unseen(login_sessions(output.folder), logins, seen, new_sessions)]
 
 
 def stream_login_sessions(
@@ -106,8 +106,8 @@ def stream_login_sessions(
 
 
 def login_alerts(folder: OutputFolder) -> VersionedTable:
-    """The alerts raised so far. Each batch appends its own, and none is ever rewritten."""
-    return folder.table("login_alerts", _ALERTS, max_deltas=None)
+    """The alerts raised so far. Each batch appends its own."""
+    return folder.table("login_alerts", _ALERTS)
 
 
 def list_accounts(employees: DataFrame) -> DataFrame:
@@ -133,11 +133,9 @@ def start_login_alerts(
     """Start appending the suspect sign-ins to `login_alerts`; `employees` is read once, now."""
     seen = SeenIds.at(output.folder, "login_alerts_seen", "login_id")
     accounts = StoredLookup.of(list_accounts(employees))
-
-    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        return seen.take_in(batch_id, batch, flag_suspect_logins(batch, accounts))
-
-    return [output.merge(login_alerts(output.folder), events, new_alerts)]
+    logins = events.select("login_id", "employee_id", "login_at", "office_code")
+    as_alerts = partial(flag_suspect_logins, accounts=accounts)
+    return [output.merge_unseen(login_alerts(output.folder), logins, seen, as_alerts)]
 
 
 def stream_inactive_login_alerts(

@@ -5,16 +5,21 @@ sends every copy of a row to the same task. Here each batch is reduced before it
 ids seen so far are a table of 64-bit masks, in which consecutive ids take one bit each.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkroster.operators.shelves import in_shelf_order, on_shelves, shelves_used, with_shelf
 from sparkroster.sources.outputs import OutputFolder
+from sparkroster.sources.storage import materialize_measured, release
 from sparkroster.sources.versioned import VersionedTable
-from sparkroster.streaming.runtime import MAX_DELTAS
 
 _BITS_PER_BLOCK = 6
+# A million consecutive ids share a shelf, so a batch with a few stragglers touches only a few.
+_BITS_PER_SHELF = 20
 
 
 @dataclass(frozen=True)
@@ -27,34 +32,34 @@ class SeenIds:
     @classmethod
     def at(cls, folder: OutputFolder, name: str, id_column: str) -> "SeenIds":
         """The ids kept under this name in an output folder."""
-        return cls(folder.table(name, "block bigint, mask bigint", _unite, MAX_DELTAS), id_column)
+        return cls(folder.table(name, "shelf int, block bigint, mask bigint", _unite), id_column)
 
-    def take_in(self, batch_id: int, batch: DataFrame, rows: DataFrame) -> DataFrame:
-        """Remember the ids of `batch`, and return once each of `rows` that no earlier batch had.
+    @contextmanager
+    def take_in(self, batch_id: int, batch: DataFrame) -> Iterator[DataFrame]:
+        """Remember the ids of `batch`, and lend out once each row that no earlier batch had.
 
-        `rows` is what the caller has made of the batch, row by row. A replay gives the same result.
+        The batch is read a single time, and a replay gives the same result.
         """
-        block, bit = self._block(), self._bit()
-        self.table.merge(batch_id, batch.select(block.alias("block"), bit.alias("mask")))
-        if batch_id == 0:
-            return rows.distinct()
-        is_nearby = F.col("block").between(*batch.agg(F.min(block), F.max(block)).first())
-        earlier = self.table.read_unfolded(before=batch_id).where(is_nearby)
-        return (
-            rows.distinct()
-            .join(_unite(earlier), block == F.col("block"), "left")
-            .where(F.nvl("mask", F.lit(0)).bitwiseAND(bit) == 0)
-            .select(*rows.columns)
+        id_value = F.col(self.id_column).cast("bigint")
+        block = F.shiftright(id_value, _BITS_PER_BLOCK)
+        place = F.pmod(id_value, 2**_BITS_PER_BLOCK).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        rows, measured = materialize_measured(
+            with_shelf(batch.distinct(), F.shiftright(id_value, _BITS_PER_SHELF)),
+            "batch",
+            shelves=shelves_used(),
         )
-
-    def _block(self) -> Column:
-        return F.shiftright(self.id_column, _BITS_PER_BLOCK).cast("bigint")
-
-    def _bit(self) -> Column:
-        place = F.pmod(self.id_column, 2**_BITS_PER_BLOCK).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        try:
+            earlier = on_shelves(self.table.read_unfolded(before=batch_id), measured["shelves"])
+            self.table.merge(batch_id, rows.select("shelf", block.alias("block"), bit.alias("mask")))
+            yield (
+                rows.join(_unite(earlier), block == F.col("block"), "left")
+                .where(F.nvl("mask", F.lit(0)).bitwiseAND(bit) == 0)
+                .select(*batch.columns)
+            )
+        finally:
+            release(rows)
 
 
 def _unite(masks: DataFrame) -> DataFrame:
-    """One mask per block, sorted so that a scan for a range of blocks skips the other pages."""
-    return masks.groupBy("block").agg(F.bit_or("mask").alias("mask")).sortWithinPartitions("block")
+    return in_shelf_order(masks.groupBy("shelf", "block").agg(F.bit_or("mask").alias("mask")))

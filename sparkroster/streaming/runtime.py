@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.storage import child_path
 from sparkroster.sources.versioned import VersionedTable
+from sparkroster.streaming.repeats import SeenIds
 
-# How many micro-batches are stored as deltas before a table is rewritten as one snapshot.
-MAX_DELTAS = 20
 POLL_SECONDS = 1
 
 
@@ -38,17 +37,29 @@ class StreamOutput:
         writer = rows.writeStream.format("parquet").option("path", self.folder.path_of(name))
         return self._start(writer, child_path(self.folder.path, "checkpoints", name))
 
-    def merge(
-        self, table: VersionedTable, rows: DataFrame, prepare: Callable[[DataFrame, int], DataFrame]
-    ) -> StreamingQuery:
-        """Fold into `table` what `prepare` makes of each batch and its number.
+    def merge(self, table: VersionedTable, rows: DataFrame) -> StreamingQuery:
+        """Fold each batch into `table`.
 
-        That number is the table version that the batch writes, so a replay overwrites its own
-        first attempt and nothing else.
+        The batch's number is the table version that it writes, so a replay overwrites its own first
+        attempt and nothing else.
         """
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, batch_id: table.merge(batch_id, prepare(batch, batch_id))
-        )
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch_id, batch))
+        return self._start(writer, child_path(table.path, "checkpoint"))
+
+    def merge_unseen(
+        self,
+        table: VersionedTable,
+        rows: DataFrame,
+        seen: SeenIds,
+        prepare: Callable[[DataFrame], DataFrame],
+    ) -> StreamingQuery:
+        """Like `merge`, but fold in what `prepare` makes of the rows that come for the first time."""
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            with seen.take_in(batch_id, batch) as fresh:
+                table.merge(batch_id, prepare(fresh))
+
+        writer = rows.writeStream.foreachBatch(merge_batch)
         return self._start(writer, child_path(table.path, "checkpoint"))
 
     def replace(self, table: VersionedTable, aggregate: DataFrame) -> StreamingQuery:

@@ -1,18 +1,22 @@
 """Streams lose and double nothing across batches, restarts and replays."""
 
+import os
+import time
+
 import pytest
 
 from sparkroster.catalog import plain_sql
+from sparkroster.functions.times import SECONDS_PER_DAY
 from sparkroster.sources.outputs import OutputFolder
 from sparkroster.sources.storage import small_frame
-from sparkroster.sources.tables import stream_table
+from sparkroster.sources.tables import read_table, stream_table
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming import employees, logins
 from sparkroster.streaming.repeats import SeenIds
-from sparkroster.streaming.runtime import StreamOutput
+from sparkroster.streaming.runtime import StreamOutput, await_all
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import add_file, at, employee, frame, login
+from tests.support.rows import add_file, at, delete, employee, frame, login, upsert
 
 STREAMED_TABLES = {
     employees.stream_employee_intake: "employees",
@@ -25,14 +29,16 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_a_stream_resumes_where_it_stopped(shuffling_spark, tmp_path, job):
+def test_a_stream_resumes_where_it_stopped_and_takes_old_files(shuffling_spark, tmp_path, job):
     tables, streamed = awkward_tables(), STREAMED_TABLES[job]
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     if streamed != "employees":
         add_file(data_dir, "employees", tables["employees"])
     for arrivals in ([0], [1, 2], []):
         for part in arrivals:
-            add_file(data_dir, streamed, tables[streamed][part::3])
+            add_file(data_dir, streamed, tables[streamed][part::3], f"{part}.parquet")
+            months_ago = time.time() - part * 30 * SECONDS_PER_DAY
+            os.utime(data_dir / f"{streamed}.parquet" / f"{part}.parquet", (months_ago, months_ago))
         result = job(shuffling_spark, str(data_dir), output_dir, files_per_batch=1)
     assert_matches_sql(result, plain_sql(job), data_dir)
 
@@ -56,6 +62,32 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     assert_matches_sql(run(), plain_sql(logins.stream_hourly_logins), awkward_dir)
 
 
+def test_each_batch_of_logins_is_read_once_per_query(spark, tmp_path):
+    add_file(tmp_path, "employees", [employee(7)])
+    for first in (0, 3):
+        add_file(tmp_path, "login_events", [login(id, 8, minute=id) for id in range(first, first + 5)])
+    output = StreamOutput.at(spark, str(tmp_path / "output"))
+    events = stream_table(spark, str(tmp_path), "login_events", files_per_batch=1)
+    queries = [
+        *logins.start_hourly_logins(events, output),
+        *logins.start_login_sessions(events, output),
+        *logins.start_login_alerts(events, read_table(spark, str(tmp_path), "employees"), output),
+    ]
+    await_all(queries)
+    for query in queries:
+        assert [progress.numInputRows for progress in query.recentProgress] == [5, 5]
+
+
+def test_invalid_changes_are_set_aside_once_each(spark, tmp_path):
+    nameless = upsert(1, 1, 7, name=None)
+    add_file(tmp_path, "employee_changes", [nameless, nameless, upsert(2, 1, 8)])
+    add_file(tmp_path, "employee_changes", [nameless, delete(3, 2, None)])
+    folder = OutputFolder(spark, str(tmp_path / "output"))
+    employees.stream_change_upsert(spark, str(tmp_path), folder.path, files_per_batch=1)
+    rejected = employees.live_rejected_changes(folder).read().select("change_id", "reasons")
+    assert_rows(rejected, [(1, "null_name"), (3, "null_id")])
+
+
 def test_a_late_login_joins_two_sessions(spark, tmp_path):
     def sessions_after(*events):
         add_file(tmp_path, "login_events", events)
@@ -90,6 +122,7 @@ def test_ids_are_recognized_across_batches_at_every_bit_position(spark, tmp_path
     for batch_id, arrivals in enumerate([ids[::3] * 2, [], ids[::2], ids]):
         batch = small_frame(spark, [(id,) for id in arrivals], "id bigint")
         new_ids = set(arrivals) - delivered
-        assert_rows(seen.take_in(batch_id, batch, batch), [(id,) for id in new_ids])
+        with seen.take_in(batch_id, batch) as fresh:
+            assert_rows(fresh, [(id,) for id in new_ids])
         delivered |= new_ids
     assert seen.table.read().count() == 9

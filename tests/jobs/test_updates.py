@@ -8,7 +8,12 @@ from sparkroster.plans.changes.incremental import (
     DepartmentStatistics,
     incremental_department_aggregations,
 )
-from sparkroster.plans.changes.merge import current_records, employee_table, merge_changes
+from sparkroster.plans.changes.merge import (
+    current_records,
+    employee_table,
+    merge_changes,
+    rejected_changes,
+)
 from sparkroster.plans.logins.last_seen import advance_last_login
 from sparkroster.plans.quality.duplicates import keep_latest_records
 from sparkroster.sources.outputs import OutputFolder
@@ -36,7 +41,24 @@ def test_late_and_repeated_changes_do_not_undo_newer_ones(spark, folder):
     merged = merge_changes(folder, records, feed(spark, *first, *late))
     expected = [employee(1, bonus=None), employee(3), employee(3), employee(4)]
     assert_rows(merged.select(*EMPLOYEE_COLUMNS), frame(spark, expected))
-    assert_rows(folder.read("rejected_changes").select("change_id", "reasons"), [(3, "null_name")])
+    assert_rows(rejected_changes(folder).read().select("change_id", "reasons"), [(3, "null_name")])
+
+
+def test_the_rejects_of_all_feeds_are_kept_once_each(spark, folder):
+    records = frame(spark, [employee(1)])
+    for changes in ([upsert(1, 1, 1, age=None)] * 2, [delete(2, 1, None)], [upsert(3, 2, 1)]):
+        merge_changes(folder, records, feed(spark, *changes))
+    rejected = rejected_changes(folder).read().select("change_id", "reasons")
+    assert_rows(rejected, [(1, "null_age"), (2, "null_id")])
+
+
+def test_a_merge_of_one_change_writes_one_row(spark, folder):
+    records = frame(spark, [employee(id) for id in range(50)])
+    merge_changes(folder, records, feed(spark, delete(1, 1, 1)))
+    files_before = set(employee_table(folder).read_unfolded().inputFiles())
+    assert merge_changes(folder, records, feed(spark, upsert(2, 1, 2))).count() == 49
+    new_files = set(employee_table(folder).read_unfolded().inputFiles()) - files_before
+    assert_rows(spark.read.parquet(*new_files).select("id"), [(2,)])
 
 
 def test_a_stopped_merge_leaves_a_readable_table_and_can_be_rerun(spark, folder):

@@ -3,6 +3,8 @@
 from itertools import pairwise
 from random import Random
 
+from pyspark.sql import functions as F
+
 from sparkroster.operators.components import connected_components
 from sparkroster.operators.graph import follow_to_root
 from sparkroster.sources.storage import small_frame
@@ -40,3 +42,20 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_tangle(spark):
 
     components = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
     assert_rows(components, [(node, min(group), len(group)) for node, group in members.items()])
+
+
+def test_a_hub_on_a_third_of_the_edges_overloads_no_task(spark, monkeypatch):
+    frame_class, loads = type(spark.range(1)), []
+    deal = frame_class.repartitionById
+
+    def deal_and_count(edges, *arguments):
+        loads.append([count for _, count in edges.groupBy("part").count().collect()])
+        return deal(edges, *arguments)
+
+    monkeypatch.setattr(frame_class, "repartitionById", deal_and_count)
+    other_end = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") + 3)
+    edges = spark.range(30_000).select(F.col("id").alias("a"), other_end.alias("b"))
+    sizes = connected_components(edges).select("component", "size").distinct()
+    assert_rows(sizes, [(-1, 10_001), (1, 10_001), (2, 10_001)])
+    assert len(loads) < 20
+    assert all(max(counts) < 1.5 * sum(counts) / 8 for counts in loads)

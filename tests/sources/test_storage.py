@@ -1,11 +1,20 @@
 """Working storage is shared, and never a single machine's folder on a cluster."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from sparkroster.sources.storage import materialize_measured, shared_folder
+from sparkroster.sources.storage import (
+    matching_paths,
+    materialize,
+    materialize_measured,
+    release,
+    shared_folder,
+)
 
 
 def session_with(settings):
@@ -30,3 +39,18 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_local_session_needs_no_setting():
     assert shared_folder(session_with({"spark.master": "local[2]"}))
+
+
+def test_the_local_folder_ends_with_its_process(pytestconfig):
+    script = "from sparkroster.sources import storage; print(storage._local_folder())"
+    folder = subprocess.check_output([sys.executable, "-c", script], cwd=pytestconfig.rootpath)
+    assert not Path(folder.decode().strip()).exists()
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = materialize(given, "copy")
+    stored_file = stored.inputFiles()[0]
+    release(given, stored, stored)
+    assert (given.count(), matching_paths(spark, stored_file)) == (3, [])

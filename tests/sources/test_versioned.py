@@ -1,7 +1,5 @@
 """A versioned table survives stopped and repeated steps."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ def table(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    return VersionedTable(spark, str(tmp_path), SCHEMA, add_up, max_deltas=1)
+    return VersionedTable(spark, str(tmp_path), SCHEMA, add_up, max_parts=3, retained_steps=2)
 
 
 def amount(spark, value):
@@ -29,13 +27,29 @@ def test_an_unwritten_table_is_empty(table):
     assert_rows(table.read(), [])
 
 
-def test_deltas_are_folded_into_a_snapshot_from_time_to_time(spark, table):
-    for version, value in enumerate([1, 10, 100, 1000]):
-        table.merge(version, amount(spark, value))
-    assert_rows(table.read(), [("a", 1111)])
-    assert_rows(table.read(before=2), [("a", 11)])
-    superseded = [Path(path).name for path in table.superseded_paths()]
-    assert superseded == ["snapshot-0000000000", "delta-0000000001"]
+def test_the_folders_stay_few_over_many_steps(spark, table, tmp_path):
+    for version in range(14):
+        table.merge(version, amount(spark, 10**version))
+        assert len(list(tmp_path.iterdir())) <= 5
+    assert_rows(table.read(), [("a", int("1" * 14))])
+    assert_rows(table.read(before=12), [("a", int("1" * 12))])
+
+
+def test_small_merges_leave_a_large_part_unwritten(spark, table):
+    table.replace(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS amount"))
+    large_files = set(table.read().inputFiles())
+    for version in range(1, 8):
+        table.merge(version, amount(spark, 1))
+    assert large_files < set(table.read().inputFiles())
+    assert_rows(table.read().where("key IN ('a', '5')"), [("a", 7), ("5", 5)])
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_removed(spark, table, tmp_path):
+    earlier = str(tmp_path / "steps-0000000000-0000000000")
+    amount(spark, 1).write.parquet(earlier)
+    for version in range(1, 6):
+        table.replace(version, amount(spark, version))
+    assert earlier in table.superseded_paths()
 
 
 def test_only_the_last_step_can_be_repeated(spark, table):
@@ -49,7 +63,7 @@ def test_only_the_last_step_can_be_repeated(spark, table):
 def test_a_step_without_its_completion_marker_does_not_count(spark, table, tmp_path):
     table.merge(0, amount(spark, 1))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    amount(spark, 5).write.options(**unmarked).parquet(str(tmp_path / "delta-0000000001"))
+    amount(spark, 5).write.options(**unmarked).parquet(str(tmp_path / "steps-0000000001-0000000001"))
     assert_rows(table.read(), [("a", 1)])
     table.merge(table.next_version(), amount(spark, 10))
     assert_rows(table.read(), [("a", 11)])
