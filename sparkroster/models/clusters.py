@@ -1,15 +1,20 @@
 """Workforce segments learned by k-means instead of drawn by fixed limits."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import is_in_range
-from sparkroster.sources.storage import materialize
+from sparkroster.sources.storage import materialize, release
 from sparkroster.sources.tables import read_clean_employees
 
 FEATURES = ("age", "salary", "projects_completed", "satisfaction_score")
+MAX_PASSES = 50
+
+logger = logging.getLogger(__name__)
 
 
 def cluster_records(records: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -38,10 +43,13 @@ def cluster_records(records: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
         weightCol="weight",
         predictionCol="cluster_id",
         initSteps=clusters - 1,
-        maxIter=50,
+        maxIter=MAX_PASSES,
         tol=0.03,
     )
     model = learner.fit(points.withColumn("features", features))
+    if model.summary.numIter >= MAX_PASSES:
+        logger.warning("the clusters may not have settled after %d passes", MAX_PASSES)
+    release(points)
     return model.transform(records.withColumn("features", features)).drop("features")
 
 

@@ -1,82 +1,105 @@
-"""A year of monthly hires per location, forecast from the years before.
+"""A year of monthly hires per location, forecast from all the years before.
 
 Most locations hire too few people per month to show a pattern of their own. The forecast is
 therefore the company's expected total, times the company's share for the month, times the
-location's share of recent hiring.
+location's share of past hiring. Medians tell a season from a one-off: a peak that comes every year
+is forecast in full, whereas a bulk import moves neither the season nor the trend.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import join_date, location
 from sparkroster.functions.numbers import sum_or_zero
-from sparkroster.sources.storage import materialize
+from sparkroster.sources.storage import materialize, small_frame
 from sparkroster.sources.tables import read_clean_employees
 
 MONTHS = range(1, 13)
-TREND_YEARS = 5
-# In the shares, a hire counts this much less for each year that it lies further back.
-YEARLY_DECAY = 0.85
-# A month is learned from as at most this many times its location's median month, so that a bulk
-# import or a flood of copies is not taken for a season.
-BULK_FACTOR = 10
+# A year counts this much less for each year that it lies further back: in the trend, and in the
+# locations' shares, which change more slowly.
+TREND_DECAY = 0.7
+SHARE_DECAY = 0.85
 
 
 def forecast_hires(records: DataFrame, year: int) -> DataFrame:
     """Forecast and actual hires for each month of `year` and each location that hired before it."""
-    is_past = F.col("years_on") < 0
-    usual = F.median(F.when(is_past, F.col("hires"))).over(Window.partitionBy("location"))
     counts = materialize(
         records.select(
-            location(),
-            (F.year(join_date()) - year).alias("years_on"),
-            F.month(join_date()).alias("month"),
+            location(), F.year(join_date()).alias("year"), F.month(join_date()).alias("month")
         )
         .dropna()
-        .groupBy("location", "years_on", "month")
-        .agg(F.count("*").alias("hires"))
-        .withColumn("damped", F.least("hires", usual * BULK_FACTOR)),
+        .groupBy("location", "year", "month")
+        .agg(F.count("*").alias("hires")),
         "hires",
     )
-    weight = F.when(is_past, F.col("damped") * F.pow(F.lit(YEARLY_DECAY), -F.col("years_on")))
-    all_weight = F.sum(weight)
-    # Multiplied by a location's weight, this is that location's share of the year in each month.
-    month_shares = counts.agg(
-        F.array(*(F.try_divide(part, all_weight * all_weight) for part in _by_month(weight)))
-    ).scalar()
-    total = _expected_total(counts.where(is_past)).scalar()
-
-    actual = F.array(*_by_month(F.when(F.col("years_on") == 0, F.col("hires"))))
-    forecast = total * F.col("weight") * F.get(month_shares, "index")
+    # The calendar bounds what is collected here and broadcast below.
+    history = counts.where(F.col("year") < year).groupBy("year", "month").sum("hires").collect()
+    expected, worths = _forecast_company(history) if history else ([0.0] * len(MONTHS), [])
+    worth = small_frame(records.sparkSession, worths, "year int, month int, worth double")
+
+    in_year = F.when(F.col("year") == year, F.col("hires"))
+    actual = F.array(*(sum_or_zero(F.when(F.col("month") == month, in_year)) for month in MONTHS))
     return (
-        counts.groupBy("location")
-        .agg(F.sum(weight).alias("weight"), actual.alias("actual"))
-        .where(F.isnotnull("weight"))
-        .select("location", "weight", F.posexplode("actual").alias("index", "actual_hires"))
+        counts.join(F.broadcast(worth), ["year", "month"], "left")
+        .groupBy("location")
+        .agg(F.sum(F.col("hires") * F.col("worth")).alias("share"), actual.alias("actual"))
+        .where(F.isnotnull("share"))
+        .select("location", "share", F.posexplode("actual").alias("index", "actual_hires"))
         .select(
             "location",
             (F.col("index") + 1).alias("join_month"),
             "actual_hires",
-            F.coalesce(forecast, F.lit(0.0)).alias("forecast_hires"),
+            (F.col("share") * F.get(F.lit(expected), "index")).alias("forecast_hires"),
         )
     )
 
 
-def _by_month(value: Column) -> list[Column]:
-    return [sum_or_zero(F.when(F.col("month") == month, value)) for month in MONTHS]
+def _forecast_company(history: list[tuple[int, int, int]]) -> tuple[list[float], list[tuple]]:
+    """From the hires of each past year and month, those to expect in each month of the next year.
 
+    Also returns what one hire of each past month adds to its location's share. A month has the say
+    of a usual month of its season and year, however many it hired.
+    """
+    past_years, past_months, totals = np.array(history).T
+    years, rows = np.unique(past_years, return_inverse=True)
+    hires = np.zeros((len(years), len(MONTHS)))
+    hires[rows, past_months - 1] = totals
+    season = _usual_season(hires)
+    levels = np.array([_usual_level(months, season) for months in hires])
+    ages = years[-1] - years
 
-def _expected_total(past: DataFrame) -> DataFrame:
-    """One value: steady growth, fitted to the logarithms of recent yearly totals, a year further.
+    says = (levels * SHARE_DECAY**ages)[rows] * (season[past_months - 1] + 1 / hires.sum())
+    worths = (says / says.sum() / totals).tolist()
+    expected = (_next_level(levels, ages) * season).tolist()
+    return expected, list(zip(past_years.tolist(), past_months.tolist(), worths, strict=True))
 
-    A single year of history is simply repeated, and without recent hires none are expected.
-    """
-    yearly = (
-        past.where(F.col("years_on") >= -TREND_YEARS)
-        .groupBy("years_on")
-        .agg(F.log(F.sum("damped")).alias("level"))
-    )
-    return yearly.agg(F.exp(F.coalesce(F.regr_intercept("level", "years_on"), F.avg("level"))))
+
+def _usual_season(hires: np.ndarray) -> np.ndarray:
+    """Each month's median share of its year, in which a year of few hiring months counts little."""
+    shares, votes = hires / hires.sum(axis=1, keepdims=True), np.count_nonzero(hires, axis=1)
+    season = np.array([_weighted_median(month, votes) for month in shares.T])
+    return season / season.sum() if season.any() else shares.mean(axis=0)
+
+
+def _usual_level(months: np.ndarray, season: np.ndarray) -> float:
+    """The yearly total that most of a year's months point to, or else its actual total."""
+    in_season = season > 0
+    return _weighted_median(months[in_season] / season[in_season], season[in_season]) or months.sum()
+
+
+def _next_level(levels: np.ndarray, ages: np.ndarray) -> float:
+    """Steady growth, fitted to the logarithms of all yearly levels, a year past the latest."""
+    weights, logs = TREND_DECAY**ages, np.log(levels)
+    mean_age, mean_log = np.average(ages, weights=weights), np.average(logs, weights=weights)
+    spread = weights @ (ages - mean_age) ** 2
+    growth = weights @ ((mean_age - ages) * (logs - mean_log)) / spread if spread else 0
+    return np.exp(mean_log + growth * (mean_age + 1))
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    halves = np.quantile(values, [0.499999, 0.500001], weights=weights, method="inverted_cdf")
+    return halves.mean()
 
 
 def hiring_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -1,13 +1,18 @@
 """The risk that an employee is no longer active."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
-from sparkroster.models.traits import fit_weights, is_holdout, stepped_trait, trait, with_score
+from sparkroster.models.traits import (
+    LOGISTIC,
+    fit_weights,
+    is_holdout,
+    stepped_trait,
+    trait,
+    with_score,
+)
 from sparkroster.sources.outputs import publish
-from sparkroster.sources.storage import materialize
 from sparkroster.sources.tables import read_clean_employees
 
 
@@ -25,24 +30,14 @@ def _traits() -> list[Column]:
 
 
 def train_inactivity_model(records: DataFrame) -> DataFrame:
-    """The weights of a logistic regression on the records whose activity is known.
-
-    Records that look alike are counted first, so that the solver's many passes run over the
-    different combinations of traits, whose number levels off as the table grows.
-    """
+    """The weights of a logistic regression on the records whose activity is known."""
     label = (~F.col("is_active")).cast("double")
-    examples = (
-        records.where(F.isnotnull("is_active"))
-        .groupBy(F.array(*_traits()).alias("traits"), label.alias("label"))
-        .agg(F.count("*").alias("records"))
-    )
-    learner = LogisticRegression(regParam=2e-3, maxIter=30, tol=1e-4)
-    return fit_weights(materialize(examples, "examples"), learner, prior_labels=[0.0, 1.0])
+    return fit_weights(records.where(label.isNotNull()), _traits(), label, LOGISTIC, prior=0.5)
 
 
 def predict_inactivity(records: DataFrame, weights: DataFrame) -> DataFrame:
     """Add `risk`, the probability of being inactive, from a trained or stored model's weights."""
-    risk = 1 / (1 + F.exp(-F.col("score")))
+    risk = LOGISTIC.mean_of(F.col("score"))
     return with_score(records, _traits(), weights).select(*records.columns, risk.alias("risk"))
 
 

@@ -2,12 +2,18 @@
 
 import math
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions import employee
-from sparkroster.models.traits import fit_weights, is_holdout, stepped_trait, trait, with_score
+from sparkroster.models.traits import (
+    LINEAR,
+    fit_weights,
+    is_holdout,
+    stepped_trait,
+    trait,
+    with_score,
+)
 from sparkroster.rules import EXPECTED_RANGES
 from sparkroster.sources.outputs import publish
 from sparkroster.sources.tables import read_clean_employees
@@ -25,17 +31,10 @@ def _traits() -> list[Column]:
 
 
 def train_salary_model(records: DataFrame) -> DataFrame:
-    """The weights of a ridge regression on the log of plausible salaries: traits act as factors.
-
-    The normal equations are summed in one pass, so the records are neither shuffled nor cached.
-    """
-    examples = records.where(employee.is_in_range("salary")).select(
-        F.array(*_traits()).alias("traits"),
-        F.log("salary").alias("label"),
-        F.lit(1).alias("records"),
-    )
-    learner = GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1e-3)
-    return fit_weights(examples, learner, [math.log(end) for end in EXPECTED_RANGES["salary"]])
+    """The weights of a ridge regression on the log of plausible salaries: traits act as factors."""
+    middle = math.log(math.prod(EXPECTED_RANGES["salary"])) / 2
+    plausible = records.where(employee.is_in_range("salary"))
+    return fit_weights(plausible, _traits(), F.log("salary"), LINEAR, prior=middle)
 
 
 def predict_salaries(records: DataFrame, weights: DataFrame) -> DataFrame:

@@ -1,26 +1,62 @@
 """Linear models over traits: short texts such as 'level=4' or 'age=35' that describe a record.
 
 Treating every input as a trait makes the models indifferent to dirty data. A missing value is a
-trait of its own, and an absurd or unseen one is too rare to have a weight, so it has no effect.
-A trained model is a small table of each `trait` and its `weight`, which anyone can read and audit.
+trait of its own, a rare one is shrunk towards no effect, and an unseen one has none. A trained
+model is a table of each `trait` and its `weight`, which anyone can read and audit. It stays
+distributed while it is fitted, so there is no limit on the number of traits.
 """
 
-from collections.abc import Sequence
+import logging
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkroster.sources.storage import small_frame
+from sparkroster.functions.numbers import sum_or_zero
+from sparkroster.operators.grouping import union_all
+from sparkroster.operators.joins import StoredLookup
+from sparkroster.sources.storage import materialize_measured, release, small_frame, stored_bytes
 
 HOLDOUT_MODULUS = 5
-# A trait needs this many examples to get a weight; the limit on traits bounds the model's size.
-MIN_TRAIT_EXAMPLES = 4
-MAX_TRAITS = 2000
 # The weight that every record starts from.
 BASELINE = "baseline"
-_PRIOR = "prior"
+# Fitting ends once another step promises to take less than this share off the loss.
+TOLERANCE = 1e-3
+MAX_PASSES = 100
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Family:
+    """How a score relates to the label, and the `ridge` that pulls every weight towards 0.
+
+    `loss` takes a score, and the number, sum and sum of squares of the labels that got it.
+    """
+
+    score_of: Callable[[float], float]
+    mean_of: Callable[[Column], Column]
+    variance_at: Callable[[Column], Column]
+    loss: Callable[[Column, Column, Column, Column], Column]
+    ridge: float
+
+
+LINEAR = Family(
+    score_of=lambda mean: mean,
+    mean_of=lambda score: score,
+    variance_at=lambda mean: F.lit(1.0),
+    loss=lambda score, n, total, squares: (n * score * score + squares) / 2 - total * score,
+    ridge=0.5,
+)
+LOGISTIC = Family(
+    score_of=lambda mean: math.log(mean / (1 - mean)),
+    mean_of=lambda score: 1 / (1 + F.exp(-score)),
+    variance_at=lambda mean: mean * (1 - mean),
+    loss=lambda score, n, total, squares: n * F.log1p(F.exp(score)) - total * score,
+    ridge=2.0,
+)
 
 
 def is_holdout() -> Column:
@@ -40,36 +76,128 @@ def stepped_trait(name: str, value: Column | str, step: int) -> Column:
 
 
 def fit_weights(
-    examples: DataFrame, learner: Estimator, prior_labels: Sequence[float]
+    records: DataFrame, traits: Sequence[Column], label: Column, family: Family, prior: float
 ) -> DataFrame:
-    """Fit a linear `learner` to rows of `traits`, a `label` and the number of such `records`.
+    """Fit a weight for every trait that occurs. Without records the model predicts the `prior`.
 
-    A few examples with a trait of their own are added per prior label. Next to real data they weigh
-    nothing, and without any they give a model that predicts the prior instead of failing.
+    Records that look alike are added up first. Each pass over them then moves all weights at once,
+    by the step that would be best for each alone, scaled by what the last pass showed of how they
+    interact (Barzilai and Borwein, "Two-point step size gradient methods", 1988).
     """
-    spark = examples.sparkSession
-    prior = [([_PRIOR], label, 1) for label in prior_labels] * MIN_TRAIT_EXAMPLES
-    training = examples.unionByName(
-        small_frame(spark, prior, "traits array<string>, label double, records bigint")
+    examples, totals = materialize_measured(
+        records.groupBy(F.array(*traits).alias("traits")).agg(
+            F.count("*").alias("n"), F.sum(label).alias("total"), F.sum(label**2).alias("squares")
+        ),
+        "examples",
+        n=sum_or_zero("n"),
+        total=sum_or_zero("total"),
     )
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", minDF=MIN_TRAIT_EXAMPLES, vocabSize=MAX_TRAITS
-    ).fit(training)
-    model = learner.fit(encoder.transform(training), {learner.getParam("weightCol"): "records"})
-    weights = dict(zip(encoder.vocabulary, model.coefficients.toArray().tolist(), strict=True))
-    weights.pop(_PRIOR, None)
-    rows = [(BASELINE, model.intercept), *sorted(weights.items())]
-    return small_frame(spark, rows, "trait string, weight double")
+    baseline = family.score_of((totals["total"] + prior) / (totals["n"] + 1))
+    fit = _Fit(examples, len(traits), family, baseline)
+
+    best, stride = fit.assess(None, 0), 1.0
+    for _ in range(MAX_PASSES):
+        if stride * best.promise <= 2 * TOLERANCE * abs(best.loss) + 1e-9:
+            break
+        trial = fit.assess(best, stride)
+        if trial.loss < best.loss:
+            stride *= best.promise / max(best.promise - trial.unspent, best.promise / 4)
+            best, trial = trial, best
+        else:
+            stride /= 3
+        release(trial.table)
+    else:
+        logger.warning("the weights had not settled after %d passes", MAX_PASSES)
+    release(examples)
+    start = small_frame(records.sparkSession, [(BASELINE, baseline)], "trait string, weight double")
+    return start.unionByName(best.table.select("trait", "weight"))
 
 
 def with_score(records: DataFrame, traits: Sequence[Column], weights: DataFrame) -> DataFrame:
     """Add `score`: the baseline plus the weight of each of the record's traits that has one."""
-    baseline = weights.where(F.col("trait") == BASELINE).select("weight").scalar()
-    # A model has at most MAX_TRAITS weights beside the baseline.
-    lookup = F.broadcast(weights.select("trait", "weight").toDF("_trait", "_weight"))
-    scored = records.withColumn("score", baseline)
+    baseline = F.sum(F.when(F.col("trait") == BASELINE, F.col("weight")))
+    stored, measured = materialize_measured(weights, "weights", baseline=baseline)
+    return _add_up(records, traits, StoredLookup(stored, stored_bytes(stored)), measured["baseline"])
+
+
+def _add_up(
+    records: DataFrame, traits: Sequence[Column], weights: StoredLookup, baseline: float
+) -> DataFrame:
+    renamed = weights.rows.select(F.col("trait").alias("_trait"), F.col("weight").alias("_weight"))
+    lookup = StoredLookup(renamed, weights.size_in_bytes)
+    scored = records.withColumn("score", F.lit(baseline))
     for value in traits:
-        scored = scored.join(lookup, value == F.col("_trait"), "left").select(
-            *records.columns, (F.col("score") + F.nvl("_weight", F.lit(0.0))).alias("score")
+        census = records.select(value.alias("_trait"))
+        scored = lookup.join(scored.withColumn("_trait", value), ["_trait"], "left", census).select(
+            *records.columns, (F.col("score") + F.coalesce("_weight", F.lit(0.0))).alias("score")
         )
     return scored
+
+
+@dataclass(frozen=True)
+class _Estimate:
+    """A stored `table` of weights, their `loss`, and the `step` to take from each.
+
+    `promise` is how fast the loss falls along that step, and `unspent` how fast it still falls along
+    the step that led here.
+    """
+
+    table: DataFrame
+    loss: float
+    step: Column
+    promise: float
+    unspent: float
+
+
+@dataclass(frozen=True)
+class _Fit:
+    examples: DataFrame
+    traits_per_record: int
+    family: Family
+    baseline: float
+
+    def assess(self, origin: _Estimate | None, stride: float) -> _Estimate:
+        """One pass: the estimate that lies `stride` steps on from `origin`, or that of no weights."""
+        ridge, weight = self.family.ridge, sum_or_zero("weight").cast("double")
+        slope, curvature = F.col("slope"), F.col("curvature")
+        table, sums = materialize_measured(
+            self._evidence(origin, stride)
+            .groupBy("trait")
+            .agg(
+                weight.alias("weight"),
+                sum_or_zero("last_step").alias("last_step"),
+                (F.sum("residual") - ridge * weight).alias("slope"),
+                (F.sum("variance") + ridge).alias("curvature"),
+                (F.sum("loss") / self.traits_per_record + ridge * weight**2 / 2).alias("loss"),
+            ),
+            "weights",
+            loss=sum_or_zero("loss"),
+            slope=sum_or_zero(slope),
+            curvature=sum_or_zero(curvature),
+            promise=sum_or_zero(slope * slope / curvature),
+            unspent=sum_or_zero(slope * F.col("last_step")),
+        )
+        # Each of a record's traits would make up for the overall error, which once is enough for.
+        surplus = sums["slope"] / max(sums["curvature"], ridge) * (1 - 1 / self.traits_per_record)
+        promise = sums["promise"] - surplus * sums["slope"]
+        return _Estimate(table, sums["loss"], slope / curvature - surplus, promise, sums["unspent"])
+
+    def _evidence(self, origin: _Estimate | None, stride: float) -> DataFrame:
+        """What each example says about each of its traits, and a row with each trait's weight."""
+        scored = self.examples.withColumn("score", F.lit(self.baseline))
+        moved = scored.limit(0).select(F.lit(0.0).alias("weight"), F.lit(0.0).alias("last_step"))
+        if origin:
+            weight = (F.col("weight") + stride * origin.step).alias("weight")
+            moved = origin.table.select("trait", weight, origin.step.alias("last_step"))
+            traits = [F.get("traits", index) for index in range(self.traits_per_record)]
+            lookup = StoredLookup(moved, stored_bytes(origin.table))
+            scored = _add_up(self.examples, traits, lookup, self.baseline)
+        score, n, total, squares = map(F.col, ("score", "n", "total", "squares"))
+        mean = self.family.mean_of(score)
+        judged = scored.select(
+            "traits",
+            (total - n * mean).alias("residual"),
+            (n * self.family.variance_at(mean)).alias("variance"),
+            self.family.loss(score, n, total, squares).alias("loss"),
+        )
+        return union_all([judged.withColumn("trait", F.explode("traits")).drop("traits"), moved])

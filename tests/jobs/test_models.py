@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import is_in_range, location, metadata_value
-from sparkroster.models import recommendations
+from sparkroster.models import recommendations, traits
 from sparkroster.models.clusters import FEATURES, cluster_records, employee_clusters
 from sparkroster.models.forecast import forecast_hires, hiring_forecast
 from sparkroster.models.inactivity import inactivity_model
@@ -58,6 +58,28 @@ def test_a_stored_salary_model_scores_new_records_and_never_saw_the_holdout(spar
     assert predicted[2] < predicted[3] < predicted[1]
 
 
+def test_each_of_very_many_departments_gets_its_weight(shuffling_spark, tmp_path):
+    pay = np.random.default_rng(0).uniform(30_000, 200_000, 15_000)
+    rows = [employee(id, f"Team {id // 5}", salary=pay[id // 5]) for id in range(5 * len(pay))]
+    scored = salary_model(shuffling_spark, write_data_folder(tmp_path, employees=rows))
+    held_out = as_pandas(scored.where("is_holdout"))
+    error = (held_out.predicted_salary - held_out.salary).abs().mean()
+    assert error < 0.2 * np.abs(pay - pay.mean()).mean()
+
+
+def test_a_trait_that_only_equal_records_hold_still_counts(spark, tmp_path):
+    rows = [employee(id, age=(25, 60)[id % 2], is_active=id % 2 == 0) for id in range(6000)]
+    scored = inactivity_model(spark, write_data_folder(tmp_path, employees=rows))
+    risks = dict(rows_of(scored.select("is_active", "risk").distinct()))
+    assert risks == pytest.approx({True: 0, False: 1}, abs=0.02)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(traits, "MAX_PASSES", 1)
+    salary_model(spark, sample_dir)
+    assert "had not settled" in caplog.text
+
+
 def test_inactivity_risk_is_calibrated_and_ranks_better_than_satisfaction(spark, large_dir):
     is_tested = (F.col("id") % 5 == 0) & F.isnotnull("is_active")
     records = read_clean_employees(spark, large_dir).where(is_tested)
@@ -162,3 +184,15 @@ def test_a_bulk_import_is_not_taken_for_a_season(spark):
     rows = [employee(1, join_date=day) for day in months + [date(2022, 6, 1)] * 1000]
     forecast = forecast_hires(frame(spark, rows), 2025)
     assert all(0.9 < predicted < 3.5 for *_, predicted in rows_of(forecast))
+
+
+def test_an_intake_that_comes_every_year_is_forecast_in_full(spark):
+    hires = {month: 300 if month == 9 else 1 for month in range(1, 13)}
+    days = [date(year, month, 1) for year in range(2021, 2025) for month in Counter(hires).elements()]
+    forecast = forecast_hires(frame(spark, [employee(1, join_date=day) for day in days]), 2025)
+    assert_rows(forecast, [("NYC", month, 0, float(count)) for month, count in hires.items()])
+
+
+def test_hiring_long_ago_is_still_learned_from(spark):
+    rows = [employee(1, join_date=date(year, 5, 1)) for year in (2010, 2011)] * 3
+    assert_rows(forecast_hires(frame(spark, rows), 2025).groupBy().sum("forecast_hires"), [(3.0,)])
