@@ -1,14 +1,15 @@
 """The batch run: raw employee records in, eight result datasets and a journal out."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
+from sparkroster.operators.ranking import Cutoff
 from sparkroster.operators.records import add_derived_columns, drop_invalid, flatten_metadata
 from sparkroster.plans.journals.runs import latest_run, list_metrics
 from sparkroster.plans.logins.last_seen import count_by_login_hour
@@ -22,28 +23,67 @@ from sparkroster.plans.workforce.hiring import count_monthly_hires
 from sparkroster.plans.workforce.segments import select_high_performers, select_underperformers
 from sparkroster.rules import CRITICAL_COLUMNS, DEFAULT_RULES, Rules
 from sparkroster.sources.journal import RunJournal, Step, read_journal_lines
-from sparkroster.sources.outputs import OutputFolder, run_together
+from sparkroster.sources.outputs import OutputFolder, start_together
 from sparkroster.sources.tables import read_employee_records, table_path
 
+_ANALYSES = (Step.DEPARTMENTS, Step.RANKINGS, Step.NESTED, Step.SEGMENTS, Step.TRENDS)
+
+
+class _Outcome(NamedTuple):
+    """A dataset that could be computed: its count, and its stored copy or why there is none."""
+
+    details: dict[str, int]
+    stored: DataFrame | Exception
+
 
 @dataclass(frozen=True)
 class _Dataset:
-    """A planned dataset, and the counts that its write reports to a step's journal `details`."""
+    """A result of a `step`, which journals as `detail` how many rows meet the `counted` test."""
 
-    rows: DataFrame
-    details: dict[str, Any]
-    counts: Mapping[str, Column]
+    step: str
+    detail: str
+    analysis: Callable[[DataFrame], DataFrame]
+    counted: str = "true"
 
-    def save(self, output: OutputFolder, name: str) -> DataFrame:
+    def save(self, records: DataFrame, output: OutputFolder, name: str) -> _Outcome:
+        """Compute and write the dataset in one job. Only an error in computing it is raised."""
+        rows, count = self.analysis(records), F.count_if(F.expr(self.counted)).alias(self.detail)
         observation = Observation()
-        named = [count.alias(key) for key, count in self.counts.items()]
-        stored = output.write(name, self.rows.observe(observation, *named))
-        self.details.update(observation.get)
-        return stored
-
-
-def _counted(rows: DataFrame, details: dict[str, Any], key: str) -> _Dataset:
-    return _Dataset(rows, details, {key: F.count("*")})
+        try:
+            stored = output.write(name, rows.observe(observation, count))
+        except Exception as error:
+            # The fault is the sink's if the same rows can be computed without it.
+            stored, observation = error, Observation()
+            rows.observe(observation, count).write.format("noop").mode("overwrite").save()
+        return _Outcome(observation.get, stored)
+
+
+def _datasets(seniors: Cutoff, rules: Rules, with_rankings: bool) -> dict[str, _Dataset]:
+    """The datasets of a run by name."""
+    datasets = {
+        "department_aggregations": _Dataset(
+            Step.DEPARTMENTS, "records", lambda rows: summarize_departments(rows).sort("department")
+        ),
+        "skill_statistics": _Dataset(Step.NESTED, "skill_stats_count", summarize_skills),
+        "flattened_employee_data": _Dataset(Step.NESTED, "records_flattened", flatten_metadata),
+        "high_performers": _Dataset(
+            Step.SEGMENTS, "high_performers_count", partial(select_high_performers, rules=rules)
+        ),
+        "underperformers": _Dataset(
+            Step.SEGMENTS, "underperformers_count", partial(select_underperformers, rules=rules)
+        ),
+        "employee_with_mentor_flags": _Dataset(
+            Step.SEGMENTS,
+            "senior_employees_count",
+            lambda rows: flag_seniors(rows, seniors, rules),
+            counted="is_senior_employee",
+        ),
+        "hiring_trends": _Dataset(Step.TRENDS, "hiring_trends_records", count_monthly_hires),
+        "login_patterns": _Dataset(Step.TRENDS, "login_patterns_records", count_by_login_hour),
+    }
+    if with_rankings:
+        datasets["department_rankings"] = _Dataset(Step.RANKINGS, "records", rank_in_department)
+    return datasets
 
 
 def run_batch(
@@ -58,9 +98,11 @@ def run_batch(
     No job runs only to count. The quality figures ride on the narrow scan that finds the senior
     employees, and all other counts on the writes. Nothing is cached: each write reads just its own
     columns, which is cheaper than holding the wide table.
+
+    All datasets are computed side by side, and a step is journalled once its own have finished. An
+    error in an analysis fails that step, and an error in writing fails `save_outputs`.
     """
     spark = output.spark
-    planned: dict[str, _Dataset] = {}
     with RunJournal(spark, output.path, feed=input_path) as journal:
         with journal.step(Step.READ) as read_details:
             require_columns(spark.read.parquet(input_path), CRITICAL_COLUMNS)
@@ -75,39 +117,19 @@ def run_batch(
         with journal.step(Step.DERIVE):
             records = add_derived_columns(drop_invalid(raw), rules)
 
-        with journal.step(Step.DEPARTMENTS) as details:
-            departments = summarize_departments(records).orderBy("department")
-            planned["department_aggregations"] = _counted(departments, details, "records")
-
-        with journal.step(Step.RANKINGS) as details:
-            if with_rankings:
-                rankings = rank_in_department(records)
-                planned["department_rankings"] = _counted(rankings, details, "records")
-
-        with journal.step(Step.NESTED) as details:
-            skills, flat = summarize_skills(records), flatten_metadata(records)
-            planned["skill_statistics"] = _counted(skills, details, "skill_stats_count")
-            planned["flattened_employee_data"] = _counted(flat, details, "records_flattened")
-
-        with journal.step(Step.SEGMENTS) as details:
-            high = select_high_performers(records, rules)
-            low = select_underperformers(records, rules)
-            planned["high_performers"] = _counted(high, details, "high_performers_count")
-            planned["underperformers"] = _counted(low, details, "underperformers_count")
-            planned["employee_with_mentor_flags"] = _Dataset(
-                flag_seniors(records, seniors, rules),
-                details,
-                {"senior_employees_count": F.count_if("is_senior_employee")},
-            )
-
-        with journal.step(Step.TRENDS) as details:
-            hires, logins = count_monthly_hires(records), count_by_login_hour(records)
-            planned["hiring_trends"] = _counted(hires, details, "hiring_trends_records")
-            planned["login_patterns"] = _counted(logins, details, "login_patterns_records")
+        datasets, stored = _datasets(seniors, rules, with_rankings), {}
+        saves = {name: partial(one.save, records, output, name) for name, one in datasets.items()}
+        with start_together(spark, saves) as outcomes:
+            for step in _ANALYSES:
+                with journal.step(step) as details:
+                    for name in (name for name in datasets if datasets[name].step == step):
+                        counts, stored[name] = outcomes[name].result()
+                        details.update(counts)
 
         with journal.step(Step.SAVE) as details:
-            saves = {name: partial(dataset.save, output, name) for name, dataset in planned.items()}
-            stored = run_together(spark, saves)
+            for copy in stored.values():
+                if isinstance(copy, Exception):
+                    raise copy
             details.update(total_outputs=len(stored), output_path=output.path)
     return stored
 

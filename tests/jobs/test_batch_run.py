@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from sparkroster.catalog import all_jobs, plain_sql
 from sparkroster.operators.records import DERIVED_COLUMNS, with_department
@@ -108,6 +109,44 @@ def test_a_failed_run_is_journalled_with_its_error(spark, tmp_path):
     assert_rows(list_attempts(folder), [(1, "failed", "read_input_data", None, None, None)])
 
 
+def test_an_analysis_that_fails_while_running_is_journalled_under_its_step(
+    spark, sample_dir, tmp_path
+):
+    def failing_aggregate(records):
+        return records.agg(F.raise_error(F.max("name")).cast("string").alias("department"))
+
+    folder = OutputFolder(spark, str(tmp_path))
+    with (
+        patch("sparkroster.plans.batch.run.summarize_departments", failing_aggregate),
+        pytest.raises(Exception, match="USER_RAISED_EXCEPTION"),
+    ):
+        run_batch(table_path(sample_dir, "employees"), folder)
+    assert [(entry["operation"], entry["status"]) for entry in journal_of(folder)[3:]] == [
+        ("aggregations_and_grouping", "failed"),
+        ("whole_run", "failed"),
+    ]
+
+
+def test_a_failed_write_is_journalled_as_such_and_mended_by_a_rerun(spark, tmp_path):
+    write = OutputFolder.write
+
+    def write_until_full(folder, name, rows):
+        if name != "flattened_employee_data":
+            return write(folder, name, rows)
+        write(folder, name, rows.where("id = 1"))
+        raise OSError("no room left")
+
+    add_file(tmp_path, "employees", [employee(1), employee(2), employee(None)])
+    records, folder = table_path(tmp_path, "employees"), OutputFolder(spark, str(tmp_path / "out"))
+    with patch.object(OutputFolder, "write", write_until_full), pytest.raises(OSError, match="room"):
+        run_batch(records, folder)
+    assert sorted(run_batch(records, folder)) == sorted(DATASETS)
+    assert_rows(
+        list_attempts(folder),
+        [(1, "failed", "save_outputs", 3, 2, None), (2, "success", None, 3, 2, 2)],
+    )
+
+
 def test_the_wrong_table_is_refused_before_anything_is_replaced(spark, awkward_dir, tmp_path):
     with pytest.raises(MissingColumnsError, match="salary"):
         run_batch(table_path(awkward_dir, "offices"), OutputFolder(spark, str(tmp_path)))
