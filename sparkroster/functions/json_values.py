@@ -6,10 +6,18 @@ keeps the JSON type of each value, so that `5`, `5.0` and `"5"` can be told apar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key, as JSON allows; the last value holds.
+
+    Spark has no such option on the expression, and reads the setting whenever it plans a query.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_sealed(text: Column | str) -> Column:
     """The variant of the JSON array of a text and that text's hash, for `object_members`.
 

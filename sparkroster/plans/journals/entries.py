@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkroster.functions.json_values import (
+    accept_repeated_keys,
     json_integer,
     json_member,
     json_string,
@@ -24,6 +25,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An entry is one well-formed JSON object with a textual operation and status and a real
     timestamp. Repeated lines are left in, so that callers can drop them after narrowing the rows.
     """
+    accept_repeated_keys(lines.sparkSession)
     texts = ("timestamp", "operation", "status")
     fields = ("logged_at", "operation", "status", "details")
     is_entry = F.isnotnull("logged_at") & F.isnotnull("operation") & F.isnotnull("status")
@@ -66,7 +68,7 @@ def type_journal(lines: DataFrame) -> DataFrame:
         "status",
         detail_count("records"),
         error_text(),
-        F.when(F.col("is_entry"), F.get_json_object("line_text", "$.details")).alias("details"),
+        F.to_json("details").alias("details"),
         F.when(~F.col("is_entry"), F.col("line_text")).alias("line_text"),
         "is_entry",
     )

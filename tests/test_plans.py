@@ -59,4 +59,5 @@ def test_only_the_needed_columns_and_fields_are_read(spark, sample_dir, records)
 
 def test_a_journal_line_is_parsed_once_even_under_a_filter(spark, sample_dir):
     typed = type_journal(read_table(spark, sample_dir, "journal_lines"))
-    assert plan_of(typed.where("status = 'failed'")).count("parseJson") == 1
+    plan = plan_of(typed.where("status = 'failed'"))
+    assert re.findall("parseJson|get_json_object|from_json|json_tuple", plan) == ["parseJson"]
