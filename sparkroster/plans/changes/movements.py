@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import department
+from sparkroster.functions.numbers import sum_or_zero
 from sparkroster.functions.times import utc_date
 from sparkroster.operators.grouping import last_per_key, union_all
 from sparkroster.operators.joins import join_summary
@@ -102,10 +103,10 @@ def salary_adjustments(spark: SparkSession, data_dir: str, suspect_factor: float
 
 
 def track_headcount(records: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per department and UTC date with any movement, and the head count at its end.
+    """Each department's movements and closing head count on every UTC date that the feed spans.
 
-    An id counts once, however many records it has. The running total is taken over daily counts,
-    so its window is bounded by the calendar.
+    An id counts once, however many records it has, so a day's rows add up to the company. The
+    running total is taken over daily counts, so its window is bounded by the calendar.
     """
 
     def movement(side: str, other_side: str, alone: str, transfer: str) -> Column:
@@ -126,10 +127,19 @@ def track_headcount(records: DataFrame, changes: DataFrame) -> DataFrame:
     opening = opening_terms(records).select("department", F.lit("joined").alias("kind"))
     net = sum(F.col(f"{kind}_count") * heads for kind, heads in MOVEMENTS.items())
     so_far = Window.partitionBy("department").orderBy("change_date")
-    return (
+    counts = materialize(
         union_all([opening, movements])
         .groupBy("department", "change_date")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in MOVEMENTS))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in MOVEMENTS)),
+        "movements",
+    )
+    day = utc_date("changed_at")
+    days = valid_changes(changes).agg(F.sequence(F.min(day), F.max(day))).scalar()
+    calendar = counts.select("department").distinct().withColumn("days", days)
+    return (
+        union_all([counts, calendar.select("department", F.explode("days").alias("change_date"))])
+        .groupBy("department", "change_date")
+        .agg(*(sum_or_zero(f"{kind}_count").alias(f"{kind}_count") for kind in MOVEMENTS))
         .withColumn("closing_headcount", F.sum(net).over(so_far))
         .where(F.isnotnull("change_date"))
     )

@@ -6,5 +6,5 @@ SELECT unnest(['has_mentee', 'has_mentor', 'has_start', 'joins_two_people', 'end
                count(*) FILTER (mentor_id IS NULL),
                count(*) FILTER (started_on IS NULL),
                count(*) FILTER (mentee_id = mentor_id),
-               count(*) FILTER (ended_on <= started_on)]) AS violation_count
+               count(*) FILTER (ended_on < started_on)]) AS violation_count
 FROM mentor_links

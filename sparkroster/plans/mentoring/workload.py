@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from sparkroster.plans.quality.validation import count_violations
 from sparkroster.sources.tables import read_table
 
+# The number of a day after all dates, on which open links are taken to stop.
+_NEVER = 2**32
+
 
 def link_rules() -> dict[str, Column]:
     """The rules for a link by name: true if met, false if broken, null if they do not apply."""
@@ -14,7 +17,7 @@ def link_rules() -> dict[str, Column]:
         "has_mentor": F.isnotnull("mentor_id"),
         "has_start": F.isnotnull("started_on"),
         "joins_two_people": F.col("mentee_id") != F.col("mentor_id"),
-        "ends_after_start": F.col("ended_on") > F.col("started_on"),
+        "ends_after_start": F.col("ended_on") >= F.col("started_on"),
     }
 
 
@@ -23,30 +26,65 @@ def mentor_link_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(read_table(spark, data_dir, "mentor_links"), link_rules())
 
 
+def list_mentorships(links: DataFrame) -> DataFrame:
+    """Merge each pair's overlapping links into one `start_day` and exclusive `stop_day`.
+
+    Days are counted from 1970. A link runs up to its end, but at least on its first day. One
+    without a start is only known to have run just before its end, or to run now if it is open.
+    """
+    is_sound = (F.col("mentee_id") != F.col("mentor_id")) & F.nvl(
+        link_rules()["ends_after_start"], F.lit(True)
+    )
+    start, end = (F.unix_date(name).cast("bigint") for name in ("started_on", "ended_on"))
+    stop = F.greatest(F.nvl(end, F.lit(_NEVER)), start + 1)
+    pair = ["mentor_id", "mentee_id"]
+    in_order = Window.partitionBy(*pair).orderBy("first_day")
+    busy_until = F.max("stop_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        links.where(is_sound)
+        .groupBy(*pair, F.coalesce(start, stop - 1).alias("first_day"))
+        .agg(F.min(start).alias("start_day"), F.max(stop).alias("stop_day"))
+        .withColumn("is_new", F.col("first_day") >= busy_until)
+        .withColumn("mentorship", F.count_if("is_new").over(in_order))
+        .groupBy(*pair, "mentorship")
+        .agg(F.min("start_day").alias("start_day"), F.max("stop_day").alias("stop_day"))
+        .drop("mentorship")
+    )
+
+
 def measure_workloads(links: DataFrame) -> DataFrame:
-    """Per mentor: their sound links, how many are open, and the most that ever ran at once.
+    """Per mentor: their mentorships, how many are open, and the most that ever ran at once.
 
-    A link runs from its start up to, but not including, its end. Links are never compared with
-    each other: starts and ends are netted per day, so the window is bounded by the calendar.
+    Mentorships without a start count in all but the peak. Links are never compared with each
+    other: they are combined per day first, so every window is bounded by the calendar.
     """
 
-    def boundary(column: str, step: int) -> Column:
-        return F.struct(F.col(column).alias("day"), F.lit(step).alias("step"))
+    def boundary(day: Column, step: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(step).alias("step"))
 
+    start, stop = F.col("start_day"), F.col("stop_day")
+    is_start, is_open = F.col("step") > 0, stop == _NEVER
+    boundaries = F.array(
+        boundary(start, 1), boundary(F.when(start.isNotNull() & ~is_open, stop), -1)
+    )
     running = F.sum("net").over(Window.partitionBy("mentor_id").orderBy("day"))
+    peak_day = F.min_by("day", F.struct(-F.col("running"), "day")).cast("int")
     return (
-        links.where(F.least(*link_rules().values()))
-        .select("mentor_id", F.inline(F.array(boundary("started_on", 1), boundary("ended_on", -1))))
-        .where(F.isnotnull("day"))
+        list_mentorships(links)
+        .select("*", F.inline(boundaries))
         .groupBy("mentor_id", "day")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("starts"))
+        .agg(
+            F.sum(F.when(F.isnotnull("day"), F.col("step")).otherwise(0)).alias("net"),
+            F.count_if(is_start).alias("starts"),
+            F.count_if(is_start & is_open).alias("open"),
+        )
         .withColumn("running", running)
         .groupBy("mentor_id")
         .agg(
             F.sum("starts").alias("link_count"),
-            F.sum("net").alias("open_links"),
+            F.sum("open").alias("open_links"),
             F.max("running").alias("peak_links"),
-            F.min_by("day", F.struct(-F.col("running"), "day")).alias("peak_reached_on"),
+            F.date_from_unix_date(peak_day).alias("peak_reached_on"),
         )
     )
 
