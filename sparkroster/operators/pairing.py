@@ -1,8 +1,8 @@
 """One-to-one pairing of requests with offers, without ever listing candidate pairs.
 
-A circle is the rows that have one thing in common, and a row may be in many. In each round the
+A circle is the rows that have one thing in common, and a row may be in many. In each pass the
 requests and the offers of every circle are lined up, and the n-th request is proposed to the n-th
-offer. Each row accepts one proposal at most, and the rest go into the next round.
+offer. Each row accepts one proposal at most, and the rest go into the next pass.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
+from sparkroster.operators.joins import join_on
 from sparkroster.operators.sequences import ordered_window
 from sparkroster.sources.storage import materialize, materialize_measured, release
 
@@ -36,36 +37,42 @@ def pair_off(rows: DataFrame, tiers: Sequence[Sequence[Column]]) -> DataFrame:
     request and an offer left, and only then comes the next. The size of a circle decides how its
     line is spread over tasks, but never who is paired.
     """
-    rounds = []
+    passes = [rows.select("ticket", "ticket").toDF("request", "offer").limit(0)]
     for tier in tiers:
-        entries = (
-            rows.select("ticket", "is_offer", "precedence", F.posexplode(F.array(*tier)))
-            .withColumnRenamed("pos", "distance")
-            .withColumn("col", F.explode("col"))
-            .withColumn("circle", F.xxhash64("distance", "col"))
-            .drop("col")
-        )
-        waiting = materialize(_without(entries, rounds), "entries")
+        waiting, pairs = _entries(rows, tier), union_all(passes)
         for seed in count():
-            pairs, tally = materialize_measured(_propose(waiting, seed), "pairs", made=F.count("*"))
-            rounds.append(pairs)
-            if not tally["made"]:
-                break
-            previous, waiting = waiting, materialize(_without(waiting, [pairs]), "entries")
+            previous = waiting
+            waiting, tally = materialize_measured(
+                _still_open(previous, pairs), "entries", left=F.count("*")
+            )
             release(previous)
+            if not tally["left"]:
+                break
+            pairs = materialize(_propose(waiting, seed), "pairs")
+            passes.append(pairs)
         release(waiting)
-    return union_all(rounds)
+    return union_all(passes)
+
+
+def _entries(rows: DataFrame, tier: Sequence[Column]) -> DataFrame:
+    """One row per ticket and `circle`, with the `distance` of that circle's kind in the tier."""
+    kinds = rows.select("*", F.posexplode(F.array(*tier)).alias("distance", "circles"))
+    return kinds.select(
+        "ticket", "is_offer", "precedence", "distance", F.explode("circles").alias("circle")
+    ).withColumn("circle", F.xxhash64("distance", "circle"))
 
 
-def _without(entries: DataFrame, rounds: Sequence[DataFrame]) -> DataFrame:
-    if not rounds:
-        return entries
-    paired = union_all(rounds).select(F.explode(F.array("request", "offer")).alias("ticket"))
-    return entries.join(paired, "ticket", "left_anti")
+def _still_open(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The entries of unpaired tickets in the circles that have both kinds of them."""
+    paired = pairs.select(F.explode(F.array("request", "offer")).alias("ticket"))
+    unpaired = entries.join(paired, "ticket", "left_anti")
+    has_both = F.bool_or("is_offer") & ~F.bool_and("is_offer")
+    circles = unpaired.groupBy("circle").agg(has_both.alias("has_both")).where("has_both")
+    return join_on(unpaired, circles, ["circle"], "left_semi")
 
 
 def _propose(entries: DataFrame, seed: int) -> DataFrame:
-    """One round's pairs. There is at least one as long as some circle has both kinds of row."""
+    """One pass's pairs, of which there is at least one."""
     # Every circle has an order of its own, or the same rows would get all the proposals.
     drawn = entries.withColumn("lot", F.xxhash64(F.lit(seed), "circle", "ticket"))
     lines = ordered_window(drawn, ["circle", "is_offer"], ["precedence", "lot"])

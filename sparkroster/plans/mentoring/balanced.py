@@ -1,8 +1,8 @@
 """One mentor per underperformer, chosen for what they share, with a limit per mentor.
 
-Every mentor offers a fixed number of seats. Mentees are paired with seats by any shared skill: first
-in their own department, then across the company. Only those for whom no such seat is left fall
-back on a seat in their department or at their location. Throughout, a nearby mentor is preferred.
+Every mentor offers a fixed number of seats. Mentees are paired with seats by any shared skill,
+first in their own department and then across the company. Only those for whom no such seat is left
+fall back on one in their department or at their location. Throughout, a nearby mentor is preferred.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

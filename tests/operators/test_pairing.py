@@ -23,7 +23,8 @@ def test_no_circle_keeps_both_kinds_however_large_circles_are_split(spark, monke
 
     def fit(request, offer):
         same_team = request[3] is not None and request[3] == offer[3]
-        return not request[1] and offer[1] and same_team and set(request[4]) & set(offer[4]) - {None}
+        shared_topics = set(request[4]) & set(offer[4]) - {None}
+        return not request[1] and offer[1] and same_team and shared_topics
 
     pairs = rows_of(pair_off(small_frame(spark, rows, SCHEMA), tiers))
     paired = {ticket for pair in pairs for ticket in pair}
