@@ -1,2 +1,2 @@
 """Column expressions. All are built from Spark's own functions and behave alike with ANSI mode
-on or off and in any session time zone."""
+on or off and in any session time zone. Only `arrays` holds helpers of another kind."""

@@ -85,7 +85,8 @@ def _usual_season(hires: np.ndarray) -> np.ndarray:
 def _usual_level(months: np.ndarray, season: np.ndarray) -> float:
     """The yearly total that most of a year's months point to, or else its actual total."""
     in_season = season > 0
-    return _weighted_median(months[in_season] / season[in_season], season[in_season]) or months.sum()
+    totals = months[in_season] / season[in_season]
+    return _weighted_median(totals, season[in_season]) or months.sum()
 
 
 def _next_level(levels: np.ndarray, ages: np.ndarray) -> float:

@@ -117,7 +117,8 @@ def with_score(records: DataFrame, traits: Sequence[Column], weights: DataFrame)
     """Add `score`: the baseline plus the weight of each of the record's traits that has one."""
     baseline = F.sum(F.when(F.col("trait") == BASELINE, F.col("weight")))
     stored, measured = materialize_measured(weights, "weights", baseline=baseline)
-    return _add_up(records, traits, StoredLookup(stored, stored_bytes(stored)), measured["baseline"])
+    lookup = StoredLookup(stored, stored_bytes(stored))
+    return _add_up(records, traits, lookup, measured["baseline"])
 
 
 def _add_up(
@@ -138,8 +139,8 @@ def _add_up(
 class _Estimate:
     """A stored `table` of weights, their `loss`, and the `step` to take from each.
 
-    `promise` is how fast the loss falls along that step, and `unspent` how fast it still falls along
-    the step that led here.
+    `promise` is how fast the loss falls along that step, and `unspent` how fast it still falls
+    along the step that led here.
     """
 
     table: DataFrame
@@ -157,7 +158,7 @@ class _Fit:
     baseline: float
 
     def assess(self, origin: _Estimate | None, stride: float) -> _Estimate:
-        """One pass: the estimate that lies `stride` steps on from `origin`, or that of no weights."""
+        """One pass: the estimate `stride` steps on from `origin`, or that of no weights."""
         ridge, weight = self.family.ridge, sum_or_zero("weight").cast("double")
         slope, curvature = F.col("slope"), F.col("curvature")
         table, sums = materialize_measured(

@@ -13,7 +13,12 @@ from sparkroster.operators.shelves import in_shelf_order, on_shelves, shelves_us
 from sparkroster.plans.changes.feed import CHANGE_ORDER, is_delete, last_changes, valid_changes
 from sparkroster.plans.changes.merge import as_unchanged
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import materialize, materialize_measured, release, stored_bytes
+from sparkroster.sources.storage import (
+    materialize,
+    materialize_measured,
+    scratch_tables,
+    stored_bytes,
+)
 from sparkroster.sources.tables import read_clean_employees, read_table
 from sparkroster.sources.versioned import VersionedTable
 
@@ -59,6 +64,7 @@ class DepartmentStatistics:
             self.salaries.merge(0, _salaries_of(self.ledger.read()))
             self.totals.replace(0, _totals_of(self.salaries.read()))
 
+    @scratch_tables()
     def apply(self, changes: DataFrame) -> None:
         """Take in the next batch. Changes that were taken in before alter nothing.
 
@@ -72,13 +78,10 @@ class DepartmentStatistics:
         self.ledger.merge(batch_no, bookings)
         self.salaries.merge(batch_no, _salaries_of(bookings))
 
+        adjusted = with_shelf(_adjust(self.totals.read(), bookings), "department")
         stale_shelf = F.when(F.col("lost_extreme"), F.col("shelf"))
         adjusted, measured = materialize_measured(
-            with_shelf(_adjust(self.totals.read(), bookings), "department").withColumn(
-                "shelf", stale_shelf
-            ),
-            "totals",
-            shelves=shelves_used(),
+            adjusted.withColumn("shelf", stale_shelf), "totals", shelves=shelves_used()
         )
         totals = adjusted.where("NOT lost_extreme").drop("lost_extreme", "shelf")
         if measured["shelves"]:
@@ -86,7 +89,6 @@ class DepartmentStatistics:
             members = join_on(nearby, adjusted.where("lost_extreme"), ["department"], "left_semi")
             totals = totals.unionByName(_totals_of(_net_heads(members)))
         self.totals.replace(batch_no, totals)
-        release(bookings, adjusted)
 
     def read(self) -> DataFrame:
         """The current statistics: one row per department that has records."""
@@ -103,22 +105,20 @@ def _as_bookings(rows: DataFrame) -> DataFrame:
 
 
 def _new_bookings(changes: DataFrame, booked: DataFrame) -> DataFrame:
-    """Store each id's last change, if it is newer than all that are booked, less what it replaces."""
+    """Store each id's last change, if it is newer than the one booked, less what it replaces."""
     latest, measured = materialize_measured(
         last_changes(_as_bookings(valid_changes(changes))), "changes", shelves=shelves_used()
     )
     changed = StoredLookup(latest, stored_bytes(latest))
-    standing = _net_heads(changed.join(on_shelves(booked, measured["shelves"]), ["id"], "left_semi"))
+    affected = changed.join(on_shelves(booked, measured["shelves"]), ["id"], "left_semi")
     order = F.struct(*CHANGE_ORDER)
     incoming = latest.select("id", order.alias("incoming"))
-    standing = materialize(join_on(standing, incoming, ["id"]), "standing")
+    standing = materialize(join_on(_net_heads(affected), incoming, ["id"]), "standing")
 
     is_replaced = F.isnull("change_id") | (order < F.col("incoming"))
     fresh = latest.join(standing.where(~is_replaced), "id", "left_anti")
     taken_back = standing.where(is_replaced).drop("incoming").withColumn("heads", -F.col("heads"))
-    bookings = materialize(fresh.unionByName(taken_back), "bookings")
-    release(latest, standing)
-    return bookings
+    return materialize(fresh.unionByName(taken_back), "bookings")
 
 
 def _net_heads(bookings: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -23,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _own_folders: set[str] = set()
+_scratch: ContextVar[list[DataFrame]] = ContextVar("scratch")
 
 
 def child_path(folder: str, *names: str) -> str:
@@ -63,6 +66,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     write_own_folder(rows, folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
+    _scratch.get([]).append(stored)
     return stored
 
 
@@ -87,6 +91,18 @@ def release(*tables: DataFrame) -> None:
             remove_own_folder(table.sparkSession, folder)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Release, when the block ends, every table that this thread materializes within it."""
+    token = _scratch.set([])
+    try:
+        yield
+    finally:
+        tables = _scratch.get()
+        _scratch.reset(token)
+        release(*tables)
+
+
 def write_own_folder(rows: DataFrame, folder: str) -> None:
     """Write `rows` as Parquet with a marker of completion, and note that this process did."""
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

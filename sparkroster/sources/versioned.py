@@ -114,8 +114,10 @@ class VersionedTable:
     def _parts(self) -> list[_Part]:
         """All complete folders, the latest first."""
         markers = matching_paths(self.spark, child_path(self.path, "steps-*", "_SUCCESS"))
-        names = filter(None, map(_COMPLETE_PART.search, markers))
-        parts = [_Part(int(name[3]), int(name[2]), child_path(self.path, name[1])) for name in names]
+        parts = [
+            _Part(int(found[3]), int(found[2]), child_path(self.path, found[1]))
+            for found in filter(None, map(_COMPLETE_PART.search, markers))
+        ]
         return sorted(parts, reverse=True)
 
 

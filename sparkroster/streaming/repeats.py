@@ -5,8 +5,6 @@ sends every copy of a row to the same task. Here each batch is reduced before it
 ids seen so far are a table of 64-bit masks, in which consecutive ids take one bit each.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.operators.shelves import in_shelf_order, on_shelves, shelves_used, with_shelf
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import materialize_measured, release
+from sparkroster.sources.storage import materialize_measured
 from sparkroster.sources.versioned import VersionedTable
 
 _BITS_PER_BLOCK = 6
@@ -34,9 +32,8 @@ class SeenIds:
         """The ids kept under this name in an output folder."""
         return cls(folder.table(name, "shelf int, block bigint, mask bigint", _unite), id_column)
 
-    @contextmanager
-    def take_in(self, batch_id: int, batch: DataFrame) -> Iterator[DataFrame]:
-        """Remember the ids of `batch`, and lend out once each row that no earlier batch had.
+    def take_in(self, batch_id: int, batch: DataFrame) -> DataFrame:
+        """Remember the ids of `batch`, and return once each row that no earlier batch had.
 
         The batch is read a single time, and a replay gives the same result.
         """
@@ -49,16 +46,12 @@ class SeenIds:
             "batch",
             shelves=shelves_used(),
         )
-        try:
-            earlier = on_shelves(self.table.read_unfolded(before=batch_id), measured["shelves"])
-            self.table.merge(batch_id, rows.select("shelf", block.alias("block"), bit.alias("mask")))
-            yield (
-                rows.join(_unite(earlier), block == F.col("block"), "left")
-                .where(F.nvl("mask", F.lit(0)).bitwiseAND(bit) == 0)
-                .select(*batch.columns)
-            )
-        finally:
-            release(rows)
+        earlier = on_shelves(self.table.read_unfolded(before=batch_id), measured["shelves"])
+        self.table.merge(batch_id, rows.select("shelf", block.alias("block"), bit.alias("mask")))
+        if batch_id > 0:
+            marked = rows.join(_unite(earlier), block == F.col("block"), "left")
+            rows = marked.where(F.nvl("mask", F.lit(0)).bitwiseAND(bit) == 0)
+        return rows.select(*batch.columns)
 
 
 def _unite(masks: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkroster.sources.outputs import OutputFolder
-from sparkroster.sources.storage import child_path
+from sparkroster.sources.storage import child_path, scratch_tables
 from sparkroster.sources.versioned import VersionedTable
 from sparkroster.streaming.repeats import SeenIds
 
@@ -53,11 +53,11 @@ class StreamOutput:
         seen: SeenIds,
         prepare: Callable[[DataFrame], DataFrame],
     ) -> StreamingQuery:
-        """Like `merge`, but fold in what `prepare` makes of the rows that come for the first time."""
+        """Like `merge`, but fold in what `prepare` makes of the rows not `seen` before."""
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            with seen.take_in(batch_id, batch) as fresh:
-                table.merge(batch_id, prepare(fresh))
+            with scratch_tables():
+                table.merge(batch_id, prepare(seen.take_in(batch_id, batch)))
 
         writer = rows.writeStream.foreachBatch(merge_batch)
         return self._start(writer, child_path(table.path, "checkpoint"))

@@ -138,7 +138,10 @@ def test_a_failed_write_is_journalled_as_such_and_mended_by_a_rerun(spark, tmp_p
 
     add_file(tmp_path, "employees", [employee(1), employee(2), employee(None)])
     records, folder = table_path(tmp_path, "employees"), OutputFolder(spark, str(tmp_path / "out"))
-    with patch.object(OutputFolder, "write", write_until_full), pytest.raises(OSError, match="room"):
+    with (
+        patch.object(OutputFolder, "write", write_until_full),
+        pytest.raises(OSError, match="no room"),
+    ):
         run_batch(records, folder)
     assert sorted(run_batch(records, folder)) == sorted(DATASETS)
     assert_rows(

@@ -188,7 +188,8 @@ def test_a_bulk_import_is_not_taken_for_a_season(spark):
 
 def test_an_intake_that_comes_every_year_is_forecast_in_full(spark):
     hires = {month: 300 if month == 9 else 1 for month in range(1, 13)}
-    days = [date(year, month, 1) for year in range(2021, 2025) for month in Counter(hires).elements()]
+    months = list(Counter(hires).elements())
+    days = [date(year, month, 1) for year in range(2021, 2025) for month in months]
     forecast = forecast_hires(frame(spark, [employee(1, join_date=day) for day in days]), 2025)
     assert_rows(forecast, [("NYC", month, 0, float(count)) for month, count in hires.items()])
 

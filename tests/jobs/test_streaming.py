@@ -64,8 +64,8 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
 
 def test_each_batch_of_logins_is_read_once_per_query(spark, tmp_path):
     add_file(tmp_path, "employees", [employee(7)])
-    for first in (0, 3):
-        add_file(tmp_path, "login_events", [login(id, 8, minute=id) for id in range(first, first + 5)])
+    for ids in (range(5), range(3, 8)):
+        add_file(tmp_path, "login_events", [login(id, 8, minute=id) for id in ids])
     output = StreamOutput.at(spark, str(tmp_path / "output"))
     events = stream_table(spark, str(tmp_path), "login_events", files_per_batch=1)
     queries = [
@@ -122,7 +122,6 @@ def test_ids_are_recognized_across_batches_at_every_bit_position(spark, tmp_path
     for batch_id, arrivals in enumerate([ids[::3] * 2, [], ids[::2], ids]):
         batch = small_frame(spark, [(id,) for id in arrivals], "id bigint")
         new_ids = set(arrivals) - delivered
-        with seen.take_in(batch_id, batch) as fresh:
-            assert_rows(fresh, [(id,) for id in new_ids])
+        assert_rows(seen.take_in(batch_id, batch), [(id,) for id in new_ids])
         delivered |= new_ids
     assert seen.table.read().count() == 9

@@ -13,6 +13,7 @@ from sparkroster.sources.storage import (
     materialize,
     materialize_measured,
     release,
+    scratch_tables,
     shared_folder,
 )
 
@@ -54,3 +55,10 @@ def test_only_materialized_tables_are_released(spark, tmp_path):
     stored_file = stored.inputFiles()[0]
     release(given, stored, stored)
     assert (given.count(), matching_paths(spark, stored_file)) == (3, [])
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch_tables():
+        scratch_file = materialize(lasting, "scratch").inputFiles()[0]
+    assert (lasting.count(), matching_paths(spark, scratch_file)) == (3, [])

@@ -63,7 +63,8 @@ def test_only_the_last_step_can_be_repeated(spark, table):
 def test_a_step_without_its_completion_marker_does_not_count(spark, table, tmp_path):
     table.merge(0, amount(spark, 1))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    amount(spark, 5).write.options(**unmarked).parquet(str(tmp_path / "steps-0000000001-0000000001"))
+    unfinished = str(tmp_path / "steps-0000000001-0000000001")
+    amount(spark, 5).write.options(**unmarked).parquet(unfinished)
     assert_rows(table.read(), [("a", 1)])
     table.merge(table.next_version(), amount(spark, 10))
     assert_rows(table.read(), [("a", 11)])
