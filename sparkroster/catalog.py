@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,14 +27,16 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming, models)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
-    return dict(
-        sorted(
-            (name, function)
-            for module in modules
-            for name, function in inspect.getmembers(module, inspect.isfunction)
-            if function.__module__ == module.__name__ and _is_job(function)
-        )
-    )
+    return dict(sorted(job for module in modules for job in jobs_of(module).items()))
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
 
 
 def _is_job(function: Callable) -> bool:
