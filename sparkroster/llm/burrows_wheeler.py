@@ -29,7 +29,7 @@ def transform(texts: Ragged) -> Transform:
 
 
 def _sort_suffixes(ranks: np.ndarray) -> np.ndarray:
-    """Prefix doubling, in which each round sorts only the suffixes that still tie."""
+    """Prefix doubling, in which each pass sorts only the suffixes that still tie."""
     bits = (len(ranks) + _BYTE_VALUES).bit_length()
     order = np.arange(len(ranks))
     tied_rows, suffixes = order.copy(), order.copy()

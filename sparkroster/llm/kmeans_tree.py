@@ -13,7 +13,7 @@ import numpy as np
 
 from sparkroster.llm.buffers import is_run_start
 
-KMEANS_ROUNDS = 10
+KMEANS_PASSES = 10
 # A branch is valued at its centre's score plus so many standard deviations of its vectors' scores.
 OPTIMISM = 3.0
 
@@ -48,7 +48,7 @@ def grow_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0)
 def _cluster(vectors: np.ndarray, count: int, random: np.random.Generator) -> list[np.ndarray]:
     clusters = [vectors]
     centres = random.choice(vectors, count, replace=False)
-    for _ in range(KMEANS_ROUNDS if count > 1 else 0):
+    for _ in range(KMEANS_PASSES if count > 1 else 0):
         clusters = [vectors[rows] for _, rows in group_rows(_nearest(vectors, centres))]
         centres = np.array([cluster.mean(axis=0) for cluster in clusters])
     return clusters

@@ -134,7 +134,8 @@ def _merge_spans(covered: DataFrame) -> DataFrame:
     )
     opens = F.filter("starts", lambda start, n: (n == 0) | (start > F.get("ends", n - 1)))
     closes = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
-    return edges.select("key", F.arrays_zip(opens.alias("start"), closes.alias("end")).alias("spans"))
+    spans = F.arrays_zip(opens.alias("start"), closes.alias("end"))
+    return edges.select("key", spans.alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:

@@ -35,8 +35,8 @@ class Document(NamedTuple):
 
 def prose(random: Random, words: int, lang: str = "aa") -> str:
     """So many words of a made-up language."""
-    syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    spellings = (random.choices(SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def edited(random: Random, text: str, edits: int) -> str:

@@ -91,7 +91,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_the_filter_keeps_whole_rows_in_a_clear_language(spark, model):
     random = Random(2)
     clear = numbered(prose(random, 30, lang) for lang in SYLLABLES)
-    babel = " ".join(prose(random, 400, lang).encode()[:2000].decode(errors="ignore") for lang in SYLLABLES)
+    thirds = (prose(random, 400, lang).encode()[:2000] for lang in SYLLABLES)
+    babel = b" ".join(thirds).decode(errors="ignore")
     docs = corpus(spark, clear * 2 + numbered([babel, "123", "", None]), clashing=True)
     assert_rows(keep_identified(docs, model), [(*document, *CLASHING) for document in clear * 2])
 

@@ -1,6 +1,7 @@
 """License detections are those of trying every rule on every text and comparing all pairs."""
 
 import re
+from operator import itemgetter
 from random import Random
 
 from sparkroster.llm.license_rules import RULES, Rule
@@ -61,7 +62,7 @@ def assert_detections(spark, texts, rules):
     scanned = rows_of(find_licenses(corpus(spark, numbered(texts), clashing=True), rules))
     assert len(scanned) == len(texts)
     for doc_id, _, detections in scanned:
-        found = [(one["start"], one["end"], one["rule"], one["is_suppressed"]) for one in detections]
+        found = list(map(itemgetter("start", "end", "rule", "is_suppressed"), detections))
         assert found == detections_by_all_pairs(texts[doc_id], rules)
 
 

@@ -33,7 +33,8 @@ def fewest_bins(lengths, capacity):
     """The optimum, from the least (bins, load of the last bin) that each subset can be put in."""
     best = [(1, 0)]
     for subset in range(1, 2 ** len(lengths)):
-        endings = [(*best[subset ^ 1 << n], last) for n, last in enumerate(lengths) if subset >> n & 1]
+        members = [n for n in range(len(lengths)) if subset >> n & 1]
+        endings = [(*best[subset ^ 1 << n], lengths[n]) for n in members]
         best.append(
             min(
                 (bins, load + last) if load + last <= capacity else (bins + 1, last)
@@ -48,8 +49,8 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file):
     random = Random(0)
     parts = [*"  \n\t\r\x1c\x85\xa0 　aé你😀1.'", "'s", "the", "<|endoftext|>", "\n\n"]
     encoder = Encoder(vocabulary_path(file).read_bytes())
-    for size in (0, 1, 3000, 3000):
-        texts = ["", *("".join(random.choices(parts, k=random.randint(0, 14))) for _ in range(size))]
+    for size in (1, 2, 3000, 3000):
+        texts = ["".join(random.choices(parts, k=n % 15)) for n in range(size)]
         encoded = encoder.encode(bytes_of(pa.array(texts)))
         assert [row.tolist() for row in encoded.rows()] == ids_by_the_library(texts, file)
 

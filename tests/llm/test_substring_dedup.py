@@ -26,7 +26,10 @@ few_symbols = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=30).map(bytes)
 def cut_by_counting(texts, length):
     """For each text its removed spans and its kept bytes."""
     texts = [(text or "").encode() for text in texts]
-    windows = [[hash(text[n : n + length]) for n in range(len(text) - length + 1)] for text in texts]
+    windows = [
+        [hash(text[start : start + length]) for start in range(len(text) - length + 1)]
+        for text in texts
+    ]
     counts = Counter(window for row in windows for window in row)
     for text, row in zip(texts, windows, strict=True):
         marks = bytearray(len(text))
