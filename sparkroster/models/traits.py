@@ -109,6 +109,7 @@ def fit_weights(
     else:
         logger.warning("the weights had not settled after %d passes", MAX_PASSES)
     release(examples)
+    baseline += best.overall_error
     start = small_frame(records.sparkSession, [(BASELINE, baseline)], "trait string, weight double")
     return start.unionByName(best.table.select("trait", "weight"))
 
@@ -140,7 +141,7 @@ class _Estimate:
     """A stored `table` of weights, their `loss`, and the `step` to take from each.
 
     `promise` is how fast the loss falls along that step, and `unspent` how fast it still falls
-    along the step that led here.
+    along the step that led here. `overall_error` is how far all scores together fall short.
     """
 
     table: DataFrame
@@ -148,6 +149,7 @@ class _Estimate:
     step: Column
     promise: float
     unspent: float
+    overall_error: float
 
 
 @dataclass(frozen=True)
@@ -179,9 +181,10 @@ class _Fit:
             unspent=sum_or_zero(slope * F.col("last_step")),
         )
         # Each of a record's traits would make up for the overall error, which once is enough for.
-        surplus = sums["slope"] / max(sums["curvature"], ridge) * (1 - 1 / self.traits_per_record)
-        promise = sums["promise"] - surplus * sums["slope"]
-        return _Estimate(table, sums["loss"], slope / curvature - surplus, promise, sums["unspent"])
+        overall_error = sums["slope"] / max(sums["curvature"], ridge)
+        surplus = overall_error * (1 - 1 / self.traits_per_record)
+        step, promise = slope / curvature - surplus, sums["promise"] - surplus * sums["slope"]
+        return _Estimate(table, sums["loss"], step, promise, sums["unspent"], overall_error)
 
     def _evidence(self, origin: _Estimate | None, stride: float) -> DataFrame:
         """What each example says about each of its traits, and a row with each trait's weight."""
