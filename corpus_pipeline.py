@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to shared storage
 and read again, so a lost executor costs at most the stage it was in. All stages but the last return
-the columns that they were given. Nulls, repeated rows and empty tables are dealt with as the
-operators describe.
+the columns that they were given, whatever their names. Every stage reads whole texts of any length,
+accepts missing ids, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,36 @@ from sparkroster.sources.storage import materialize, release
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Texts without a letter go, null included. Unlabelled and repeated rows are judged like others.
+    """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that differ in white space at most."""
+    """Keep one of each group of documents that differ in white space at most.
+
+    The longest stays, then the one with the least id, and of a repeated row one. Null is empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of near duplicates."""
+    """Keep one row with the least id of each class of near duplicates, and all without words."""
     return drop_near_duplicates(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources, weighted 1, 2, 3 in turn, have their shares."""
+    """Drop and repeat documents until the sources, weighted 1, 2, 3 in turn, have their shares.
+
+    Null is a source of its own, repeated rows all count, and texts without words go.
+    """
     return mix_sources(docs, cycled_weights(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
+    """Give every piece of every copy its place in a training sequence; a null text is one token."""
     return pack_documents(docs)
 
 

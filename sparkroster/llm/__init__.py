@@ -3,4 +3,5 @@
 They take DataFrames of documents with the columns `doc_id` and `text`. Ids need not be unique or
 filled, a null text counts as an empty one, and further columns of any name do no harm: operators
 that select documents return them untouched, and operators that add columns replace namesakes.
+Texts are processed whole, however long they are, and an empty table gives an empty result.
 """

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sparkroster.llm.buffers import is_run_start
+from sparkroster.llm.buffers import group_rows
 
 KMEANS_PASSES = 10
 # A branch is valued at its centre's score plus so many standard deviations of its vectors' scores.
@@ -58,13 +58,6 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (vectors @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
 
 
-def group_rows(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label that occurs, with its rows in their order."""
-    order = np.argsort(labels, kind="stable")
-    starts = np.flatnonzero(is_run_start(labels[order]))
-    return zip(labels[order[starts]].tolist(), np.split(order, starts[1:]), strict=False)
-
-
 def find_leaves(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     """The leaf that each vector reaches by always stepping to the nearest child."""
     leaves = np.zeros(len(vectors), np.int32)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import is_finite
-from sparkroster.llm.buffers import is_run_start, ranges
+from sparkroster.llm.buffers import group_rows, is_run_start, ranges
 from sparkroster.llm.corpus import look_up, lot
-from sparkroster.llm.kmeans_tree import Tree, best_bins_first, find_leaves, group_rows, grow_tree
+from sparkroster.llm.kmeans_tree import Tree, best_bins_first, find_leaves, grow_tree
 from sparkroster.operators.joins import StoredLookup
 from sparkroster.sources.storage import materialize, materialize_measured, release, small_frame
 
