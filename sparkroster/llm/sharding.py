@@ -3,7 +3,7 @@
 The tree grows a level at a time. Every node is cut along its widest dimension at the weighted
 median, or a little beside it if its shards do not halve evenly. The medians of a whole level are
 found together, by histograms that zoom in on them, so no row is shuffled or sorted for it. What is
-collected and sent back has one entry per node, and so is bounded by the number of shards.
+collected and sent back is one histogram per node, and so is bounded by the number of shards.
 """
 
 import math
@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.functions.numbers import is_finite, sum_or_zero
+from sparkroster.llm.buffers import group_rows
 from sparkroster.llm.corpus import look_up
 from sparkroster.operators.sequences import number_rows
-from sparkroster.sources.storage import materialize_measured, release
+from sparkroster.sources.storage import materialize, materialize_measured, release
 
 TARGET_BYTES = 2**30
 # A cut may miss its median by this share of one shard's bytes.
 TOLERANCE = 0.001
-HISTOGRAM_BINS = 1024
+# The nodes of a level share so many histogram bins, but each gets at least the second number.
+BINS_PER_LEVEL, BINS_PER_NODE = 16_384, 16
 
 # A row's place along a dimension is one integer: its coordinate, then its group, then its own lot.
 _COORDINATE_BITS, _GROUP_BITS, _ROW_BITS = 22, 16, 24
@@ -56,27 +58,27 @@ def assign_shards(
     of reading. With very few or very large rows, shards may be empty. An empty table stays empty.
     """
     coordinates = [dimension.cast("double") for dimension in dimensions]
-    own_lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), 2**_ROW_BITS)
-    group_lot = F.pmod(F.xxhash64(group), 2**_GROUP_BITS)
     stored, tally = materialize_measured(
         rows.select(
             F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("serial"),
             F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
             F.array(*(F.when(is_finite(value), value) for value in coordinates)).alias("point"),
-            (F.shiftleft(group_lot, _ROW_BITS) + own_lot).alias("tie"),
+            F.pmod(F.xxhash64(group), 2**_GROUP_BITS).alias("group"),
         ),
-        "points",
+        "rows",
         bytes=sum_or_zero("size"),
     )
     shards = shards or max(math.ceil(tally["bytes"] / target_bytes), 1)
-    leaves = _grow_tree(stored, len(dimensions), shards, TOLERANCE * tally["bytes"] / shards)
+    tie = F.shiftleft("group", _ROW_BITS) + F.pmod(F.xxhash64("serial"), 2**_ROW_BITS)
+    points = stored.select("serial", "size", "point", tie.alias("tie"))
+    leaves = _grow_tree(points, len(dimensions), shards, TOLERANCE * tally["bytes"] / shards)
 
-    numbered = number_rows(leaves.select("row", "shard", "tie"), ["shard", "tie"], "turn").rows
-    release(stored)
+    numbered = number_rows(leaves.select("serial", "shard", "tie"), ["shard", "tie"], "turn").rows
     firsts = numbered.groupBy("shard").agg(F.min("turn").alias("first"))
     row = F.col("row").withField("shard", F.col("shard"))
     return (
-        numbered.join(F.broadcast(firsts), "shard")
+        stored.join(numbered.join(F.broadcast(firsts), "shard"), "serial")
         .select(row.withField("slot", F.col("turn") - F.col("first")).alias("row"))
         .select("row.*")
     )
@@ -84,11 +86,14 @@ def assign_shards(
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write what `assign_shards` returned to a new Parquet dataset, with a folder per shard."""
-    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    assigned.sort("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _grow_tree(points: DataFrame, dimensions: int, shards: int, slack: float) -> DataFrame:
-    """Add each point's `shard`. Node n of a level has the children 2n and 2n + 1."""
+    """Add each point's `shard`. Node n of a level has the children 2n and 2n + 1.
+
+    Each level is stored, so that a pass over a deep one costs no more than a pass over the root.
+    """
     points = points.withColumn("node", F.lit(0))
     quotas = np.array([shards])
     whole_widths = None
@@ -100,7 +105,9 @@ def _grow_tree(points: DataFrame, dimensions: int, shards: int, slack: float) ->
         left_quotas = quotas // 2
         cuts = _find_cuts(placed, boxes.sizes * left_quotas / np.maximum(quotas, 1), slack)
         goes_right = F.col("place") >= _of_node(cuts)
-        points = placed.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+        children = placed.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+        parents, points = points, materialize(children.drop("place"), "points")
+        release(parents)
         quotas = np.stack([left_quotas, quotas - left_quotas], axis=1).ravel()
     return points.withColumn("shard", _of_node(np.cumsum(quotas) - quotas).cast("int"))
 
@@ -137,35 +144,34 @@ def _find_cuts(placed: DataFrame, wanted: np.ndarray, slack: float) -> np.ndarra
     # A node whose range is empty has its cut.
     highs = np.where(wanted > 0, _PLACES - 1, -1)
     wanted = wanted.copy()
-    while (lows <= highs).any():
-        crossings = _find_crossings(placed, lows, highs, wanted).collect()
+    while open_nodes := np.count_nonzero(lows <= highs):
+        bins_each = max(BINS_PER_LEVEL // open_nodes, BINS_PER_NODE)
+        histograms = _histograms(placed, lows, highs, bins_each)
         highs[:] = -1
-        for node, first, last, below, within in crossings:
-            short, over = wanted[node] - below, below + within - wanted[node]
+        for node, bins in histograms:
+            firsts, lasts, sizes = bins.T
+            running = np.cumsum(sizes)
+            crossing = np.searchsorted(running, wanted[node])
+            over = running[crossing] - wanted[node]
+            short, first, last = sizes[crossing] - over, firsts[crossing], lasts[crossing]
             cuts[node] = first if short <= over else last + 1
             if first < last and min(short, over) > slack:
                 lows[node], highs[node], wanted[node] = first, last, short
     return cuts
 
 
-def _find_crossings(
-    placed: DataFrame, lows: np.ndarray, highs: np.ndarray, wanted: np.ndarray
-) -> DataFrame:
-    """For each node, the bin of its range in which the running bytes reach what is `wanted`."""
+def _histograms(
+    placed: DataFrame, lows: np.ndarray, highs: np.ndarray, bins: int
+) -> list[tuple[int, np.ndarray]]:
+    """For each node, the first place, last place and bytes of each bin of its range, in order."""
     place, low = F.col("place"), _of_node(lows)
-    bin_width = _of_node((highs - lows).clip(0) // HISTOGRAM_BINS + 1)
-    in_range = (place >= low) & (place <= _of_node(highs))
-    # Rows out of range fall in a bin that weighs nothing. A filter would be pushed down through all
-    # levels, and have their expressions copied into it over and over.
-    bins = placed.groupBy(
-        "node", F.when(in_range, F.call_function("div", place - low, bin_width))
-    ).agg(
-        F.min("place").alias("first"),
-        F.max("place").alias("last"),
-        sum_or_zero(F.when(in_range, F.col("size"))).alias("within"),
+    bin_width = _of_node((highs - lows).clip(0) // bins + 1)
+    measured = (
+        placed.where(place.between(low, _of_node(highs)))
+        .groupBy("node", F.call_function("div", place - low, bin_width).alias("bin"))
+        .agg(F.min("place"), F.max("place"), F.sum("size"))
+        .toArrow()
+        .sort_by("bin")
     )
-    running = F.sum("within").over(Window.partitionBy("node").orderBy("first"))
-    missing = _of_node(wanted) - F.col("below")
-    return bins.select(
-        "node", "first", "last", (running - F.col("within")).alias("below"), "within"
-    ).where((missing > 0) & (missing <= F.col("within")))
+    table = np.column_stack(measured.columns[2:])
+    return [(node, table[rows]) for node, rows in group_rows(measured["node"].to_numpy())]
