@@ -11,6 +11,7 @@ After Kim, Han and Park, "UniCon: a unified star-operation to efficiently find c
 on a cluster of commodity hardware", 2022.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -53,11 +54,11 @@ def label_components(edges: DataFrame) -> DataFrame:
     )
     if not tally["edges"]:
         return stored.toDF("node", "label")
-    parts = max(shuffle_tasks(edges.sparkSession), tally["edges"] // EDGES_PER_PART)
-    regrow = partial(_regrow_trees, parts=parts)
+    parts = _count_parts(tally["edges"], shuffle_tasks(edges.sparkSession))
+    regrow = partial(_regrow_part, parts=parts)
 
     # Done where the edges lie, this breaks up the hubs before anything is shuffled by node.
-    trees = stored.withColumn("part", F.lit(-1)).mapInArrow(regrow, _TREES)
+    trees = stored.mapInArrow(partial(_regrow_in_place, parts=parts), _TREES)
     while True:
         both_ends = F.explode(F.array_distinct(F.array("node_part", "parent_part")))
         dealt = trees.select("node", "parent", both_ends.alias("part"))
@@ -72,12 +73,33 @@ def label_components(edges: DataFrame) -> DataFrame:
             return trees.where("is_at_home").select("node", F.col("root").alias("label"))
 
 
-def _regrow_trees(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by a two-level tree for each of their components."""
-    held = list(batches)
-    if not held:
-        return
-    edges = pa.Table.from_batches(held)
+def _count_parts(edges: int, tasks: int) -> int:
+    """One part per task, unless memory needs more or balance fewer.
+
+    Every part may send a root one deputy for every part. Beyond the cube root of the edges, that
+    would be more than the rest of the root's task.
+    """
+    return max(min(tasks, math.ceil(math.cbrt(edges))), edges // EDGES_PER_PART)
+
+
+def _regrow_in_place(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_PART:
+            yield _grow_trees(pa.Table.from_batches(held), parts, home=None)
+            held = []
+    if held:
+        yield _grow_trees(pa.Table.from_batches(held), parts, home=None)
+
+
+def _regrow_part(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield _grow_trees(pa.Table.from_batches(held), parts, home=held[0]["part"][0].as_py())
+
+
+def _grow_trees(edges: pa.Table, parts: int, home: int | None) -> pa.RecordBatch:
+    """Replace edges by a two-level tree for each of their components."""
     ends = np.concatenate([edges["node"], edges["parent"]]).astype(np.int64)
     # In the order of the ids themselves, a chain of rising ids would double its edges every pass.
     lots, first_seen, places = np.unique(scramble(ends), return_index=True, return_inverse=True)
@@ -91,10 +113,10 @@ def _regrow_trees(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
 
     has_moved = np.zeros(len(nodes), bool)
     has_moved[later[(parents[later] != earlier) & (later != earlier)]] = True
-    is_at_home = homes == edges["part"][0].as_py()
+    is_at_home = homes == home
     # The root of a tree is named by its children's rows, and needs one of its own only at home.
     is_root_of_others = np.bincount(roots, minlength=len(nodes)) > 1
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "node": nodes,
             "parent": nodes[parents],
