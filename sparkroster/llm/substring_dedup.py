@@ -115,8 +115,9 @@ def _find_repeats(
         )
     )
     if tally["crowded"]:
-        crowd = _segment_bytes(suspects, is_crowded=True).drop("anchor")
+        crowd = materialize(_segment_bytes(suspects, is_crowded=True).drop("anchor"), "crowd")
         _, spans = _find_repeats(crowd, window, longer_grams, segments_per_anchor)
+        release(crowd)
         found = found.union(spans.select("key", F.inline("spans")))
     covered = join_salted(
         places.select("digest", "key", F.col("start").cast("bigint").alias("origin")),
