@@ -130,6 +130,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations name one path, however they are spelled."""
+    resolved = (_resolve(spark, location) for location in (first, second))
+    return len({system.makeQualified(path).toString() for system, path in resolved}) == 1
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few given rows in one partition. Going through Arrow saves starting Python workers."""
     if isinstance(schema, str):
