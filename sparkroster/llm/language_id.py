@@ -3,7 +3,8 @@
 The network is trained on a bounded sample of labelled documents. To predict, each whole text is cut
 into short windows that run through the network side by side, so time and memory follow the bytes
 and not the longest document. Every byte gets a probability for each language, and a document's
-probabilities are the mean over all its bytes.
+probabilities are the mean over all its bytes. Pooled over short stretches instead, they show where a
+text changes its language.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkroster.llm.buffers import Ragged, bytes_of, ranges
+from sparkroster.llm.buffers import Ragged, bytes_of, is_run_start, ranges
 from sparkroster.llm.corpus import lot
 from sparkroster.llm.gru import PADDING, Network, new_network, predict, train
 from sparkroster.operators.joins import join_summary
@@ -26,6 +27,7 @@ SAMPLE_DOCUMENTS = 8192
 # Of each sampled document, training sees so many bytes from a random place.
 EXCERPT_BYTES = 1024
 WINDOW_BYTES = 64
+STRETCH_BYTES = 4 * WINDOW_BYTES
 MIN_SCORE = 0.4
 
 _LEARNING_RATE = 0.04
@@ -86,6 +88,38 @@ def keep_identified(
     return lettered.where(_guess(model)["score"] >= min_score) if model.languages else lettered
 
 
+def find_language_spans(
+    docs: DataFrame, model: LanguageModel, stretch_bytes: int = STRETCH_BYTES
+) -> DataFrame:
+    """Add `language_spans`: the `start`, `end` and `lang` of each run of one language, in order.
+
+    Offsets count UTF-8 bytes, ends are exclusive, and the spans cover the whole text. Changes are
+    found to within `stretch_bytes`. A text that `identify_languages` calls `und` has no spans.
+    """
+    spans_type = "array<struct<start: bigint, end: bigint, lang: string>>"
+    if not model.languages:
+        return docs.withColumn("language_spans", F.array().cast(spans_type))
+
+    @F.arrow_udf(spans_type)
+    def spans_of(column: pa.Array) -> pa.Array:
+        texts = bytes_of(column)
+        # A text's last stretch takes the remainder, which alone might be too short to judge.
+        counts = np.maximum(texts.lengths // stretch_bytes, texts.lengths > 0)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = ranges(0, counts) * stretch_bytes
+        cuts = np.append(texts.offsets[owners] + starts, len(texts.values))
+        classes = pool_probabilities(model.network, Ragged(texts.values, cuts)).argmax(axis=1)
+        runs = np.flatnonzero(is_run_start(owners) | is_run_start(classes))
+        ends = starts[runs] + np.diff(cuts[runs], append=len(texts.values))
+        fields = [starts[runs], ends, pa.array(model.languages).take(classes[runs])]
+        return pa.ListArray.from_arrays(
+            np.searchsorted(owners[runs], np.arange(len(counts) + 1)).astype(np.int32),
+            pa.StructArray.from_arrays(fields, ["start", "end", "lang"]),
+        )
+
+    return docs.withColumn("language_spans", spans_of(_lettered_bytes()))
+
+
 def pool_probabilities(network: Network, texts: Ragged) -> np.ndarray:
     """For each text and class, the mean probability over all bytes; 0 for an empty text."""
     counts = -(-texts.lengths // WINDOW_BYTES)
@@ -105,6 +139,10 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _lettered_bytes() -> Column:
+    return F.when(_has_letter(), F.col("text")).otherwise("").cast("binary")
+
+
 def _guess(model: LanguageModel) -> Column:
     """A struct of the text's likeliest `language` and its `score`."""
     if not model.languages:
@@ -118,7 +156,7 @@ def _guess(model: LanguageModel) -> Column:
         names = pa.array([*model.languages, UNDETERMINED]).take(classes)
         return pa.StructArray.from_arrays([names, scores], ["language", "score"])
 
-    return guess(F.when(_has_letter(), F.col("text")).otherwise("").cast("binary"))
+    return guess(_lettered_bytes())
 
 
 def _draw_sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:

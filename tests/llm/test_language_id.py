@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from sparkroster.llm.gru import PADDING, Network, gradients, new_network, predict
-from sparkroster.llm.language_id import identify_languages, keep_identified, train_language_model
+from sparkroster.llm.language_id import (
+    STRETCH_BYTES,
+    find_language_spans,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from sparkroster.llm.queries import language_predictions
 from tests.llm.support import (
     CLASHING,
@@ -77,6 +83,26 @@ def test_every_byte_has_its_say(spark, model):
     assert (guess.lang_pred, guess.score) == ("cc", pytest.approx(share, abs=0.03))
 
 
+def test_spans_show_where_the_language_changes(spark, model):
+    random = Random(3)
+    parts = [f"{prose(random, 400, lang)} " for lang in ("aa", "cc", "aa")]
+    found = find_language_spans(corpus(spark, numbered(["".join(parts)] * 7)), model)
+    changes = np.cumsum([len(part.encode()) for part in parts])
+    for (spans,) in rows_of(found.select("language_spans")):
+        assert [span["lang"] for span in spans] == ["aa", "cc", "aa"]
+        assert [span["end"] for span in spans] == pytest.approx(changes, abs=STRETCH_BYTES)
+
+
+@pytest.mark.parametrize("documents", [odd_documents(), numbered([None, ""]), []])
+def test_spans_cover_every_text_that_has_a_letter(spark, model, documents):
+    found = find_language_spans(corpus(spark, documents, clashing=True), model).collect()
+    assert len(found) == len(documents)
+    for row in found:
+        edges = [0, *(span.end for span in row.language_spans)]
+        assert [span.start for span in row.language_spans] == edges[:-1]
+        assert edges[-1] == (len(row.text.encode()) if has_letter(row) else 0)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     guessed = identify_languages(corpus(spark, odd_documents(), clashing=True), model).collect()
     assert len(guessed) == len(odd_documents())
@@ -103,3 +129,4 @@ def test_without_labels_nothing_is_known_and_no_text_with_a_letter_is_rejected(s
     untaught = train_language_model(docs)
     assert_rows(identify_languages(docs, untaught).select("lang_pred", "score"), [("und", 0.0)] * 2)
     assert_rows(keep_identified(docs, untaught), documents[:1])
+    assert_rows(find_language_spans(docs, untaught).select("language_spans"), [([],)] * 2)
