@@ -8,7 +8,7 @@ shapes are excluded first.
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 MAX_CHARS_PER_TOKEN = 1.9
 MIN_RANDOM_LENGTH = 20
 RANDOM = "random"
+MASK = "[SECRET]"
 
 
 class Shape(NamedTuple):
@@ -104,6 +105,23 @@ def find_secrets(
     return docs.withColumn("secrets", scan(decodable_text()))
 
 
+def redact_secrets(found: DataFrame, kinds: Collection[str] = KINDS, mask: str = MASK) -> DataFrame:
+    """The rows that `find_secrets` returned, with its finds of these `kinds` masked in the `text`.
+
+    Finds that overlap share one `mask`. A text without any, null included, stays as it is. The
+    `secrets` are dropped, since their offsets no longer hold.
+    """
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), secrets.to_pylist(), strict=True)
+        return pa.array([text and _masked(text, spans, mask) for text, spans in rows], pa.string())
+
+    chosen = F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+    redacted = redact(F.when(F.size(chosen) > 0, decodable_text()), chosen)
+    return found.withColumn("text", F.coalesce(redacted, "text")).drop("secrets")
+
+
 def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
     """The encoding of a tiktoken rank file, which has a token and its rank on each line."""
     entries = map(bytes.split, rank_file.splitlines())
@@ -124,6 +142,15 @@ def is_harmless(string: str) -> bool:
     )
 
 
+def _masked(text: str, spans: list[dict], mask: str) -> str:
+    clear, reached = [], 0
+    for span in spans:
+        if span["start"] >= reached:
+            clear.append(text[reached : span["start"]])
+        reached = max(reached, span["end"])
+    return mask.join([*clear, text[reached:]])
+
+
 def _matches(texts: pa.Array, shape: Shape) -> Iterator[tuple[int, re.Match]]:
     """Each row's leftmost matches that do not overlap, without those whose run is too short."""
     # Arrow rules out most texts at the speed of a finite automaton, but cannot give offsets.
