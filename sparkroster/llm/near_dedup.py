@@ -10,6 +10,7 @@ link within a bucket is lost, yet a bucket's pairs are never listed:
 3. Where a bucket still spans several classes, the members outside its largest class are compared
    with all others, in tiles of bounded size that return only a spanning forest. If that would take
    many tiles, members with too many shingles of their own to resemble anyone are ruled out first.
+   Buckets with the same largest class are pooled, so that its texts do not travel once per band.
 """
 
 from collections.abc import Iterator
@@ -168,6 +169,7 @@ def _link_in_tiles(members: DataFrame, candidates: DataFrame, settings: NearDedu
     if has_crowd:
         members = _thin_crowds(members, buckets, texts, settings)
         buckets, _ = _plan_blocks(members, settings)
+    members, buckets = _pool_buckets(members, buckets, settings)
 
     # The blocks of the largest class come last, and are not compared with each other.
     outer, inner, spot = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
@@ -189,22 +191,25 @@ def _plan_blocks(members: DataFrame, settings: NearDedup) -> tuple[DataFrame, bo
     """The buckets that span several classes, and whether any of them has several outer blocks.
 
     A bucket's `largest` class fills `inner_blocks`, and its other members fill `outer_blocks`.
-    Of buckets with the same members, one is enough.
+    Its `traffic` is the places of all its tiles. Of buckets with the same members, one is enough.
     """
     classes = members.groupBy("bucket", "label").agg(
         F.sum("places").alias("places"), F.bit_xor(F.xxhash64("node")).alias("roll")
     )
-    outer_places = F.sum("places") - F.max("places")
+    inner_places, outer_places = F.max("places"), F.sum("places") - F.max("places")
+    inner, outer = (F.ceil(size / settings.block_places) for size in (inner_places, outer_places))
+    traffic = inner_places * outer.cast("double") + outer_places * (inner + outer - 1.0)
     buckets, tally = materialize_measured(
         classes.groupBy("bucket")
         .agg(
             F.max_by("label", F.struct("places", "label")).alias("largest"),
-            F.ceil(F.max("places") / settings.block_places).alias("inner_blocks"),
-            F.ceil(outer_places / settings.block_places).alias("outer_blocks"),
+            inner.alias("inner_blocks"),
+            outer.alias("outer_blocks"),
+            traffic.alias("traffic"),
             F.bit_xor("roll").alias("roll"),
         )
         .where(F.col("outer_blocks") > 0)
-        .groupBy("largest", "inner_blocks", "outer_blocks", "roll")
+        .groupBy("largest", "inner_blocks", "outer_blocks", "traffic", "roll")
         .agg(F.min("bucket").alias("bucket")),
         "open-buckets",
         crowds=F.count_if(F.col("outer_blocks") > 1),
@@ -212,6 +217,24 @@ def _plan_blocks(members: DataFrame, settings: NearDedup) -> tuple[DataFrame, bo
     return buckets, bool(tally["crowds"])
 
 
+def _pool_buckets(
+    members: DataFrame, buckets: DataFrame, settings: NearDedup
+) -> tuple[DataFrame, DataFrame]:
+    """Make one bucket of those with the same largest class, wherever that lowers the traffic.
+
+    A pool holds every pair that its buckets held. Returns the members and the buckets to search.
+    """
+    pool = F.xxhash64("largest")
+    in_pools = join_on(members, buckets, ["bucket"]).withColumn("bucket", pool)
+    pooled = materialize(in_pools.select(members.columns).distinct(), "pooled-members")
+    pools, _ = _plan_blocks(pooled, settings)
+    apart = buckets.groupBy(pool.alias("pool")).agg(F.sum("traffic").alias("traffic_apart"))
+    pools = pools.join(apart, F.col("bucket") == F.col("pool")).where("traffic < traffic_apart")
+    unpooled = buckets.join(pools.select("pool"), pool == F.col("pool"), "left_anti")
+    chosen = materialize(unpooled.unionByName(pools.select(buckets.columns)), "pooled-buckets")
+    return members.unionByName(pooled), chosen
+
+
 def _thin_crowds(
     members: DataFrame, buckets: DataFrame, texts: DataFrame, settings: NearDedup
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from sparkroster.llm import near_dedup
 from sparkroster.llm.dart_minhash import shingle_regions, signatures, similarity_matrix
 from sparkroster.llm.near_dedup import NearDedup, drop_near_duplicates, group_near_duplicates
 from sparkroster.llm.queries import near_duplicate_classes
@@ -77,6 +78,22 @@ def test_no_link_is_lost_in_buckets_that_span_many_classes(shuffling_spark, bloc
     assert_rows(classes.drop("key"), classes_by_all_pairs(documents))
 
 
+def test_a_large_class_meets_its_outsiders_once_and_not_once_per_band(spark, monkeypatch):
+    random = Random(2)
+    original = prose(random, 300)
+    texts = [edited(random, original, 1 if copy < 200 else 9) for copy in range(212)]
+    tiled, verify_tile = spark.sparkContext.accumulator(0), near_dedup._verify_tile
+
+    def count_and_verify(tile, settings):
+        tiled.add(len(tile))
+        return verify_tile(tile, settings)
+
+    monkeypatch.setattr(near_dedup, "_verify_tile", count_and_verify)
+    classes = group_near_duplicates(corpus(spark, numbered(texts)))
+    assert_rows(classes.drop("key"), classes_by_all_pairs(numbered(texts)))
+    assert 0 < tiled.value < 1.2 * len(texts)
+
+
 def test_one_whole_row_stays_from_the_threshold_on(spark):
     def counting(first, stop):
         return " ".join(map(str, range(first, stop)))
