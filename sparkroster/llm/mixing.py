@@ -6,6 +6,9 @@ at random and keeping their expected words, until one of them has a whole number
 and Tillé, "Unequal probability sampling without replacement through a splitting method", 1998). The
 other goes on to the next duel. Small blocks of documents duel side by side, and what each leaves
 over moves up a tree, so a source of any size is spread over all tasks.
+
+The last fraction has nobody left to duel, and tends to be that of a very long document. So the long
+documents are rounded first, and the short ones make up for what those took too much or too little.
 """
 
 import math
@@ -57,9 +60,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = DEFAULT_MIX) -> Dat
     """Decide how many copies of each document bring its `source` to its share of the `weight`.
 
     A document's `size` is its number of words. A source's `target` stops at `max_copies` times its
-    `source_size`, and the excess goes to the others by weight. Its copies come within half of one
-    document of that target. Null is a source like any other; a source without a positive weight
-    gives nothing, and neither does a null or blank text. Repeated rows all count.
+    `source_size`, and the excess goes to the others by weight. Its copies come within half of its
+    mean document of that target, or of its longest if the short ones are too few to make up for
+    that. Null is a source like any other; a source without a positive weight gives nothing, and
+    neither does a null or blank text. Repeated rows all count.
 
     Returns one row per input row: `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.
     The result depends on the seed, but not on the order or partitioning of the rows.
@@ -83,15 +87,7 @@ def _with_copies(docs: DataFrame, row: Column, weights: DataFrame, mix: Mix) ->
         docs.groupBy(key, "source", size).agg(F.count("*").alias("repeats")), "units"
     )
     sources, widest = _set_targets(units, weights, mix)
-
-    owed = F.col("repeats") * F.try_divide("target", "source_size")
-    units = join_summary(units, sources, ["source"]).withColumn(
-        "owed", F.when(F.col("size") > 0, owed).otherwise(0.0)
-    )
-    rounded_up = _round_dependently(units, widest, mix).withColumn("extra", F.lit(1))
-    totals = units.join(rounded_up, "key", "left").withColumn(
-        "total", F.floor("owed") + F.nvl("extra", F.lit(0))
-    )
+    totals = _round_long_then_short(join_summary(units, sources, ["source"]), widest, mix)
     turns = ordered_window(docs.select(key, row.alias("row")), ["key"], ["key"])
     copies = F.call_function("div", F.col("total") + F.col("turn") - 1, F.col("repeats"))
     return (
@@ -103,9 +99,12 @@ def _with_copies(docs: DataFrame, row: Column, weights: DataFrame, mix: Mix) ->
 
 
 def _set_targets(units: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
-    """Each source's size, `target` and number of `blocks`, and the most blocks that any has."""
+    """Each source's sizes, `target` and number of `blocks`, and the most blocks that any has."""
+    words = F.sum(F.col("size") * F.col("repeats"))
+    texts = F.sum(F.when(F.col("size") > 0, F.col("repeats")))
     sizes = units.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("repeats")).alias("source_size"),
+        words.alias("source_size"),
+        F.nvl(words / texts, F.lit(0.0)).alias("mean_size"),
         F.ceil(F.count("*") / mix.fan_in).alias("blocks"),
     )
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
@@ -133,6 +132,26 @@ def _set_targets(units: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFr
         words_per_weight = needed
 
 
+def _round_long_then_short(units: DataFrame, widest: int, mix: Mix) -> DataFrame:
+    """Add each unit's `total` of copies. Each row gets its source's rate, rounded up or down."""
+
+    def with_total(some: DataFrame, rate: Column) -> DataFrame:
+        owed = F.when(F.col("size") > 0, F.col("repeats") * rate).otherwise(0.0)
+        rounded_up = _round_dependently(some.withColumn("owed", owed), widest, mix)
+        return some.join(rounded_up.withColumn("extra", F.lit(1)), "key", "left").select(
+            *units.columns, (F.floor(owed) + F.nvl("extra", F.lit(0))).alias("total")
+        )
+
+    is_long, rate = F.col("size") > F.col("mean_size"), F.try_divide("target", "source_size")
+    long = materialize(with_total(units.where(is_long), rate), "long-units")
+    left_to_take = F.first("target") - F.sum(F.col("size") * F.col("total"))
+    left_to_give = F.first("source_size") - F.sum(F.col("size") * F.col("repeats"))
+    needs = long.groupBy("source").agg(F.try_divide(left_to_take, left_to_give).alias("needed"))
+    short = join_summary(units.where(~is_long), needs, ["source"], "left")
+    short_rate = F.least(F.greatest(F.nvl("needed", rate), F.floor(rate)), F.ceil(rate))
+    return long.unionByName(with_total(short, short_rate))
+
+
 def _round_dependently(units: DataFrame, widest: int, mix: Mix) -> DataFrame:
     """The `key` of each unit whose fractional copy is rounded up."""
     mass = (F.col("owed") - F.floor("owed")) * F.col("size")
@@ -158,7 +177,7 @@ def _round_dependently(units: DataFrame, widest: int, mix: Mix) -> DataFrame:
         if widest == 1:
             break
         widest = math.ceil(widest / mix.fan_in)
-    # A source's last fraction has nobody left to duel, and goes to the nearer whole number.
+    # A source's last fraction goes to the nearer whole number.
     last = fractions.select("fraction.*").where(2 * F.col("mass") >= F.col("size"))
     return union_all([*winners, last.select("key")])
 

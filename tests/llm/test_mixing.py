@@ -65,6 +65,14 @@ def test_a_deep_tree_is_exact_fair_to_all_sizes_and_repeatable(shuffling_spark):
     assert_rows(plan_mix(reordered, weights, mix), plan)
 
 
+def test_short_documents_make_up_for_the_rounding_of_a_very_long_one(spark):
+    documents = [Document(n, "w " * (10 if n else 2000)) for n in range(601)]
+    plan = plan_mix(corpus(spark, documents), weighing(spark, web=1), Mix(share=1.5))
+    rows = rows_of(plan.select("size", "copies"))
+    assert {copies for _, copies in rows} == {1, 2}
+    assert sum(size * copies for size, copies in rows) == pytest.approx(1.5 * 8000, abs=5)
+
+
 def test_whole_rows_are_repeated_and_dropped(spark):
     rare, common = Document(1, "a b", source="rare"), Document(2, "c d", source="common")
     unweighted, blank = Document(3, "e f", source="other"), Document(4, None, source="rare")
