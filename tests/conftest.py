@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
         },
     )
