@@ -21,6 +21,10 @@ from sparkroster.sources.storage import materialize
 
 # A digest is hot, and gets one more salt, for each such fraction of one task's share of the rows.
 SALTS_PER_TASK = 8
+# However few tasks there are, it gets a salt for so many copies, which are listed in one row.
+COPIES_PER_SALT = 100_000
+# This bounds the table of hot digests, which is broadcast.
+MOST_SALTS = 2**20
 
 Expression = Callable[[Column], Column]
 
@@ -93,7 +97,8 @@ def _merge_salted(docs: DataFrame, normalize: Expression, digest: Expression) ->
     )
     rows = docs.select(member.alias("member"), normalize(whole_text()).alias("content"))
     rows = rows.withColumn("digest", digest(F.col("content")))
-    hot_digests = HotKeys.of(rows, ["digest"], shuffle_tasks(docs.sparkSession) * SALTS_PER_TASK)
+    salts = max(shuffle_tasks(docs.sparkSession) * SALTS_PER_TASK, docs.count() // COPIES_PER_SALT)
+    hot_digests = HotKeys.of(rows, ["digest"], min(salts, MOST_SALTS))
     # Copies that one task reads share their salt, so that they are merged before the shuffle.
     merged = (
         hot_digests.mark(rows)
