@@ -32,9 +32,11 @@ RECALL = 0.95
 # The tree is fitted on at most so many vectors, which also bounds its size.
 SAMPLE_VECTORS = 32_768
 CALIBRATION_QUERIES = 256
+# A query is shuffled once per cell that it visits, and a cell once per block of its visitors.
 CELL_VECTORS = 16_384
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 4096
 
+_QUERIES_AT_ONCE = 512
 _SCORES_AT_ONCE = 2**20
 _FOUND = "query_row bigint, query_id bigint, vec_id bigint, leaf int, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
@@ -172,7 +174,7 @@ class _Route:
         first_cells = self.leaf_starts // self.cell_vectors
         spans = (self.leaf_starts + self.leaf_sizes - 1) // self.cell_vectors - first_cells + 1
         for batch in batches:
-            for queries in pa.table(batch).to_batches(BLOCK_QUERIES):
+            for queries in pa.table(batch).to_batches(_QUERIES_AT_ONCE):
                 chosen = [self._choose_leaves(query) for query in _matrix(queries["embedding"])]
                 leaves = np.concatenate(chosen, dtype=np.int32)
                 owners = np.repeat(np.arange(len(chosen)), [*map(len, chosen)])
