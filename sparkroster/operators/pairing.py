@@ -48,7 +48,7 @@ def pair_off(rows: DataFrame, tiers: Sequence[Sequence[Column]]) -> DataFrame:
             release(previous)
             if not tally["left"]:
                 break
-            pairs = materialize(_propose(waiting, seed), "pairs")
+            pairs = materialize(_propose(waiting, tally["left"], seed), "pairs")
             passes.append(pairs)
         release(waiting)
     return union_all(passes)
@@ -71,11 +71,11 @@ def _still_open(entries: DataFrame, pairs: DataFrame) -> DataFrame:
     return join_on(unpaired, circles, ["circle"], "left_semi")
 
 
-def _propose(entries: DataFrame, seed: int) -> DataFrame:
-    """One pass's pairs, of which there is at least one."""
+def _propose(entries: DataFrame, size: int, seed: int) -> DataFrame:
+    """One pass's pairs among `size` entries, of which there is at least one."""
     # Every circle has an order of its own, or the same rows would get all the proposals.
     drawn = entries.withColumn("lot", F.xxhash64(F.lit(seed), "circle", "ticket"))
-    lines = ordered_window(drawn, ["circle", "is_offer"], ["precedence", "lot"])
+    lines = ordered_window(drawn, ["circle", "is_offer"], ["precedence", "lot"], size)
     is_offer, ticket = F.col("is_offer"), F.col("ticket")
     proposals = (
         lines.with_running_count("turn", F.lit(True))

@@ -160,9 +160,12 @@ class BlockedWindow(OrderedWindow):
 
 
 def ordered_window(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int | None = None
 ) -> OrderedWindow:
-    """`Window.partitionBy(group).orderBy(order)`, cut into blocks if some group is crowded."""
-    if has_crowded_group(rows, group):
+    """`Window.partitionBy(group).orderBy(order)`, cut into blocks if some group is crowded.
+
+    Giving the number of rows as `size` spares a small table the search for such a group.
+    """
+    if has_crowded_group(rows, group, size):
         return BlockedWindow.over(rows, group, order)
     return OrderedWindow(rows, Window.partitionBy(*group).orderBy(*order))

@@ -21,8 +21,10 @@ def group_limit(rows: DataFrame, total: int) -> float:
     return max(HARMLESS_ROWS, total / shuffle_tasks(rows.sparkSession))
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key may have more rows than the `group_limit`."""
+def has_crowded_group(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> bool:
+    """Whether some key may have more rows than the `group_limit`, of `size` rows if known."""
+    if size is not None and size <= HARMLESS_ROWS:
+        return False
     counts = rows.groupBy(_bucket_of(rows, keys, shuffle_tasks(rows.sparkSession))).count()
     fullest, total = counts.agg(F.max("count"), F.sum("count")).first()
     return bool(total) and fullest > group_limit(rows, total)
