@@ -3,8 +3,8 @@
 The network is trained on a bounded sample of labelled documents. To predict, each whole text is cut
 into short windows that run through the network side by side, so time and memory follow the bytes
 and not the longest document. Every byte gets a probability for each language, and a document's
-probabilities are the mean over all its bytes. Pooled over short stretches instead, they show where a
-text changes its language.
+probabilities are the mean over all its bytes. Pooled over short stretches instead, they show where
+a text changes its language.
 """
 
 from collections.abc import Iterator
