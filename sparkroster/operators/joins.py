@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkroster.operators.skew import HotKeys
 from sparkroster.session import broadcast_limit, shuffle_tasks
-from sparkroster.sources.storage import materialize, stored_bytes
+from sparkroster.sources.storage import is_stored, materialize, stored_bytes
 
 # Salted pieces are hashed to tasks, so several pieces per task even out the collisions.
 PIECES_PER_TASK = 4
@@ -63,15 +63,20 @@ class StoredLookup:
 
     @classmethod
     def of(cls, lookup: DataFrame) -> "StoredLookup":
-        """Compute `lookup` once."""
-        stored = materialize(lookup, "lookup")
+        """Compute `lookup` once, unless it is stored already."""
+        stored = lookup if is_stored(lookup) else materialize(lookup, "lookup")
         return cls(stored, stored_bytes(stored))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup is within the session's limit for broadcasting."""
+        return self.size_in_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str, census: DataFrame | None = None
     ) -> DataFrame:
         """Join `rows` with the lookup: by broadcast within the session's limit, else salted."""
-        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return join_on(rows, F.broadcast(self.rows), keys, how)
         return join_salted(rows, self.rows, keys, how, census)
 

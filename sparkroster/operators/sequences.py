@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_on, join_summary
 from sparkroster.operators.skew import has_crowded_group
 from sparkroster.session import shuffle_tasks
 from sparkroster.sources.storage import materialize
@@ -86,6 +86,10 @@ class OrderedWindow:
         """The input rows with the added columns."""
         return self._rows
 
+    def result_with(self, per_group: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The `result`, joined on its non-null `group` in the partitions that the window left."""
+        return self.result().join(per_group, list(group))
+
     def _with_running(self, name: str, aggregate: Column) -> Self:
         up_to_here = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return replace(self, _rows=self._rows.withColumn(name, aggregate.over(up_to_here)))
@@ -135,6 +139,10 @@ class BlockedWindow(OrderedWindow):
         """The input rows with the added columns."""
         return self._rows.drop(_POSITION, _BLOCK)
 
+    def result_with(self, per_group: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The join must not bring a crowded group together again."""
+        return join_summary(self.result(), per_group, group)
+
     def _block_at(self, offset: int) -> Column:
         return F.floor((F.col(_POSITION) + offset) / self._block_size)
 
@@ -164,7 +172,7 @@ def ordered_window(
 ) -> OrderedWindow:
     """`Window.partitionBy(group).orderBy(order)`, cut into blocks if some group is crowded.
 
-    Giving the number of rows as `size` spares a small table the search for such a group.
+    A small `size`, which may be any known bound on a group's rows, spares the search for one.
     """
     if has_crowded_group(rows, group, size):
         return BlockedWindow.over(rows, group, order)

@@ -22,7 +22,7 @@ def group_limit(rows: DataFrame, total: int) -> float:
 
 
 def has_crowded_group(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> bool:
-    """Whether some key may have more rows than the `group_limit`, of `size` rows if known."""
+    """Whether some key may have more rows than the `group_limit`; none has over `size`."""
     if size is not None and size <= HARMLESS_ROWS:
         return False
     counts = rows.groupBy(_bucket_of(rows, keys, shuffle_tasks(rows.sparkSession))).count()

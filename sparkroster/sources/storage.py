@@ -79,6 +79,11 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named), label), observation.get
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether `materialize` returned this very table, and it has not been released."""
+    return table in _folder_of
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size on disk of a table that `materialize` returned."""
     return bytes_in(table.sparkSession, _folder_of[table])

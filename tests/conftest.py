@@ -35,10 +35,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
     """A session that treats small tables as large: it broadcasts and coalesces nothing."""
+    return _shuffling(spark, tasks=3)
+
+
+@pytest.fixture(scope="session")
+def wide_spark(spark) -> SparkSession:
+    """Like `shuffling_spark`, with enough tasks for a key on a third of the rows to stand out."""
+    return _shuffling(spark, tasks=16)
+
+
+def _shuffling(spark: SparkSession, tasks: int) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
     return session
 
 

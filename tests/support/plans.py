@@ -1,9 +1,10 @@
-"""Physical plans as text."""
+"""Physical plans as text, and how they spread rows over tasks."""
 
 import io
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
@@ -17,3 +18,8 @@ def executed_plan_of(result: DataFrame) -> str:
     """The plan that adaptive execution ended up running."""
     result.collect()
     return plan_of(result).split("== Initial Plan ==")[0]
+
+
+def fullest_task(result: DataFrame) -> int:
+    """The most rows that any task of the last stage returns."""
+    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
