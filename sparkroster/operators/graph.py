@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
+from sparkroster.operators.joins import StoredLookup
 from sparkroster.sources.storage import materialize, materialize_measured, release
 
-# Pointers followed per pass, so a pass multiplies the distance covered by one more than this.
-HOPS_PER_PASS = 3
+# A pass multiplies the distance covered by one more than its hops. Hops along broadcast walks
+# shuffle nothing, so a pass takes this many. Otherwise it takes one, which is salted for hubs.
+BROADCAST_HOPS = 7
 
 
 def both_ways(first: str, second: str) -> Column:
@@ -48,11 +50,15 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
         if finished:
             ends = known.select(F.col("root").alias("node")).distinct()
             known = known.unionByName(union_all(finished).join(ends, "node", "left_semi"))
-        for _ in range(HOPS_PER_PASS):
-            advanced = _hop(advanced, known)
+        onward = StoredLookup.of(
+            known.select("node", F.struct("root", "depth", "is_done")).toDF("root", "onward")
+        )
+        for _ in range(BROADCAST_HOPS if onward.is_small else 1):
+            advanced = _hop(advanced, onward)
         walks, tally = materialize_measured(
             advanced, "walks", done=F.count_if("is_done"), open=F.count_if(is_open)
         )
+        release(onward.rows)
         finished.append(walks.where("is_done"))
         if not tally["done"] or not tally["open"]:
             release(first_steps)
@@ -60,12 +66,9 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
             return union_all([*finished, endless]).drop("is_done")
 
 
-def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
+def _hop(walks: DataFrame, onward: StoredLookup) -> DataFrame:
     """Extend each walk by the known walk that starts where it ends; without one it is done."""
-    onward = known.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "is_done").alias("onward")
-    )
-    return walks.join(onward, "root", "left").select(
+    return onward.join(walks, ["root"], "left").select(
         "node",
         "parent",
         F.coalesce("onward.root", "root").alias("root"),

@@ -3,16 +3,20 @@
 from itertools import pairwise
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparkroster.operators import graph
 from sparkroster.operators.components import connected_components
 from sparkroster.operators.graph import follow_to_root
 from sparkroster.sources.storage import small_frame
 from tests.support.compare import assert_rows
+from tests.support.plans import fullest_task
 
 
-def test_roots_depths_and_rings(spark):
-    random = Random(0)
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_roots_depths_and_rings(request, session):
+    spark, random = request.getfixturevalue(session), Random(0)
     parents = {node: random.randrange(220) for node in range(200)}
     parents |= pairwise(random.sample(range(1000, 1300), 300))
     parents |= pairwise([*range(2000, 2040), 2020])
@@ -28,6 +32,20 @@ def test_roots_depths_and_rings(spark):
     assert_rows(walks, [(node, parent, *walk(node)) for node, parent in parents.items()])
 
 
+def test_walks_that_meet_at_a_hub_are_spread_over_tasks(wide_spark, monkeypatch):
+    hop, loads = graph._hop, []
+
+    def hop_and_count(*arguments):
+        loads.append(fullest_task(walks := hop(*arguments)))
+        return walks
+
+    monkeypatch.setattr(graph, "_hop", hop_and_count)
+    parent = F.when(F.col("id") % 3 == 0, -1).otherwise(-2 - F.col("id"))
+    walks = follow_to_root(wide_spark.range(9000).select("id", parent).toDF("node", "parent"))
+    assert walks.where("root = parent AND depth = 1").count() == 9000
+    assert max(loads) < 1500
+
+
 def test_components_of_a_long_chain_a_hub_and_a_sparse_tangle(spark):
     random = Random(0)
     edges = [(random.randrange(300), random.randrange(300)) for _ in range(160)]
