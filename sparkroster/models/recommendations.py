@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkroster.models.traits import is_holdout
 from sparkroster.operators.graph import both_ways
 from sparkroster.operators.itemsets import as_baskets, count_items, count_pairs
-from sparkroster.operators.joins import join_on, join_summary
+from sparkroster.operators.joins import join_on, join_salted, join_summary
 from sparkroster.sources.storage import materialize, materialize_measured
 from sparkroster.sources.tables import read_clean_employees
 
@@ -60,7 +60,7 @@ def recommend_skills(people: DataFrame, places: int = 5) -> DataFrame:
         .agg(F.slice(F.array_except(candidates, "items"), 1, places).alias("suggested"))
     )
     return (
-        join_on(people.withColumn("items", _with_null_skill()), suggestions, ["items"])
+        join_salted(people.withColumn("items", _with_null_skill()), suggestions, ["items"])
         .select("id", F.posexplode("suggested").alias("index", "skill"))
         .select("id", (F.col("index") + 1).alias("place"), "skill")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkroster.operators.grouping import union_all
+from sparkroster.operators.joins import join_summary
 from sparkroster.sources.storage import materialize
 
 
@@ -74,8 +75,6 @@ def _keep_frequent_extensions(held: DataFrame, frequent: DataFrame) -> DataFrame
     extensions = frequent.groupBy(
         F.slice("itemset", 1, F.size("itemset") - 1).alias("itemset")
     ).agg(F.collect_list(F.element_at("itemset", -1)).alias("allowed"))
-    return (
-        held.where(F.size("items") > 1)
-        .join(extensions, "itemset")
-        .select("itemset", F.array_intersect("items", "allowed").alias("items"), "copies")
+    return join_summary(held.where(F.size("items") > 1), extensions, ["itemset"]).select(
+        "itemset", F.array_intersect("items", "allowed").alias("items"), "copies"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkroster.functions.employee import is_high_performer, is_underperformer
-from sparkroster.operators.joins import join_on
+from sparkroster.operators.joins import join_summary
 from sparkroster.operators.records import with_department
 from sparkroster.rules import DEFAULT_RULES, Rules
 from sparkroster.sources.storage import materialize
@@ -35,7 +35,7 @@ def match_mentors_by_skill(records: DataFrame, rules: Rules = DEFAULT_RULES) ->
     is_candidate = F.isnotnull("mentor_projects")
     pools = _summarize_pools(holders.where(is_candidate))
     mentor = F.when(F.col("best") == F.col("id"), F.col("runner_up")).otherwise(F.col("best"))
-    return join_on(holders.where("is_mentee"), pools, _POOL, "left").select(
+    return join_summary(holders.where("is_mentee"), pools, _POOL, "left").select(
         F.col("id").alias("mentee_id"),
         *_POOL,
         mentor.alias("mentor_id"),
