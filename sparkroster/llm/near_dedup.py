@@ -11,6 +11,9 @@ link within a bucket is lost, yet a bucket's pairs are never listed:
    with all others, in tiles of bounded size that return only a spanning forest. If that would take
    many tiles, members with too many shingles of their own to resemble anyone are ruled out first.
    Buckets with the same largest class are pooled, so that its texts do not travel once per band.
+
+A bucket or a class may hold much of the corpus, so every join on one is salted unless its other
+side is measured to be small enough to broadcast.
 """
 
 from collections.abc import Iterator
@@ -34,7 +37,7 @@ from sparkroster.llm.dart_minhash import (
     similarity_matrix,
 )
 from sparkroster.operators.components import label_components
-from sparkroster.operators.joins import join_on, join_salted
+from sparkroster.operators.joins import StoredLookup, join_salted, join_summary
 from sparkroster.sources.storage import materialize, materialize_measured, release
 
 # A text takes one place in a tile for each so many of its shingles.
@@ -83,42 +86,51 @@ def group_near_duplicates(docs: DataFrame, settings: NearDedup = DEFAULT_SETTING
     nodes = materialize(
         signed.where(F.col("weight") > 0)
         .groupBy("shingles")
-        .agg(first_copy.alias("first"))
-        .select("shingles", "first.*"),
+        .agg(first_copy.alias("first"), F.count("*").alias("copies"))
+        .select("shingles", "first.*", "copies"),
         "distinct-signatures",
     )
-    labels = _with_label(nodes.select("shingles", "node"), _label_nodes(texts, nodes, settings))
+    labels = (
+        nodes.join(_label_nodes(texts, nodes, settings), "node", "left")
+        .where(F.isnotnull("label") | (F.col("copies") > 1))
+        .select("shingles", F.coalesce("label", "node").alias("label"))
+    )
     rows = materialize(
-        join_on(signed, labels, ["shingles"], "left").select(
-            "doc_id", "key", "row", F.coalesce("label", "row").alias("label")
-        ),
+        join_summary(signed, labels, ["shingles"], "left").select("doc_id", "key", "row", "label"),
         "classes",
     )
     release(signed, nodes)
+    return _choose_keepers(rows)
+
+
+def drop_near_duplicates(docs: DataFrame, settings: NearDedup = DEFAULT_SETTINGS) -> DataFrame:
+    """The whole rows that `group_near_duplicates` keeps."""
+    return select_documents(docs, group_near_duplicates(docs, settings).where("kept"))
 
-    classes = rows.groupBy("label").agg(
+
+def _choose_keepers(rows: DataFrame) -> DataFrame:
+    """Describe each row's class. Rows without a `label` are alone in theirs, and stay in place."""
+    members = rows.where(F.isnotnull("label"))
+    classes = members.groupBy("label").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "key", "row")).alias("keeper"),
         F.count("*").alias("class_size"),
     )
-    return join_on(rows, classes, ["label"]).select(
+    together = join_summary(members, classes, ["label"]).select(
         "doc_id",
         "key",
         F.col("keeper.doc_id").alias("class_id"),
         "class_size",
         (F.col("keeper.row") == F.col("row")).alias("kept"),
     )
-
-
-def drop_near_duplicates(docs: DataFrame, settings: NearDedup = DEFAULT_SETTINGS) -> DataFrame:
-    """The whole rows that `group_near_duplicates` keeps."""
-    return select_documents(docs, group_near_duplicates(docs, settings).where("kept"))
+    alone = rows.where(F.isnull("label")).select("doc_id", "key", "doc_id", F.lit(1), F.lit(True))
+    return together.union(alone)
 
 
 def _label_nodes(texts: DataFrame, nodes: DataFrame, settings: NearDedup) -> DataFrame:
     """A `label` for each `node` that has a link; the nodes of a class share it."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialize(join_on(entries, sizes, ["bucket"]), "shared-buckets")
+    shared = materialize(join_summary(entries, sizes, ["bucket"]), "shared-buckets")
 
     centrality = shared.groupBy("node").agg(F.sum("count").alias("centrality"))
     wanted = nodes.select("node", "key", "weight").join(centrality, "node")
@@ -129,9 +141,8 @@ def _label_nodes(texts: DataFrame, nodes: DataFrame, settings: NearDedup) -> Dat
     pivots = members.groupBy("bucket").agg(
         F.max_by("node", F.struct("centrality", "node")).alias("pivot")
     )
-    others = materialize(
-        join_on(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot")), "members"
-    )
+    pivoted = StoredLookup.of(pivots).join(members, ["bucket"], "inner", census=shared)
+    others = materialize(pivoted.where(F.col("node") != F.col("pivot")), "members")
 
     labels = label_components(_link_to_pivots(others, candidates, settings))
     late_links = _link_in_tiles(_with_label(others, labels), candidates, settings)
@@ -140,7 +151,7 @@ def _label_nodes(texts: DataFrame, nodes: DataFrame, settings: NearDedup) -> Dat
     # A node that only the tiles linked has been its own label.
     linked_late = mergers.join(labels.select("label").distinct(), "label", "left_anti")
     return (
-        join_on(labels, mergers, ["label"], "left")
+        join_summary(labels, mergers, ["label"], "left")
         .select("node", F.coalesce("merged", "label").alias("label"))
         .union(linked_late)
     )
@@ -178,7 +189,7 @@ def _link_in_tiles(members: DataFrame, candidates: DataFrame, settings: NearDedu
     last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
     partners = F.array_remove(F.sequence(F.lit(0), last_partner), own_block)
     return (
-        join_on(members, buckets, ["bucket"])
+        join_summary(members, buckets, ["bucket"])
         .join(texts, "node")
         .select("bucket", "label", "text", own_block.alias("own"), F.explode(partners).alias("to"))
         .withColumns({"low": F.least("own", "to"), "high": F.greatest("own", "to")})
@@ -225,7 +236,7 @@ def _pool_buckets(
     A pool holds every pair that its buckets held. Returns the members and the buckets to search.
     """
     pool = F.xxhash64("largest")
-    in_pools = join_on(members, buckets, ["bucket"]).withColumn("bucket", pool)
+    in_pools = join_summary(members, buckets, ["bucket"]).withColumn("bucket", pool)
     pooled = materialize(in_pools.select(members.columns).distinct(), "pooled-members")
     pools, _ = _plan_blocks(pooled, settings)
     apart = buckets.groupBy(pool.alias("pool")).agg(F.sum("traffic").alias("traffic_apart"))
@@ -241,7 +252,7 @@ def _thin_crowds(
     """The members of the open buckets, with the loners taken out of the crowded ones."""
     is_crowded = F.col("outer_blocks") > 1
     crowd, rest = (
-        join_on(members, buckets.where(condition), ["bucket"], "left_semi")
+        join_summary(members, buckets.where(condition), ["bucket"], "left_semi")
         for condition in (is_crowded, ~is_crowded)
     )
     loners = _find_loners(texts.join(crowd.select("node").distinct(), "node"), settings)
