@@ -83,17 +83,18 @@ def _with_copies(docs: DataFrame, row: Column, weights: DataFrame, mix: Mix) ->
     source = F.concat_ws("", F.isnull("source").cast("int"), "source")
     key = F.unhex(F.md5(F.concat(document_key(), source.cast("binary")))).alias("key")
     size = F.regexp_count(whole_text(), F.lit(f"[^{BLANKS}]+")).cast("bigint").alias("size")
-    units = materialize(
-        docs.groupBy(key, "source", size).agg(F.count("*").alias("repeats")), "units"
+    units, tally = materialize_measured(
+        docs.groupBy(key, "source", size).agg(F.count("*").alias("repeats")),
+        "units",
+        repeats=F.max("repeats"),
     )
     sources, widest = _set_targets(units, weights, mix)
     totals = _round_long_then_short(join_summary(units, sources, ["source"]), widest, mix)
-    turns = ordered_window(docs.select(key, row.alias("row")), ["key"], ["key"])
+    turns = ordered_window(docs.select(key, row.alias("row")), ["key"], ["key"], tally["repeats"])
     copies = F.call_function("div", F.col("total") + F.col("turn") - 1, F.col("repeats"))
     return (
         turns.with_running_count("turn", F.lit(True))
-        .result()
-        .join(totals, "key")
+        .result_with(totals, ["key"])
         .withColumn("copies", copies)
     )
 
