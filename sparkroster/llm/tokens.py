@@ -1,8 +1,8 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,14 @@ ID_TYPE = np.dtype("<u4")
 
 # A worker stops adding to the words whose ids it remembers once they take so many bytes.
 MEMO_BYTES = 2**25
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_MEMO_CHUNKS = 256
 _SLICE_BYTES = 2**23
 _WORDS_PER_STRING = 256
+# The library takes some 150 bytes per token, so it is handed stretches of about this length.
+_STRETCH_CHARACTERS = 2**14
+# The last character of a run of letters or digits, and the one after it.
+_RUN_END = re.compile(r"[^\W_][\W_]|[^\W\d_]\d")
 # The bytes with which a Unicode white-space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -71,7 +77,9 @@ class Encoder:
     """A `tokenizers` model that encodes each different word only once, where that is exact.
 
     Plain byte-level BPE never merges across the last blank before a word. So a text can be cut
-    there, and its ids be put together from those of the words. Any other model gets whole texts.
+    there, and its ids be put together from those of the words. Nor does it merge past the end of a
+    run of letters or digits, where long texts without blanks are cut. Any other model gets whole
+    texts.
     """
 
     def __init__(self, definition: bytes):
@@ -83,7 +91,7 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = self._ids = pa.array([], pa.binary())
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
@@ -99,16 +107,17 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of different words, from the memo as far as they are in it."""
-        found = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[found] = np.arange(len(found))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(found) + np.arange(len(new))
+        found = pc.index_in(self._memo["word"], words)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
-        ids = pa.concat_arrays([self._ids, self._encode_words(bytes_of(new_words)).to_binary()])
-        if self._words.nbytes + self._ids.nbytes < MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places[:-1])
+        new_ids = self._encode_words(bytes_of(new_words)).to_binary()
+        ids = pa.concat_arrays([*self._memo["ids"].filter(found.is_valid()).chunks, new_ids])
+        if self._memo.nbytes < MEMO_BYTES:
+            self._memo = pa.concat_tables([self._memo, pa.table([new_words, new_ids], _MEMO)])
+            if self._memo["word"].num_chunks > _MEMO_CHUNKS:
+                self._memo = self._memo.combine_chunks()
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words per string, which is faster, and part the ids by their bytes."""
@@ -118,11 +127,25 @@ class Encoder:
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
     def _encode_whole(self, texts: Ragged) -> Ragged:
+        rows = [self._encode_string(row.tobytes().decode()) for row in texts.rows()]
+        return Ragged(np.concatenate([np.empty(0, ID_TYPE), *rows]), offsets_of([*map(len, rows)]))
+
+    def _encode_string(self, string: str) -> np.ndarray:
         # A batch of one keeps the library to the one core that the task was given.
         encode = self._tokenizer.encode_batch_fast
-        strings = (row.tobytes().decode() for row in texts.rows())
-        rows = [encode([string], add_special_tokens=False)[0].ids for string in strings]
-        return Ragged(np.fromiter(chain(*rows), ID_TYPE), offsets_of([*map(len, rows)]))
+        stretches = self._stretches(string) if self._goes_by_word else [string]
+        encodings = (encode([stretch], add_special_tokens=False)[0] for stretch in stretches)
+        return np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+
+    def _stretches(self, string: str) -> Iterator[str]:
+        start, earliest = 0, _STRETCH_CHARACTERS
+        while end := _RUN_END.search(string, earliest):
+            cut = earliest = end.start() + 1
+            # The library has the last word, since its version of Unicode may differ from Python's.
+            if len(self._tokenizer.pre_tokenizer.pre_tokenize_str(end[0])) > 1:
+                yield string[start:cut]
+                start, earliest = cut, cut + _STRETCH_CHARACTERS
+        yield string[start:]
 
 
 def _is_word_start(texts: Ragged) -> np.ndarray:

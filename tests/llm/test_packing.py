@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sparkroster.llm import tokens
 from sparkroster.llm.bin_completion import best_fit_decreasing, pack
 from sparkroster.llm.buffers import bytes_of
 from sparkroster.llm.packing import assemble_sequences, pack_pieces
@@ -55,6 +56,18 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file):
         assert [row.tolist() for row in encoded.rows()] == ids_by_the_library(texts, file)
 
 
+@pytest.mark.parametrize("stretch", [0, 3, 500])
+def test_a_text_without_blanks_is_encoded_in_short_stretches_to_the_same_ids(monkeypatch, stretch):
+    random = Random(stretch)
+    parts = [*"你好。、aé😀1²Ⅷ_.'\t\u3000\u0301\U0002ebf0", "'s", "'re", "the", "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=20_000)), "z" * 600, ""]
+    monkeypatch.setattr(tokens, "_STRETCH_CHARACTERS", stretch)
+    encoder = Encoder(vocabulary_path(TOKENIZER_FILE).read_bytes())
+    assert max(map(len, encoder._stretches(texts[0]))) < stretch + 100
+    encoded = encoder.encode(bytes_of(pa.array(texts)))
+    assert [row.tolist() for row in encoded.rows()] == ids_by_the_library(texts)
+
+
 def test_the_search_finds_the_optimum_also_where_best_fit_does_not():
     random, improved = Random(0), 0
     for _ in range(400):
