@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     text = F.coalesce(F.make_valid_utf8(F.col("kept").cast("string")), "row.text")
     return (
-        join_on(keyed, cut_repeats(docs, min_length), ["key"], "left")
+        join_salted(keyed, cut_repeats(docs, min_length), ["key"], "left")
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
@@ -247,8 +247,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = bytes_of(batch["data"])
         spans, origins = _flatten(batch["spans"], texts)
         starts, ends = (origins + spans[edge].to_numpy() for edge in ("start", "end"))
+        runs = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.values))
         kept = Ragged(
-            np.delete(texts.values, ranges(starts, ends - starts)),
+            texts.values[np.repeat(np.arange(len(runs)) % 2 == 0, runs)],
             texts.offsets - offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)],
         )
         yield batch.select(["key", "spans"]).append_column("kept", kept.to_binary())
