@@ -1,8 +1,9 @@
 """Finding the employee behind each row of the flat export, without trusting its id.
 
-Two rows match if they agree on at least four of five fields. Each row's *profile* of those fields
-is filed in up to six *blocks*: the whole profile, and the profile with one field blanked. Rows
-match exactly if they share a block, so candidates are counted per block and not listed per row.
+Two rows match if they agree on at least four of five fields. A row that agrees with someone on all
+five can do no better, so one join settles it. For the rest, each *profile* of those fields is filed
+in up to five *blocks*: the profile with one field blanked. Such rows match exactly if they share a
+block, so candidates are counted per block and not listed per row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,34 +23,65 @@ def link_records(extract: DataFrame, employees: DataFrame) -> DataFrame:
     An id scores the most fields on which any of its rows agrees, if those are at least four. Text
     agrees regardless of case and outer spaces; null, NaN and blank text agree with nothing.
     """
-    known = with_department(employees).where(F.isnotnull("id")).select("id", _profile())
-    members = materialize(_in_blocks(known).select("block", "id").distinct(), "block-members")
-    rows = extract.select(F.col("id").alias("extract_id"), "name", _profile())
+    known = materialize(
+        with_department(employees).where(F.isnotnull("id")).select("id", *_compared()), "known"
+    )
+    exported = F.struct(F.col("id").alias("extract_id"), "name").alias("exported")
+    owners = known.dropna().groupBy(*FIELDS).agg(F.count_distinct("id").alias("ids"), _least_id())
+    rows = materialize(
+        join_salted(extract.select(exported, *_compared()), owners, FIELDS, "left"), "export-rows"
+    )
+    settled = rows.where(F.isnotnull("ids")).select(
+        "exported.*", *_outcome(len(FIELDS), F.col("ids"), F.col("least_id"))
+    )
+    rest = rows.where(F.isnull("ids")).select("exported.*", _profile())
+    linked = _link_by_blocks(rest, known.select("id", _profile()))
+    release(known)
+    return settled.unionByName(linked).fillna({"best_count": 0})
+
+
+def _link_by_blocks(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace the `profile` by its outcome, in rows that agree with nobody on all fields."""
     profiles = materialize(rows.select("profile").distinct(), "profiles")
+    wanted = _in_blocks(profiles).drop("place")
+    members = materialize(_members_of(wanted, known), "block-members")
 
-    sizes = members.groupBy("block").agg(F.count("*").alias("ids"), F.min("id").alias("least_id"))
-    hit = F.struct("score", "ids", "least_id", "block")
+    sizes = members.groupBy("block").agg(F.count("*").alias("ids"), _least_id())
+    hit = F.struct("ids", "least_id", "block")
     found = materialize(
-        join_salted(_in_blocks(profiles), sizes, ["block"])
+        join_salted(wanted, sizes, ["block"])
         .groupBy("profile")
         .agg(F.sort_array(F.collect_list(hit), asc=False).alias("hits"))
-        .select("profile", F.get("hits", 0).alias("best"), F.slice("hits", 2, 5).alias("others")),
+        .select("profile", F.get("hits", 0).alias("best"), F.slice("hits", 2, 4).alias("others")),
         "hits",
     )
     best_count = F.col("best.ids") + F.nvl("further_ids", F.lit(0))
     outcomes = found.join(_count_further_ids(found, members), "profile", "left").select(
-        "profile",
-        F.col("best.score").alias("best_score"),
-        best_count.alias("best_count"),
-        F.when(best_count == 1, F.col("best.least_id")).alias("matched_id"),
+        "profile", *_outcome(len(FIELDS) - 1, best_count, F.col("best.least_id"))
     )
     linked = join_summary(rows, outcomes, ["profile"], "left")
     release(members, profiles, found)
-    return linked.drop("profile").fillna({"best_count": 0})
+    return linked.drop("profile")
+
+
+def _outcome(score: int, ids: Column, least_id: Column) -> list[Column]:
+    return [
+        F.lit(score).alias("best_score"),
+        ids.alias("best_count"),
+        F.when(ids == 1, least_id).alias("matched_id"),
+    ]
+
+
+def _least_id() -> Column:
+    return F.min("id").alias("least_id")
 
 
 def _profile() -> Column:
-    """The compared fields in a struct; one that can agree with nothing is null."""
+    return F.struct(*FIELDS).alias("profile")
+
+
+def _compared() -> list[Column]:
+    """The fields as they are compared; one that can agree with nothing is null."""
 
     def folded(column: str) -> Column:
         # Under this collation, lower case does not depend on the cluster's language.
@@ -57,30 +89,45 @@ def _profile() -> Column:
         return F.nullif(text.cast("binary").cast("string"), F.lit(""))
 
     numbers = {"age": F.col("age"), "salary": F.when(~F.isnan("salary"), F.col("salary") + 0.0)}
-    values = [(numbers[name] if name in numbers else folded(name)).alias(name) for name in FIELDS]
-    return F.struct(*values).alias("profile")
+    return [(numbers[name] if name in numbers else folded(name)).alias(name) for name in FIELDS]
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Each row once per `block` of its profile, with the `score` of those who meet there."""
+    """Each row once per `block` of its profile, with that block's `place` among them."""
     profile = F.col("profile")
     filled = sum(profile[name].isNotNull().cast("int") for name in FIELDS)
     types = rows.schema["profile"].dataType
     blanked = [profile.withField(name, F.lit(None).cast(types[name].dataType)) for name in FIELDS]
-    blocks = F.when(filled == len(FIELDS), F.array(profile, *blanked)).when(
+    blocks = F.when(filled == len(FIELDS), F.array(*blanked)).when(
         filled == len(FIELDS) - 1, F.array(profile)
     )
-    score = sum(F.col("block")[name].isNotNull().cast("int") for name in FIELDS)
-    return rows.withColumn("block", F.explode(blocks)).withColumn("score", score)
+    return rows.select("*", F.posexplode(blocks).alias("place", "block"))
+
+
+def _members_of(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Each `block` that is wanted, once for every known `id` in it.
+
+    Blocks are sifted by their hashes, so that only those asked for are shuffled in full. A hash
+    that collides lets a needless block through, which then equals no wanted one.
+    """
+    digest = F.xxhash64("block").alias("digest")
+    offered = _in_blocks(known).select("id", "place", digest)
+    places = (
+        join_salted(offered, wanted.select(digest).distinct(), ["digest"], "left_semi")
+        .groupBy("id")
+        .agg(F.bit_or(F.expr("shiftleft(1, place)")).alias("places"))
+    )
+    blocks = _in_blocks(join_salted(known, places, ["id"]))
+    return blocks.where(F.getbit("places", "place") == 1).select("block", "id").distinct()
 
 
 def _count_further_ids(found: DataFrame, members: DataFrame) -> DataFrame:
-    """Per profile, how many ids reach its best score outside the largest block that does.
+    """Per profile, how many ids are in one of its blocks but not in the largest.
 
     An id with several records may be in several of those blocks, so their sizes cannot be added.
     Only the smaller blocks are opened, so that a flood of look-alikes is never listed.
     """
-    others = found.select("profile", "best", F.inline("others")).where("score = best.score")
+    others = found.select("profile", "best", F.inline("others"))
     candidates = join_on(others, members, ["block"]).select("profile", "best.block", "id")
     return (
         candidates.join(members, ["block", "id"], "left_anti")

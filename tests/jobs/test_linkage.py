@@ -1,5 +1,6 @@
 """Linking export rows to employees, on cases worked out by hand. All people are made up."""
 
+from sparkroster.plans.extract import linkage
 from sparkroster.plans.extract.linkage import link_records
 from tests.support.compare import assert_rows
 from tests.support.rows import NAN, employee, frame
@@ -50,3 +51,37 @@ def test_a_flood_of_look_alikes_is_counted_without_listing_its_pairs(spark):
     extract = frame(spark, [exported(n, f"Other {n}") for n in flood], "employee_extract")
     outcomes = link_records(extract, employees).groupBy("best_score", "best_count").count()
     assert_rows(outcomes, [(4, len(flood), len(flood))])
+
+
+def test_only_the_blocks_of_inexact_rows_are_stored(spark, monkeypatch):
+    materialize, blocks = linkage.materialize, []
+
+    def count_and_materialize(rows, label):
+        stored = materialize(rows, label)
+        if "block" in stored.columns:
+            blocks.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", count_and_materialize)
+    ages = [31] * 10 + [30] * 190
+    employees = [employee(n, name=f"P{n}", salary=float(n), age=age) for n, age in enumerate(ages)]
+    extract = [exported(n, f"P{n}", salary=float(n)) for n in range(len(ages))]
+    assert_rows(
+        link_records(frame(spark, extract, "employee_extract"), frame(spark, employees)),
+        [(n, f"P{n}", 5 if age == 30 else 4, 1, n) for n, age in enumerate(ages)],
+    )
+    assert blocks == [10]
+
+
+def test_exact_ties_are_counted_and_blocks_of_equal_hash_stay_apart(spark):
+    employees = [
+        *(employee(id, name="Ada") for id in (1, 1, 2)),
+        employee(3, name="Ada", age=31),
+        employee(4, name="Bo", age=40, join_date=None),
+    ]
+    # A hash skips nulls, so it cannot tell which of Bo's last two fields holds the text.
+    extract = [exported(1, "Ada"), exported(2, "Bo", age=40, join_date="sales", department=None)]
+    assert_rows(
+        link_records(frame(spark, extract, "employee_extract"), frame(spark, employees)),
+        [(1, "Ada", 5, 2, None), (2, "Bo", None, 0, None)],
+    )
