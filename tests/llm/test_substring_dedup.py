@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sparkroster.llm import substring_dedup
 from sparkroster.llm.anchors import segments_of
 from sparkroster.llm.buffers import bytes_of
 from sparkroster.llm.burrows_wheeler import common_prefixes, transform
@@ -92,6 +93,39 @@ def test_cutting_crowded_anchors_again_changes_nothing(shuffling_spark):
     assert_rows(cut_repeats(docs, 50, segments_per_anchor=2).drop("key"), expected)
 
 
+def assert_cut_as_by_counting(spark, texts, length, segments_per_anchor):
+    expected = [
+        ([{"start": start, "end": end} for start, end in spans], kept)
+        for spans, kept in cut_by_counting(texts, length)
+        if spans
+    ]
+    cuts = cut_repeats(corpus(spark, numbered(texts)), length, segments_per_anchor)
+    assert_rows(cuts.drop("key"), expected)
+
+
+def test_a_very_common_phrase_is_not_listed_window_by_window(spark, monkeypatch):
+    merge_spans, sizes = substring_dedup._merge_spans, []
+
+    def count_and_merge(covered):
+        sizes.append(covered.count())
+        return merge_spans(covered)
+
+    monkeypatch.setattr(substring_dedup, "_merge_spans", count_and_merge)
+    # Spam made up for the test: one pair of words over and over, between marks of its own.
+    texts = [f"<{n}>{'on an ' * (100 + n)}[{n}]" for n in range(40)]
+    assert_cut_as_by_counting(spark, texts, 400, segments_per_anchor=16)
+    assert sum(sizes) < 20 * len(texts)
+
+
+def test_repeats_are_found_across_the_shards_of_a_crowded_anchor(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 200)
+    random = Random(2)
+    passage = prose(random, 20)[:46]
+    sides = ["".join(random.choices("xyz", k=8)) for _ in range(120)]
+    texts = [f"{left}{passage}{right}" for left, right in pairwise(sides)]
+    assert_cut_as_by_counting(spark, texts, 50, segments_per_anchor=3)
+
+
 def test_texts_lose_just_their_repeats_and_other_columns_stay(spark):
     outcomes = {
         "one 12345678 two": "one  two",
